@@ -1,0 +1,80 @@
+"""Where a stream's results go: one release per micro-batch, numbered by the batch.
+
+A batch's tables appear together or not at all, and a batch that is replayed after a stop is recognized by
+its number. Together with the stream's checkpoint, this makes every row count exactly once.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from cytotally.operators.keys import latest_per_key
+from cytotally.sources.releases import Release, complete_releases
+from cytotally.sources.tables import small_table
+
+# A keyed table is written whole in one of this many batches, and as just its changed rows in the others.
+BATCHES_PER_SNAPSHOT = 32
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table that a stream writes. With a ``key``, the row with the greatest ``version`` is the key's current one."""
+
+    name: str
+    schema: StructType | str
+    key: Sequence[str] = ()
+    version: Sequence[str] = ()
+
+
+@dataclass(frozen=True)
+class Journal:
+    """The batches that a stream has completed."""
+
+    spark: SparkSession
+    releases: Sequence[Release]
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "Journal":
+        return cls(spark, complete_releases(spark, batches_dir(location)))
+
+    def appended(self, table: Table) -> DataFrame:
+        """The rows of all batches."""
+        return self._read(table, self.releases)
+
+    def last(self, table: Table) -> DataFrame:
+        """The rows of the last batch, for a table that every batch replaces."""
+        return self._read(table, self.releases[-1:])
+
+    def current(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of a keyed table, or only those with one of the given keys."""
+        start = max((index for index, release in enumerate(self.releases) if _is_snapshot(release)), default=0)
+        rows = self._read(table, self.releases[start:])
+        if keys is not None:
+            rows = rows.join(keys, list(table.key), "left_semi")
+        return rows if len(self.releases) - start <= 1 else _newest(table, rows)
+
+    def upserted(self, table: Table, changes: DataFrame, release: Release) -> DataFrame:
+        """What a batch has to write to bring changed rows, one per key, into a keyed table."""
+        if self.releases and _is_snapshot(release):
+            return _newest(table, self.current(table).unionByName(changes))
+        return changes
+
+    def _read(self, table: Table, releases: Sequence[Release]) -> DataFrame:
+        if not releases:
+            return small_table(self.spark, [], table.schema)
+        return self.spark.read.schema(table.schema).parquet(*(release.table_path(table.name) for release in releases))
+
+
+def batches_dir(location: str) -> str:
+    """The folder within a stream's output location that holds its releases."""
+    return f"{location}/batches"
+
+
+def _is_snapshot(release: Release) -> bool:
+    return release.number % BATCHES_PER_SNAPSHOT == 0
+
+
+def _newest(table: Table, rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, table.key, table.version) if table.version else rows.distinct()
