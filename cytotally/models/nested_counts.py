@@ -171,7 +171,7 @@ def _sum_projects(model: CountModel, batches: Iterator[pa.RecordBatch]) -> Itera
 def _improve(model: CountModel, free: np.ndarray, sums: Row) -> CountModel:
     """One scoring step, and new variance estimates."""
     equations = np.array(sums["equations"]).reshape(free.size, free.size + 1)[free.ravel()]
-    covariance = np.linalg.inv(equations[:, :-1][:, free.ravel()])
+    covariance = _invert(equations[:, :-1][:, free.ravel()])
     step = covariance @ equations[:, -1]
     coefficients, standard_errors = model.coefficients.copy(), model.standard_errors.copy()
     coefficients[free] += step / max(1.0, np.abs(step).max())
@@ -195,6 +195,12 @@ def _improve(model: CountModel, free: np.ndarray, sums: Row) -> CountModel:
     )
 
 
+def _invert(information: np.ndarray) -> np.ndarray:
+    """Invert by eigenvalues: OpenBLAS's threaded LU can deadlock in a process that has forked, as PySpark's has."""
+    scale = np.sqrt(np.outer(information.diagonal(), information.diagonal()))
+    return np.linalg.pinv(information / scale, hermitian=True) / scale
+
+
 def _has_settled(model: CountModel, previous: CountModel, free: np.ndarray) -> bool:
     """Whether coefficients and standard errors have stopped moving, measured in standard errors."""
     moves = [model.coefficients - previous.coefficients, model.standard_errors - previous.standard_errors]

@@ -28,6 +28,12 @@ FILE_FAULTS = {
     "missing_columns": "size(missing_columns) > 0",
 }
 
+# Why a typed record can't be trusted.
+RECORD_FAULTS = {
+    "surplus_fields": "surplus_fields",
+    "bad_number": "bad_values > 0",
+}
+
 
 def with_header(files: DataFrame) -> DataFrame:
     """Replace ``content`` by its ``header`` fields and data ``records``, and compare the header with the trial columns.

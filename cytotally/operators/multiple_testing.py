@@ -34,4 +34,5 @@ def benjamini_hochberg(tests: DataFrame, tests_per_task: int = ROWS_PER_RANGE) -
     least = per_range(levels, "min(adjusted)", 1.0) if points else []
     least_above = range_lookup(reversed(list(accumulate(reversed(least[1:]), min, initial=1.0))), "double")
     q_value = f"least({least_above}, min(adjusted) {over([KEY_RANGE], 'p_value DESC')})"
-    return tests.join(levels.selectExpr("p_value", f"{q_value} AS q_value"), "p_value")
+    q_values = levels.selectExpr("p_value", f"{q_value} AS q_value")
+    return tests.join(q_values, "p_value").select(*tests.columns, "q_value")

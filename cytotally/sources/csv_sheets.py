@@ -1,7 +1,11 @@
 """CSV on disk: sheets from the labs, and exports."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from cytotally.functions.csv_text import null_if_missing, split_fields
+from cytotally.functions.expressions import named
+from cytotally.schema import TRIAL_COLUMNS, require_columns
 
 # RFC 4180 with a header. Spaces around a value are part of it.
 _DIALECT = {
@@ -11,6 +15,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_MISFIT = "_misfit_record"
+
 
 def write_export(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder of CSV files, each with the header."""
@@ -23,8 +29,17 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def read_text_sheet(spark: SparkSession, path: str, line_breaks_in_fields: bool = True) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header, as text columns named by that header.
+    """Read a CSV file, or a folder of files with the same header, binding columns by name.
 
+    Gives the trial columns as text, null for missing values, and whether a record has ``surplus_fields``.
     If no quoted field holds a line break, say so: Spark can then split one large file between tasks.
     """
-    return spark.read.options(**_DIALECT, multiLine=line_breaks_in_fields, enforceSchema=False).csv(path)
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks_in_fields, enforceSchema=False)
+    header = reader.csv(path).schema
+    require_columns(header.names, TRIAL_COLUMNS)
+
+    # Spark notices a record of the wrong length only if it reads all its fields.
+    reader = reader.options(columnPruning=False, columnNameOfCorruptRecord=_MISFIT)
+    records = reader.schema(StructType([*header, StructField(_MISFIT, StringType())])).csv(path)
+    surplus = f"coalesce(array_size({split_fields(_MISFIT)}) > {len(header)}, false)"
+    return records.select(*named(**{name: null_if_missing(name) for name in TRIAL_COLUMNS}, surplus_fields=surplus))
