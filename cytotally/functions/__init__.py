@@ -1 +1 @@
-"""Scalar building blocks, written as Spark SQL expression text."""
+"""Column-level building blocks. Most return Spark SQL expression text."""

@@ -1,4 +1,7 @@
-"""Adding up arrays across rows."""
+"""Array constants and array aggregates."""
+
+import json
+from collections.abc import Iterable
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -6,6 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant_array(values: Iterable[str | float], element_type: str) -> Column:
+    """A constant array, sent in one piece. ``lit`` would call into the JVM once per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def sum_arrays(column: str) -> Column:
     """Aggregate: the element-wise sum of equally long arrays, combined inside each task before the shuffle."""
     return vector_to_array(Summarizer.sum(array_to_vector(F.col(column)))).alias(column)

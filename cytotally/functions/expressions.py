@@ -9,6 +9,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Window frames. Spark computes all frames of the same partition and order in one pass.
+ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for ``select`` and ``agg``."""
@@ -41,7 +46,7 @@ def first_match(cases: Mapping[str, str], otherwise: str | None = None) -> str:
     return f"CASE {branches} ELSE {'NULL' if otherwise is None else repr(otherwise)} END"
 
 
-def over(groups: Sequence[str], order: str | None = None) -> str:
-    """A window over each whole group or, given an order, over its rows up to the current one."""
-    frame = f" ORDER BY {order} ROWS UNBOUNDED PRECEDING" if order else ""
-    return f"OVER (PARTITION BY {listed(groups)}{frame})"
+def over(groups: Sequence[str], order: str | None = None, frame: str = ROWS_SO_FAR) -> str:
+    """A window over each whole group or, given an order, over a frame of its rows."""
+    ordering = f" ORDER BY {order} {frame}" if order else ""
+    return f"OVER (PARTITION BY {listed(groups)}{ordering})"

@@ -46,6 +46,10 @@ class CountModel:
     subject_variance: float = 0.0
     project_variance: float = 0.0
 
+    @property
+    def estimable(self) -> np.ndarray:
+        return ~np.isnan(self.coefficients)
+
 
 def fit_nested_counts(counts: DataFrame, day: str) -> CountModel:
     """Fit the model to counts of 0 or more with a ``population``, ``project``, ``subject`` and ``response``."""
@@ -53,8 +57,8 @@ def fit_nested_counts(counts: DataFrame, day: str) -> CountModel:
         *named(n="count(*)", total="sum(double(count))", squares="sum(pow(count, 2))")
     )
     with cached(cells):
-        model, free = _starting_point(cells)
-        if not free.any():
+        model = _starting_point(cells)
+        if not model.estimable.any():
             return model
         position = (F.array_position(F.lit(list(model.populations)), F.col("population")) - 1).alias("population")
         # A subject has one cell per population and day, however many samples it has.
@@ -63,30 +67,32 @@ def fit_nested_counts(counts: DataFrame, day: str) -> CountModel:
         )
         with cached(subjects):
             for _ in range(_MOST_PASSES):
-                model, previous = _improve(model, free, _gather(subjects, model)), model
-                if _has_settled(model, previous, free):
+                model, previous = _improve(model, _gather(subjects, model)), model
+                if _has_settled(model, previous):
                     return model
     raise ArithmeticError(f"The count model did not converge in {_MOST_PASSES} passes.")
 
 
-def _starting_point(cells: DataFrame) -> tuple[CountModel, np.ndarray]:
-    """A model of each population's mean count, and which coefficients its positive counts can identify."""
+def _starting_point(cells: DataFrame) -> CountModel:
+    """A model of each population's mean count per arm, with NaN for what its positive counts can't identify."""
+
+    def log_mean(arm: str) -> str:
+        return f"ln(sum(total) FILTER (WHERE {arm}) / sum(n) FILTER (WHERE {arm}))"
 
     def days_vary(arm: str) -> str:
         return f"min(day) FILTER (WHERE total > 0 AND {arm}) < max(day) FILTER (WHERE total > 0 AND {arm})"
 
-    free = f"""array(
-        sum(total) > 0,
-        bool_or(total > 0 AND responder) AND bool_or(total > 0 AND NOT responder),
-        coalesce({days_vary("responder")} OR {days_vary("NOT responder")}, false))"""
-    summary = cells.groupBy("population").agg(*named(n="sum(n)", mean="sum(total) / sum(n)", free=free))
-    panel = sorted(summary.take(MOST_POPULATIONS + 1))
+    contrast = f"{log_mean('responder')} - {log_mean('NOT responder')}"
+    start = f"""array(
+        if({contrast} IS NULL, {log_mean("true")}, {log_mean("NOT responder")}),
+        {contrast},
+        if({days_vary("responder")} OR {days_vary("NOT responder")}, 0D, NULL))"""
+    panel = sorted(cells.groupBy("population").agg(*named(n="sum(n)", start=start)).take(MOST_POPULATIONS + 1))
     if len(panel) > MOST_POPULATIONS:
         raise InvalidInput(f"More than {MOST_POPULATIONS} populations can't be modelled jointly.")
-    free = np.array([row["free"] for row in panel], dtype=bool).reshape(-1, len(TERMS))
-    start = np.array([[np.log(row["mean"] or 1), 0, 0] for row in panel]).reshape(free.shape)
+    coefficients = np.array([row["start"] for row in panel], dtype=float).reshape(-1, len(TERMS))
     names, observations = [row["population"] for row in panel], [row["n"] for row in panel]
-    return CountModel(names, observations, np.where(free, start, np.nan), np.full(free.shape, np.nan)), free
+    return CountModel(names, observations, coefficients, np.full_like(coefficients, np.nan))
 
 
 def _gather(subjects: DataFrame, model: CountModel) -> Row:
@@ -168,8 +174,9 @@ def _sum_projects(model: CountModel, batches: Iterator[pa.RecordBatch]) -> Itera
         yield pa.record_batch({"equations": [equations.ravel()], "moments": [np.array(moments, dtype=float)]})
 
 
-def _improve(model: CountModel, free: np.ndarray, sums: Row) -> CountModel:
+def _improve(model: CountModel, sums: Row) -> CountModel:
     """One scoring step, and new variance estimates."""
+    free = model.estimable
     equations = np.array(sums["equations"]).reshape(free.size, free.size + 1)[free.ravel()]
     covariance = _invert(equations[:, :-1][:, free.ravel()])
     step = covariance @ equations[:, -1]
@@ -201,7 +208,7 @@ def _invert(information: np.ndarray) -> np.ndarray:
     return np.linalg.pinv(information / scale, hermitian=True) / scale
 
 
-def _has_settled(model: CountModel, previous: CountModel, free: np.ndarray) -> bool:
+def _has_settled(model: CountModel, previous: CountModel) -> bool:
     """Whether coefficients and standard errors have stopped moving, measured in standard errors."""
     moves = [model.coefficients - previous.coefficients, model.standard_errors - previous.standard_errors]
-    return all((np.abs(move[free]) <= _TOLERANCE * model.standard_errors[free] + 1e-10).all() for move in moves)
+    return all((np.abs(move) <= _TOLERANCE * model.standard_errors + 1e-10)[model.estimable].all() for move in moves)

@@ -38,7 +38,8 @@ def with_shares(counts: DataFrame, sample_key: Sequence[str] = ("sample",)) -> D
 
 def counts_with_row_total(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The counts of wide rows that have a share, in the long layout, with their row's total. Needs no shuffle."""
-    return to_long(wide.selectExpr("*", f"{ROW_TOTAL} AS total_count"), [*keep, "total_count"]).where(HAS_SHARE)
+    totalled = wide.selectExpr("*", f"{ROW_TOTAL} AS total_count").where("total_count != 0")
+    return to_long(totalled, [*keep, "total_count"]).where("count IS NOT NULL")
 
 
 def compositions(wide: DataFrame, keep: Sequence[str]) -> DataFrame:

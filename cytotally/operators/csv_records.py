@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.csv_text import (
-    is_bad_number,
     null_if_missing,
     split_fields,
     split_records,
@@ -72,13 +71,16 @@ def text_records(files: DataFrame, keep: Sequence[str] = ("file_id",), *, incomp
     )
     # Spark can't push a filter through a generator, so the fields are split once rather than once per filter.
     records = records.selectExpr("*", f"explode_outer(array({split_fields('record')})) AS fields")
-    values = {name: null_if_missing(f"get(fields, positions[{index}])") for index, name in enumerate(TRIAL_COLUMNS)}
+    # One loop over the columns keeps the generated code short enough for the JVM to compile it.
+    values = f"transform(transform(positions, at -> get(fields, at)), field -> {null_if_missing('field')})"
     about = named(record_no="position + 1", surplus_fields="array_size(fields) > width")
-    return records.select(*keep, "file_fault", "record", *about, *named(**values))
+    columns = named(**{name: f"get(ordered, {index})" for index, name in enumerate(TRIAL_COLUMNS)})
+    return records.selectExpr("*", f"{values} AS ordered").select(*keep, "file_fault", "record", *about, *columns)
 
 
 def typed_records(records: DataFrame) -> DataFrame:
     """Turn the integer columns from text into numbers. What doesn't fit becomes null and counts in ``bad_values``."""
     numbers = {name: F.expr(whole_number(name)) for name in INTEGER_COLUMNS}
-    bad_values = " + ".join(f"int({is_bad_number(name)})" for name in INTEGER_COLUMNS)
-    return records.withColumns({**numbers, "bad_values": F.expr(bad_values)})
+    filled = " + ".join(f"int({name} IS NOT NULL)" for name in INTEGER_COLUMNS)
+    typed = records.selectExpr("*", f"{filled} AS _filled").withColumns(numbers)
+    return typed.selectExpr("* EXCEPT (_filled)", f"_filled - ({filled}) AS bad_values")

@@ -7,8 +7,9 @@ or joins in a form that adaptive execution can split.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cytotally.functions.expressions import listed, named
+from cytotally.functions.expressions import all_of, listed, named
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -33,13 +34,15 @@ def conflicting_keys(rows: DataFrame, keys: Sequence[str], attributes: Sequence[
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a summary that was just grouped by the same keys.
+    """Join rows to a summary that has one row per key, null being a key like any other.
 
-    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle, whereas
-    Spark would reuse the summary's own partitioning. Restating its keys as expressions prevents that.
+    Matching nulls also gives the better plan. Spark shuffles both sides afresh instead of reusing the summary's
+    partitioning, and only then can adaptive execution split a hot key. It infers no filters either, so work that
+    the two sides share stays identical and is done once.
     """
-    restated = [f"greatest({name}, {name}) AS {name}" if name in keys else name for name in summary.columns]
-    return rows.join(summary.selectExpr(*restated), list(keys), how)
+    renamed = {name: f"_summary_{name}" for name in keys}
+    same_key = F.expr(all_of(f"{name} <=> {other}" for name, other in renamed.items()))
+    return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def flag_keys(rows: DataFrame, listing: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

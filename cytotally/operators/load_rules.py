@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from cytotally.functions.expressions import any_of, first_match, listed, named, one_of
-from cytotally.operators.keys import conflicting_keys, flag_keys, repeated_keys
+from cytotally.operators.keys import conflicting_keys, flag_keys, join_summary, repeated_keys
 from cytotally.schema import ID_COLUMNS, POPULATIONS, RESPONSES, SUBJECT_ATTRIBUTES
 
 NULL_ID = any_of(f"{name} IS NULL" for name in ID_COLUMNS)
@@ -37,12 +37,19 @@ def with_outcome(rows: DataFrame, first_rules: Mapping[str, str] | None = None)
     acceptable rows must agree. The loaded rows therefore split into tables with unique keys and no orphans.
     ``first_rules`` are tried ahead of all others.
     """
-    rules = {**(first_rules or {}), "null_id": NULL_ID, "repeated_sample": "_repeated", **ROW_RULES}
-    screened = flag_keys(rows, repeated_keys(rows, ["sample"]), ["sample"], "_repeated")
-    screened = screened.select("*", *named(_broken=first_match(rules)))
-    conflicts = conflicting_keys(screened.where("_broken IS NULL"), ["subject"], SUBJECT_ATTRIBUTES)
-    outcome = f"coalesce(_broken, if(_conflicting, 'subject_conflict', '{LOADED}'))"
-    return flag_keys(screened, conflicts, ["subject"], "_conflicting").select(*rows.columns, *named(outcome=outcome))
+    first_rules = first_rules or {}
+    repeats = repeated_keys(rows, ["sample"]).select("sample")
+    sound = rows.where(f"{first_match({**first_rules, **ROW_RULES})} IS NULL")
+    conflicts = conflicting_keys(join_summary(sound, repeats, ["sample"], "left_anti"), ["subject"], SUBJECT_ATTRIBUTES)
+    flagged = flag_keys(flag_keys(rows, repeats, ["sample"], "_repeated"), conflicts, ["subject"], "_conflicting")
+    rules = {
+        **first_rules,
+        "null_id": NULL_ID,
+        "repeated_sample": "_repeated",
+        **ROW_RULES,
+        "subject_conflict": "_conflicting",
+    }
+    return flagged.select(*rows.columns, *named(outcome=first_match(rules, LOADED)))
 
 
 def verdicts(rows: DataFrame, delivery: str, first_rules: Mapping[str, str] | None = None) -> DataFrame:

@@ -3,13 +3,14 @@
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cytotally.functions.expressions import named, over
 from cytotally.operators.ordering import (
     KEY_RANGE,
     ROWS_PER_RANGE,
     per_range,
-    range_lookup,
+    range_entry,
     split_points,
     with_key_range,
 )
@@ -28,11 +29,10 @@ def benjamini_hochberg(tests: DataFrame, tests_per_task: int = ROWS_PER_RANGE) -
     levels = with_key_range(tests.groupBy("p_value").agg(*named(n="count(*)")), "p_value", points)
 
     sizes = per_range(levels, "sum(n)", 0) if points else []
-    rank = f"{range_lookup(accumulate(sizes, initial=0), 'bigint')} + sum(n) {over([KEY_RANGE], 'p_value')}"
-    levels = levels.selectExpr("*", f"p_value * {num_tests} / ({rank}) AS adjusted")
+    rank = range_entry(accumulate(sizes, initial=0), "bigint") + F.expr(f"sum(n) {over([KEY_RANGE], 'p_value')}")
+    levels = levels.withColumn("adjusted", F.col("p_value") * num_tests / rank)
 
     least = per_range(levels, "min(adjusted)", 1.0) if points else []
-    least_above = range_lookup(reversed(list(accumulate(reversed(least[1:]), min, initial=1.0))), "double")
-    q_value = f"least({least_above}, min(adjusted) {over([KEY_RANGE], 'p_value DESC')})"
-    q_values = levels.selectExpr("p_value", f"{q_value} AS q_value")
-    return tests.join(q_values, "p_value").select(*tests.columns, "q_value")
+    least_above = list(accumulate(reversed(least[1:]), min, initial=1.0))[::-1]
+    q_value = F.least(range_entry(least_above, "double"), F.expr(f"min(adjusted) {over([KEY_RANGE], 'p_value DESC')}"))
+    return tests.join(levels.select("p_value", q_value.alias("q_value")), "p_value").select(*tests.columns, "q_value")

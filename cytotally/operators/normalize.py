@@ -36,6 +36,15 @@ def trial_tables(
     }
 
 
+def join_samples(counts: DataFrame, samples: DataFrame) -> DataFrame:
+    """The counts of the given samples, with those samples' columns, partitioned and sorted by sample.
+
+    Spark takes samples that were joined to subjects to be huge, and would rather broadcast the counts, which
+    compress well but are the larger side. A merge join rules that out, and its sort also serves per-sample totals.
+    """
+    return counts.join(samples.hint("merge"), "sample")
+
+
 def join_tables(counts: DataFrame, samples: DataFrame, subjects: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per sample and population, with the attributes of the sample and its subject."""
-    return counts.join(samples.join(subjects, "subject"), "sample").select(*JOINED_COLUMNS, *keep)
+    return join_samples(counts, samples.join(subjects, "subject")).select(*JOINED_COLUMNS, *keep)

@@ -8,43 +8,46 @@ import math
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.functions.expressions import listed, named, over
+from cytotally.functions.arrays import constant_array
+from cytotally.functions.expressions import ALL_ROWS, EARLIER_ROWS, listed, named, over
+from cytotally.operators.keys import join_summary
 
 # The column that holds a row's range. Any number that never falls as the sort key rises will do.
 KEY_RANGE = "key_range"
 
 ROWS_PER_RANGE = 250_000
-_MOST_RANGES = 2**15
-_PROBES_PER_RANGE = 16
+_MOST_RANGES = 2**16
+_PROBES_PER_RANGE = 8
 
+# Ranges are hashed to tasks, so each core needs several for the load to be even.
+_RANGES_PER_CORE = 16
 
-def split_points(rows: DataFrame, key: str) -> list:
-    """Values of ``key`` that cut the rows into ranges of similar size.
 
-    They come from a small random probe. Its luck decides how evenly work is spread, but never a result.
+def split_points(rows: DataFrame, *keys: str) -> list:
+    """Values that cut a key, or several pooled, into ranges of similar size.
+
+    They come from a random probe of bounded size. Its luck decides how evenly work is spread, but never a result.
     """
-    keys = rows.select(key).dropna()
-    num_rows = keys.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    num_ranges = min(max(cores, math.ceil(num_rows / ROWS_PER_RANGE)), _MOST_RANGES)
-    probe = keys.sample(min(1.0, num_ranges * _PROBES_PER_RANGE / max(num_rows, 1)), seed=0).collect()
-    return sorted(set(sorted(row[0] for row in probe)[_PROBES_PER_RANGE::_PROBES_PER_RANGE]))
+    num_rows = rows.count()
+    fewest = _RANGES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    num_ranges = min(max(fewest, math.ceil(num_rows / ROWS_PER_RANGE)), _MOST_RANGES)
+    probe = rows.sample(min(1.0, num_ranges * _PROBES_PER_RANGE / max(num_rows * len(keys), 1)), seed=0)
+    values = sorted(value for row in probe.selectExpr(*keys).collect() for value in row if value is not None)
+    return sorted(set(values[_PROBES_PER_RANGE::_PROBES_PER_RANGE]))
 
 
 def with_key_range(rows: DataFrame, key: str, points: Sequence) -> DataFrame:
     """Add the number of split points at or below each row's key, found by binary search."""
-    rows = rows.withColumn(KEY_RANGE, F.lit(0))
-    if not points:
-        return rows
-    rows = rows.withColumn("_points", F.lit(list(points)))
+    passed, steps = "0", {}
     for power in reversed(range(len(points).bit_length())):
-        step = 2**power
-        reached = f"{key} >= get(_points, {KEY_RANGE} + {step - 1})"
-        rows = rows.withColumn(KEY_RANGE, F.expr(f"{KEY_RANGE} + if({reached}, {step}, 0)"))
-    return rows.drop("_points")
+        stride = 2**power
+        steps[f"_step_{power}"] = f"{passed} + if({key} >= get(_points, {passed} + {stride - 1}), {stride}, 0)"
+        passed = f"_step_{power}"
+    searched = rows.withColumn("_points", constant_array(points, dict(rows.dtypes)[key])).select("*", *named(**steps))
+    return searched.selectExpr(*rows.columns, f"{passed} AS {KEY_RANGE}")
 
 
 def per_range(ranged: DataFrame, aggregate: str, empty: float) -> list:
@@ -53,16 +56,16 @@ def per_range(ranged: DataFrame, aggregate: str, empty: float) -> list:
     return [found.get(index, empty) for index in range(max(found, default=0) + 1)]
 
 
-def range_lookup(values: Iterable[float], sql_type: str) -> str:
+def range_entry(values: Iterable[float], sql_type: str) -> Column:
     """The entry of a per-range list that belongs to a row's key range."""
-    return f"array({listed(f'{sql_type}({str(value)!r})' for value in values)})[{KEY_RANGE}]"
+    return constant_array(values, sql_type)[F.col(KEY_RANGE)]
 
 
 def number_rows(ranged: DataFrame, order: Sequence[str]) -> DataFrame:
     """Put ``row_no`` in front of rows that carry their key range: 1, 2, 3 and so on, in an order without ties."""
-    rows_before = range_lookup(accumulate(per_range(ranged, "count(*)", 0), initial=0), "bigint")
-    row_no = f"{rows_before} + row_number() OVER (PARTITION BY {KEY_RANGE} ORDER BY {listed(order)})"
-    return ranged.selectExpr(f"{row_no} AS row_no", "*").drop(KEY_RANGE)
+    rows_before = range_entry(accumulate(per_range(ranged, "count(*)", 0), initial=0), "bigint")
+    within = F.expr(f"row_number() OVER (PARTITION BY {KEY_RANGE} ORDER BY {listed(order)})")
+    return ranged.select((rows_before + within).alias("row_no"), "*").drop(KEY_RANGE)
 
 
 def with_running_totals(histogram: DataFrame, groups: Sequence[str], weights: Sequence[str]) -> DataFrame:
@@ -72,18 +75,20 @@ def with_running_totals(histogram: DataFrame, groups: Sequence[str], weights: Se
     large the data is, and one window does. Otherwise it should carry a key range, and is summed range by range.
     """
 
-    def upto(partition: Sequence[str], order: str) -> dict[str, str]:
-        return {f"{weight}_upto": f"sum({weight}) {over(partition, order)}" for weight in weights}
+    def sums(suffix: str, window: str) -> dict[str, str]:
+        return {f"{weight}_{suffix}": f"sum({weight}) {window}" for weight in weights}
 
-    totals = {f"{weight}_total": f"sum({weight}) {over(groups)}" for weight in weights}
     if KEY_RANGE not in histogram.columns:
-        return histogram.select("*", *named(**upto(groups, "value"), **totals))
+        upto, totals = over(groups, "value"), over(groups, "value", ALL_ROWS)
+        return histogram.select("*", *named(**sums("upto", upto), **sums("total", totals)))
 
     parts = [*groups, KEY_RANGE]
-    ranges = histogram.groupBy(*parts).agg(*named(**{weight: f"sum({weight})" for weight in weights}))
-    earlier = {f"{weight}_before": f"sum({weight}) {over(groups, KEY_RANGE)} - {weight}" for weight in weights}
-    within = histogram.select("*", *named(**upto(parts, "value")))
-    corrected = {f"{weight}_upto": f"{weight}_before + {weight}_upto" for weight in weights}
-    return within.join(ranges.select(*parts, *named(**earlier, **totals)), parts).select(
-        *histogram.columns, *named(**corrected), *totals
+    before, totals = over(groups, KEY_RANGE, EARLIER_ROWS), over(groups, KEY_RANGE, ALL_ROWS)
+    ranges = (
+        histogram.groupBy(*parts)
+        .agg(*named(**{weight: f"sum({weight})" for weight in weights}))
+        .select(*parts, *named(**sums("before", before), **sums("total", totals)))
     )
+    within = histogram.select("*", *named(**sums("within", over(parts, "value"))))
+    upto = {f"{weight}_upto": f"coalesce({weight}_before, 0) + {weight}_within" for weight in weights}
+    return join_summary(within, ranges, parts).select(*histogram.columns, *named(**upto), *sums("total", totals))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cytotally.functions.distributions import chi_square_tail, exact_u_two_sided, normal_two_sided
 from cytotally.functions.expressions import first_match, named
+from cytotally.operators.keys import join_summary
 from cytotally.operators.ordering import with_running_totals
 from cytotally.operators.quantiles import median
 
@@ -39,15 +40,10 @@ def u_statistics(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
     ``variance`` is its tie-corrected variance if the arms don't differ. Null values count only in ``n_missing``.
     """
     present = {arm: F.expr(f"if(value IS NULL, 0, {arm})") for arm in ("n_yes", "n_no")}
-    counted = histogram.withColumns(
-        {
-            "n": F.expr("if(value IS NULL, 0, n_yes + n_no)"),
-            "n_missing": F.expr("if(value IS NULL, n_yes + n_no, 0)"),
-            **present,
-        }
-    )
+    counted = histogram.withColumns({"n_missing": F.expr("if(value IS NULL, n_yes + n_no, 0)"), **present})
     return (
-        with_running_totals(counted, groups, ["n", "n_yes", "n_no"])
+        with_running_totals(counted, groups, list(present))
+        .select("*", *named(n="n_yes + n_no", n_upto="n_yes_upto + n_no_upto", n_total="n_yes_total + n_no_total"))
         .groupBy(*groups)
         .agg(
             *named(
@@ -84,11 +80,10 @@ def mann_whitney(
         }
     )
     z = "if(variance > 0, greatest(abs(statistic - pairs / 2) - 0.5, 0) / sqrt(variance), 0)"
-    p_value = F.expr(f"CASE WHEN method = 'asymptotic' THEN {normal_two_sided(z)} END")
-    if exact:
-        small = F.expr("CASE WHEN method = 'exact' THEN statistic END")
-        p_value = F.coalesce(p_value, exact_u_two_sided(small, F.col("n_yes"), F.col("n_no")))
-    return tests.withColumn("p_value", p_value)
+    p_value = f"""CASE method
+        WHEN 'exact' THEN {exact_u_two_sided("statistic", "n_yes", "n_no")}
+        WHEN 'asymptotic' THEN {normal_two_sided("z")} END"""
+    return tests.select("*", *named(z=z)).select("*", *named(p_value=p_value))
 
 
 def van_elteren(rows: DataFrame, groups: Sequence[str], stratum: str, value: str) -> DataFrame:
@@ -133,7 +128,7 @@ def signed_rank(pairs: DataFrame, groups: Sequence[str], difference: str) -> Dat
 
 def with_centred_rank(cells: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the mean rank of ``value`` in its group, less the group's mean rank. A cell stands for ``n`` observations."""
-    return cells.join(centred_ranks(cells, groups, value, name), [*groups, value])
+    return join_summary(cells, centred_ranks(cells, groups, value, name), [*groups, value])
 
 
 def centred_ranks(cells: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
@@ -161,8 +156,7 @@ def kruskal_wallis(rows: DataFrame, groups: Sequence[str], factor: str, value: s
 def spearman(rows: DataFrame, groups: Sequence[str], first: str, second: str) -> DataFrame:
     """Spearman's rank ``correlation`` of two columns per group, with ``n``; null if either is constant."""
     cells = rows.groupBy(*groups, first, second).agg(*named(n="count(*)"))
-    ranked = with_centred_rank(cells, groups, first, "x").join(
-        centred_ranks(cells, groups, second, "y"), [*groups, second]
-    )
+    ranked = with_centred_rank(cells, groups, first, "x")
+    ranked = join_summary(ranked, centred_ranks(cells, groups, second, "y"), [*groups, second])
     correlation = "try_divide(sum(n * x * y), sqrt(sum(n * x * x) * sum(n * y * y)))"
     return ranked.groupBy(*groups).agg(*named(n="sum(n)", correlation=correlation))

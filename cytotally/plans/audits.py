@@ -8,13 +8,9 @@ from cytotally.functions.expressions import listed, named
 from cytotally.operators.constraints import key_health, negative_values, orphans, unknown_values
 from cytotally.operators.keys import latest_per_key
 from cytotally.operators.reshape import to_wide
-from cytotally.schema import POPULATIONS, RESPONSES, SHEET_VERSION, TRIAL_COLUMNS
+from cytotally.schema import KEYS, POPULATIONS, REQUIRED, RESPONSES, SHEET_VERSION, TRIAL_COLUMNS
 from cytotally.sources.tables import Store, read_sheet, read_table
 
-# Each stored table's key, and its other columns that must have a value.
-KEYS = {"projects": ("project",), "subjects": ("subject",), "samples": ("sample",), "counts": ("sample", "population")}
-REQUIRED = {"projects": (), "subjects": ("project",), "samples": ("subject", "sample_type"), "counts": ()}
-
 
 def store_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that lack their parent or hold a value that isn't allowed. Sound tables give no rows."""
@@ -47,7 +43,7 @@ def store_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = Store.open(spark, data_dir)
     audits = (
-        key_health(getattr(store, table), key, REQUIRED[table]).selectExpr(f"{table!r} AS table_name", "*")
+        key_health(store.table(table), key, REQUIRED[table]).selectExpr(f"{table!r} AS table_name", "*")
         for table, key in KEYS.items()
     )
     return reduce(DataFrame.union, audits)

@@ -6,7 +6,7 @@ from cytotally.functions.arithmetic import rounded_mean
 from cytotally.functions.expressions import all_of, listed, named
 from cytotally.operators.ordering import with_running_totals
 from cytotally.operators.quantiles import median
-from cytotally.plans.selection import cohort_samples
+from cytotally.plans.selection import cohort_counts, cohort_samples
 from cytotally.schema import DAY
 from cytotally.sources.scratch import materialize
 from cytotally.sources.tables import Store
@@ -14,6 +14,8 @@ from cytotally.sources.tables import Store
 # The days on which every subject is meant to give one sample.
 PLANNED_DAYS = (0, 7, 14)
 
+_NAME_SLICES = 16
+
 _ARM_SIZES = {
     "num_subjects": "count(*)",
     "responders": "count_if(response = 'yes')",
@@ -70,32 +72,31 @@ def missing_timepoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_counts_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each population's mean raw count, to 2 places, by condition, sex, response and day."""
-    store = Store.open(spark, data_dir)
     group = ["condition", "sex", "response", DAY]
-    counts = store.counts.join(cohort_samples(store).where(all_of(f"{name} IS NOT NULL" for name in group)), "sample")
+    counts = cohort_counts(Store.open(spark, data_dir), samples_where=all_of(f"{name} IS NOT NULL" for name in group))
     return counts.groupBy("population", *group).agg(*named(n="count(count)", avg_count=rounded_mean("count")))
 
 
 def population_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each project and each population in use, how many samples have a count, a null count, or no row.
 
-    The counts are reduced to a row per project and population. The panel, that is the set of population names,
-    is then laid against each project so that what a project never measured shows up too.
+    The counts are first reduced to a row per project and population. To list what a project never measured, each
+    project then looks up the population names slice by slice, so the names are never gathered in one place.
     """
     store = Store.open(spark, data_dir)
-    samples = cohort_samples(store).select("sample", "project")
     found = materialize(
-        store.counts.join(samples, "sample")
+        cohort_counts(store)
         .groupBy("project", "population")
         .agg(*named(measured="count(count)", null_counts="count_if(count IS NULL)"))
     )
-    panel = found.agg(*named(panel="collect_set(population)")).scalar()
+    names = found.selectExpr("population", f"pmod(hash(population), {_NAME_SLICES}) AS slice").distinct()
     return (
-        samples.groupBy("project")
-        .agg(*named(num_samples="count(*)"))
-        .withColumn("panel", panel)
-        .selectExpr("project", "num_samples", "explode(panel) AS population")
+        cohort_samples(store)
+        .groupBy("project")
+        .agg(*named(samples="count(*)"))
+        .selectExpr("*", f"explode(sequence(0, {_NAME_SLICES - 1})) AS slice")
+        .join(names, "slice")
         .join(found, ["project", "population"], "left")
         .fillna(0, ["measured", "null_counts"])
-        .selectExpr("project", "population", "measured", "null_counts", "num_samples - measured - null_counts AS absent")
+        .selectExpr("project", "population", "measured", "null_counts", "samples - measured - null_counts AS absent")
     )

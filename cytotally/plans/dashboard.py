@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 
 from cytotally.cohort import IN_AN_ARM, STUDY_COHORT, Cohort
 from cytotally.functions.distributions import ALPHA
-from cytotally.functions.expressions import listed, named
+from cytotally.functions.expressions import listed
 from cytotally.plans.baseline import BREAKDOWNS, REPORT_SCHEMA, write_baseline
 from cytotally.plans.comparisons import comparison_table
 from cytotally.plans.distributions import outliers, response_boxes
-from cytotally.plans.frequencies import overview, summary_with_numbers
+from cytotally.plans.frequencies import overview, size_of, summary_with_numbers
 from cytotally.plans.selection import frequencies
 from cytotally.schema import InvalidInput
 from cytotally.sources.releases import Release, concurrently, latest_release, publishing
 from cytotally.sources.scratch import cached
 from cytotally.sources.tables import Store
 
+POPULATION_DATASETS = ("rank_tests", "boxes", "outliers")
+
 # The datasets that each page shows.
 PAGES = {
     "overview": ("overview", "summary"),
-    "comparison": ("cohort_size", "rank_tests", "boxes", "outliers"),
+    "comparison": ("cohort_size", *POPULATION_DATASETS),
     "baseline": ("baseline_report", "baseline_samples", *(f"baseline_by_{name}" for name in BREAKDOWNS)),
 }
 
@@ -49,14 +51,23 @@ def dashboard_datasets(
     return Dashboard(release).headlines()
 
 
+def dashboard_dataset(
+    spark: SparkSession, dashboard_dir: str, dataset: str, population: str | None = None
+) -> DataFrame:
+    """Read one dataset that ``dashboard_datasets`` published, or one population's part of it."""
+    known = POPULATION_DATASETS if population else sum(PAGES.values(), ())
+    if dataset not in known:
+        raise InvalidInput(f"Choose one of these datasets: {listed(known)}")
+    dashboard = Dashboard.open(spark, dashboard_dir)
+    return dashboard.population(population)[dataset] if population else dashboard.release.read(dataset)
+
+
 def _write_comparison(release: Release, store: Store, cohort: Cohort, alpha: float) -> None:
     columns = ("sample", "subject", "population", "response", "basis_points", "percentage")
     with cached(frequencies(store, cohort).select(*columns)) as values:
         observed = values.where(f"{IN_AN_ARM} AND basis_points IS NOT NULL")
         boxes = response_boxes(observed)
-        size = values.select("sample", "subject").distinct()
-        size = size.agg(*named(subjects="count(DISTINCT subject)", samples="count(*)"))
-        release.write(boxes=boxes, rank_tests=comparison_table(values, alpha), cohort_size=size)
+        release.write(boxes=boxes, rank_tests=comparison_table(values, alpha), cohort_size=size_of(values))
         release.write(outliers=outliers(observed, release.read("boxes", boxes.schema)))
 
 
@@ -81,7 +92,7 @@ class Dashboard:
     def population(self, name: str) -> dict[str, DataFrame]:
         """One population's rank test, boxes and outliers."""
         chosen = F.col("population") == name
-        return {dataset: self.release.read(dataset).where(chosen) for dataset in ("rank_tests", "boxes", "outliers")}
+        return {dataset: self.release.read(dataset).where(chosen) for dataset in POPULATION_DATASETS}
 
     def summary_rows(self, first: int, last: int) -> DataFrame:
         """A stretch of the numbered summary. Parquet's statistics let the scan skip the rest."""

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cytotally.cohort import STUDY_COHORT, Cohort
 from cytotally.functions.expressions import named
 from cytotally.operators.composition import with_shares
+from cytotally.operators.normalize import join_samples
 from cytotally.operators.ordering import KEY_RANGE, number_rows, split_points, with_key_range
-from cytotally.plans.selection import cohort_samples, frequencies, known_counts
+from cytotally.plans.selection import cohort_counts, cohort_samples, frequencies, known_counts
 from cytotally.schema import DAY, SUMMARY
 from cytotally.sources.tables import Store
 
@@ -27,20 +28,20 @@ def relative_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     Shares are taken before the attributes are joined, so a filter on an attribute reaches that table's scan.
     """
     store = Store.open(spark, data_dir)
-    return with_shares(store.counts).join(cohort_samples(store), "sample").select(*FREQUENCY_COLUMNS)
+    return join_samples(with_shares(store.counts), cohort_samples(store)).select(*FREQUENCY_COLUMNS)
 
 
 def cohort_frequencies(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """The frequencies of one cohort at all timepoints. Its numbers of subjects and samples are logged."""
     store = Store.open(spark, data_dir)
     if log.isEnabledFor(logging.INFO):
-        log.info("The cohort has %(subjects)d subjects and %(samples)d samples.", size_of(store, cohort).first().asDict())
+        log.info("The cohort has %d subjects and %d samples.", *size_of(cohort_counts(store, cohort)).first())
     return frequencies(store, cohort).select(*FREQUENCY_COLUMNS)
 
 
 def cohort_size(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """How many subjects and samples a cohort's frequencies come from."""
-    return size_of(Store.open(spark, data_dir), cohort)
+    return size_of(cohort_counts(Store.open(spark, data_dir), cohort))
 
 
 def frequency_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def numbered_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary(store: Store) -> DataFrame:
     """The five-column frequency summary."""
-    return with_shares(known_counts(store)).select(*SUMMARY.names)
+    return frequencies(store).select(*SUMMARY.names)
 
 
 def summary_with_numbers(store: Store) -> DataFrame:
@@ -75,13 +76,12 @@ def summary_with_numbers(store: Store) -> DataFrame:
     return number_rows(with_shares(ranged, [KEY_RANGE, "sample"]), SUMMARY_ORDER).select("row_no", *SUMMARY.names)
 
 
-def size_of(store: Store, cohort: Cohort) -> DataFrame:
-    """One row: the cohort's distinct ``subjects`` and ``samples`` that have counts."""
-    counted = cohort_samples(store, cohort).join(store.counts.select("sample"), "sample").select("sample", "subject")
-    return counted.distinct().agg(*named(subjects="count(DISTINCT subject)", samples="count(*)"))
+def size_of(counts: DataFrame) -> DataFrame:
+    """One row: the distinct ``subjects`` and ``samples`` that the counts come from."""
+    return counts.select("sample", "subject").distinct().agg(*named(subjects="count(DISTINCT subject)", samples="count(*)"))
 
 
 def overview(store: Store) -> DataFrame:
     """One row: the frequencies' ``rows`` and their distinct ``samples``, ``subjects`` and ``populations``."""
     distinct = {f"{name}s": f"count(DISTINCT {name})" for name in ("sample", "subject", "population")}
-    return store.counts.join(cohort_samples(store), "sample").agg(*named(rows="count(*)", **distinct))
+    return cohort_counts(store).agg(*named(rows="count(*)", **distinct))

@@ -45,7 +45,7 @@ def upsert_deliveries(
             changed_samples=changes.selectExpr("sample", "if(was_stored, 'replaced', 'inserted') AS action"),
             rejected_rows=rejected,
         )
-    merged = Store(spark, release.folder)
+    merged = Store.of_release(release)
     samples = merged.samples.join(release.read("changed_samples", layout("sample", "action")), "sample", "left")
     joined = join_tables(merged.counts, samples, merged.subjects, keep=["action"])
     return joined.selectExpr(*JOINED_COLUMNS, "coalesce(action, 'kept') AS action")

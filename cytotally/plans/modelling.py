@@ -15,11 +15,12 @@ from cytotally.models.random_intercept import fit_random_intercept
 from cytotally.operators.composition import compositions
 from cytotally.operators.ordering import number_rows, split_points, with_key_range
 from cytotally.operators.reshape import to_wide
-from cytotally.plans.selection import arm_shares, cohort_samples, shares
+from cytotally.plans.selection import arm_shares, cohort_counts, shares
 from cytotally.schema import DAY, POPULATIONS, InvalidInput
+from cytotally.sources.local import small_table
 from cytotally.sources.releases import latest_release, publishing
 from cytotally.sources.scratch import cached, materialize
-from cytotally.sources.tables import Store, read_sheet, small_table
+from cytotally.sources.tables import Store, read_sheet
 
 _LABEL = "int(response = 'yes') AS label"
 
@@ -37,9 +38,8 @@ def count_mixed_model(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY
     per population with its effects on the log scale; ``response_ratio`` is the responders' expected count over
     the non-responders'. An effect that the data can't identify is null. The last three columns are shared.
     """
-    store = Store.open(spark, data_dir)
-    samples = cohort_samples(store, cohort).where(f"{IN_AN_ARM} AND {DAY} IS NOT NULL")
-    model = fit_nested_counts(store.counts.where("count >= 0").join(samples, "sample"), DAY)
+    counts = cohort_counts(Store.open(spark, data_dir), cohort, f"{IN_AN_ARM} AND {DAY} IS NOT NULL")
+    model = fit_nested_counts(counts.where("count >= 0"), DAY)
     variances = (model.project_variance, model.subject_variance, model.dispersion)
     fits = zip(model.populations, model.observations, model.coefficients.tolist(), model.standard_errors.tolist())
     rows = [

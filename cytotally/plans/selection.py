@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from cytotally.cohort import EVERYONE, IN_AN_ARM, Cohort, matches
 from cytotally.functions.expressions import named
 from cytotally.operators.composition import HAS_SHARE, with_shares
+from cytotally.operators.normalize import join_samples
 from cytotally.schema import TABLES
 from cytotally.sources.tables import Store
 
@@ -31,9 +32,14 @@ def known_counts(store: Store) -> DataFrame:
     return store.counts.join(store.samples.join(store.subjects, "subject", "left_semi"), "sample", "left_semi")
 
 
+def cohort_counts(store: Store, cohort: Cohort = EVERYONE, samples_where: str = "true") -> DataFrame:
+    """The counts of the cohort's samples that meet a condition, with all attributes."""
+    return join_samples(store.counts, cohort_samples(store, cohort).where(samples_where))
+
+
 def frequencies(store: Store, cohort: Cohort = EVERYONE, samples_where: str = "true") -> DataFrame:
-    """Every count of the cohort's samples that meet a condition, with its share and all attributes."""
-    return with_shares(store.counts.join(cohort_samples(store, cohort).where(samples_where), "sample"))
+    """``cohort_counts`` with each count's share of its sample."""
+    return with_shares(cohort_counts(store, cohort, samples_where))
 
 
 def shares(store: Store, cohort: Cohort = EVERYONE, samples_where: str = "true") -> DataFrame:

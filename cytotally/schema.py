@@ -64,6 +64,10 @@ TABLES = {
     "counts": layout("sample", "population", "count"),
 }
 
+# The four trial tables' keys, and their other columns that must have a value.
+KEYS = {"projects": ("project",), "subjects": ("subject",), "samples": ("sample",), "counts": ("sample", "population")}
+REQUIRED = {"projects": (), "subjects": ("project",), "samples": ("subject", "sample_type"), "counts": ()}
+
 
 class InvalidInput(ValueError):
     """The input breaks a rule that the job can't work around."""

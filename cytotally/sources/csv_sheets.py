@@ -11,6 +11,7 @@ from cytotally.schema import TRIAL_COLUMNS, require_columns
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

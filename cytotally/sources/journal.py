@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from cytotally.operators.keys import latest_per_key
 from cytotally.sources.releases import Release, complete_releases
-from cytotally.sources.tables import small_table
+from cytotally.sources.local import small_table
 
 # A keyed table is written whole in one of this many batches, and as just its changed rows in the others.
 BATCHES_PER_SNAPSHOT = 32

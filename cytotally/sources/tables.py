@@ -1,20 +1,27 @@
 """Reading the delivered and the stored tables.
 
-A data folder holds one ``<table>.parquet`` file or folder per table. The output location of a load job is
-a data folder too: its latest complete release is read.
+A data folder holds one ``<table>.parquet`` file or folder per table. For the four trial tables, the output location
+of a load, batch or streaming, is a data folder too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from cytotally.schema import TABLES, require_columns
-from cytotally.sources.releases import latest_release
+from cytotally.schema import KEYS, SHEET_VERSION, TABLES, layout, require_columns
+from cytotally.sources.journal import Journal, Table
+from cytotally.sources.releases import Release, latest_release
+
+# The trial tables as a stream keeps them: rows that can change carry the version of the row that they came from.
+STREAMED_TABLES = {
+    "projects": Table("projects", TABLES["projects"], KEYS["projects"]),
+    **{
+        name: Table(name, layout(*TABLES[name].names, *SHEET_VERSION), KEYS[name], SHEET_VERSION)
+        for name in ("subjects", "samples", "counts")
+    },
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,43 +37,48 @@ def read_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return sheet.selectExpr(*columns)
 
 
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """A few local rows, such as a model's estimates, as a DataFrame. Arrow spares this a Python worker."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema).coalesce(1)
-
-
 @dataclass(frozen=True)
 class Store:
     """One consistent set of the four trial tables: projects have subjects, which have samples, which have counts."""
 
     spark: SparkSession
-    folder: str
+    table: Callable[[str], DataFrame]
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "Store":
         """The tables of a data folder as they are now. Later loads don't affect the result."""
-        release = latest_release(spark, data_dir)
-        return cls(spark, release.folder if release else data_dir)
+        if release := latest_release(spark, data_dir):
+            return cls.of_release(release)
+        journal = Journal.open(spark, data_dir)
+        return cls.of_journal(journal) if journal.releases else cls(spark, partial(read_table, spark, data_dir))
+
+    @classmethod
+    def of_release(cls, release: Release) -> "Store":
+        """The tables that a load wrote."""
+        return cls(release.spark, lambda name: release.read(name, TABLES[name]))
+
+    @classmethod
+    def of_journal(cls, journal: Journal) -> "Store":
+        """The tables that a streaming load has written so far."""
+        return cls(journal.spark, lambda name: journal.current(STREAMED_TABLES[name]).drop(*SHEET_VERSION))
 
     @cached_property
     def projects(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "projects")
+        return self.table("projects")
 
     @cached_property
     def subjects(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "subjects")
+        return self.table("subjects")
 
     @cached_property
     def samples(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "samples")
+        return self.table("samples")
 
     @cached_property
     def counts(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "counts")
+        return self.table("counts")
 
     def create_views(self) -> None:
         """Make the four tables available to ``spark.sql`` under their names."""
-        for name in ("projects", "subjects", "samples", "counts"):
-            getattr(self, name).createOrReplaceTempView(name)
+        for name in KEYS:
+            self.table(name).createOrReplaceTempView(name)

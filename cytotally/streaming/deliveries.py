@@ -20,19 +20,10 @@ from cytotally.plans.selection import shares
 from cytotally.schema import POPULATIONS, SHEET_VERSION, TABLES, layout
 from cytotally.sources.releases import Release, latest_release, publishing
 from cytotally.sources.scratch import cached, scratch_folder
-from cytotally.sources.tables import Store
-from cytotally.streaming.journal import Journal, Table
+from cytotally.sources.tables import STREAMED_TABLES, Store
+from cytotally.sources.journal import Journal, Table
 from cytotally.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
 
-
-def _versioned(name: str, *key: str) -> Table:
-    return Table(name, layout(*TABLES[name].names, *SHEET_VERSION), key, SHEET_VERSION)
-
-
-PROJECTS = Table("projects", TABLES["projects"], ["project"])
-SUBJECTS = _versioned("subjects", "subject")
-SAMPLES = _versioned("samples", "sample")
-COUNTS = _versioned("counts", "sample", "population")
 QUARANTINE = Table("quarantine", layout(*TABLES["sample_sheet"].names, "reason"))
 
 LATEST_ROWS = Table("latest_rows", layout("sample", *SHEET_VERSION, "response", *POPULATIONS), ["sample"], SHEET_VERSION)
@@ -59,20 +50,19 @@ def stream_sheet_load(
     """Keep the four trial tables current as deliveries arrive, and return them joined.
 
     Rows that break a row rule go to a quarantine. Stored rows keep their version, so an older row that arrives
-    late never replaces a newer one.
+    late never replaces a newer one. Batch queries can use the output location as their data folder at any time.
     """
-    journal = run_stream(read_stream(spark, data_dir, "sample_sheet", pace), _upsert_tables, output_dir, pace)
-    return join_tables(*(journal.current(table).drop(*SHEET_VERSION) for table in (COUNTS, SAMPLES, SUBJECTS)))
+    rows = read_stream(spark, data_dir, "sample_sheet", pace)
+    store = Store.of_journal(run_stream(rows, _upsert_tables, output_dir, pace))
+    return join_tables(store.counts, store.samples, store.subjects)
 
 
 def _upsert_tables(rows: DataFrame, before: Journal, release: Release) -> None:
     accepted, rejected = split_by_row_rules(rows)
     with cached(latest_samples(accepted, SHEET_VERSION)) as samples:
         changes = trial_tables(accepted, latest_subjects(accepted, SHEET_VERSION), samples, keep=SHEET_VERSION)
-        tables = (COUNTS, SAMPLES, SUBJECTS, PROJECTS)
-        release.write(
-            **{table.name: before.upserted(table, changes[table.name], release) for table in tables}, quarantine=rejected
-        )
+        tables = {name: before.upserted(table, changes[name], release) for name, table in STREAMED_TABLES.items()}
+        release.write(**tables, quarantine=rejected)
 
 
 def stream_response_statistics(

@@ -8,7 +8,7 @@ from cytotally.operators.load_rules import NULL_ID
 from cytotally.schema import TRIAL_COLUMNS
 from cytotally.sources.releases import Release
 from cytotally.sources.scratch import cached
-from cytotally.streaming.journal import Journal, Table
+from cytotally.sources.journal import Journal, Table
 from cytotally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 LANDING = Table("landing", f"file_id long, record_no int, {listed(f'{name} string' for name in TRIAL_COLUMNS)}")

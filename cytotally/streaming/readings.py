@@ -13,7 +13,7 @@ from cytotally.operators.reshape import to_long
 from cytotally.schema import POPULATIONS, READING_VERSION, SUMMARY
 from cytotally.sources.releases import Release
 from cytotally.sources.scratch import cached
-from cytotally.streaming.journal import Journal, Table
+from cytotally.sources.journal import Journal, Table
 from cytotally.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
 
 _HOUR = 3_600_000_000

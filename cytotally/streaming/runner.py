@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.functions.expressions import named
-from cytotally.schema import TABLES
+from cytotally.schema import TABLES, InvalidInput
 from cytotally.sources.filesystem import is_file
 from cytotally.sources.releases import Release, publishing
 from cytotally.sources.scratch import scratch_folder
-from cytotally.streaming.journal import Journal, batches_dir
+from cytotally.sources.journal import Journal, batches_dir
 
 # Writes a micro-batch's tables to its release, given the batch's rows and the journal of the batches before it.
 Step = Callable[[DataFrame, Journal, Release], None]
@@ -66,15 +66,18 @@ def run_stream(stream: DataFrame, step: Step, output_dir: str | None, pace: Pace
     """Run ``step`` on each batch of a stream's new and changed rows, resuming from the output location."""
     spark = stream.sparkSession
     location = output_dir or scratch_folder(spark)
+    published = list(Journal.open(spark, location).releases)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        before = Journal.open(batch.sparkSession, location)
-        if before.releases and before.releases[-1].number >= number:
+        if published and published[-1].number > number:
+            raise InvalidInput(f"The checkpoint at {location} is older than the batches published there.")
+        if published and published[-1].number == number:
             # A replayed batch is published already, but must still be read for its state to be saved.
             batch.write.format("noop").mode("append").save()
             return
         with publishing(batch.sparkSession, batches_dir(location), number) as release:
-            step(batch, before, release)
+            step(batch, Journal(batch.sparkSession, tuple(published)), release)
+        published.append(release)
 
     trigger = {"processingTime": pace.watch_every} if pace.watch_every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
@@ -84,7 +87,7 @@ def run_stream(stream: DataFrame, step: Step, output_dir: str | None, pace: Pace
         query.awaitTermination()
     finally:
         query.stop()
-    return Journal.open(spark, location)
+    return Journal(spark, published)
 
 
 @contextmanager

@@ -2,15 +2,16 @@
 
 import csv
 import logging
+from itertools import product
 from pathlib import Path
 
 import pytest
 
-from cytotally.plans import baseline_sql, distributions_sql, frequencies_sql
+from cytotally.plans import baseline_sql, distributions_sql, exports_sql, frequencies_sql
 from cytotally.plans.analysis import build_if_missing, load_and_analyze, response_analysis
 from cytotally.plans.baseline import baseline_mean_count
 from cytotally.plans.dashboard import PAGES, Dashboard, dashboard_datasets
-from cytotally.plans.exports import summary_export
+from cytotally.plans.exports import summary_export, wide_export
 from cytotally.plans.frequencies import cohort_frequencies, summary_preview
 from cytotally.schema import InvalidInput
 from cytotally.sources.releases import complete_releases, latest_release
@@ -54,6 +55,15 @@ def test_a_rerun_replaces_an_export(spark, small_dir, tmp_path, output_dir):
     assert [row["sample"] for row in exported_rows(latest_release(spark, output_dir), "summary")] == ["only"] * 5
 
 
+def test_any_text_survives_an_export(spark, tmp_path):
+    # Made-up ids from the characters that CSV writers and readers treat specially.
+    characters = '",\\ \t\r\n#\0\ufeff\x85\u2028\x1aN'
+    names = ["".join(text) for length in (1, 2, 3) for text in product(characters, repeat=length)]
+    data_dir = write_tables(tmp_path, **as_stored([wide_row(name, name, project=name) for name in names]))
+    assert_matches_sql(summary_export(spark, data_dir), exports_sql.SUMMARY_EXPORT, data_dir)
+    assert_matches_sql(wide_export(spark, data_dir), exports_sql.WIDE_EXPORT, data_dir)
+
+
 def test_a_cohort_reports_its_size(spark, small_dir, caplog):
     with caplog.at_level(logging.INFO, "cytotally"):
         assert cohort_frequencies(spark, small_dir).count() == 20
@@ -72,7 +82,8 @@ def test_a_preview_cut_inside_a_sample_keeps_its_total(spark, small_dir):
 def test_a_failed_load_stops_before_the_analysis(spark, awkward_dir, output_dir):
     with pytest.raises(InvalidInput):
         load_and_analyze(spark, awkward_dir, output_dir, strict=True)
-    assert not files_under(output_dir)
+    assert latest_release(spark, output_dir) is None
+    assert not Path(output_dir, "analysis").exists()
 
 
 def test_start_up_does_only_what_is_missing(spark, small_dir, output_dir):

@@ -6,7 +6,7 @@ import pytest
 
 from cytotally.functions.arithmetic import basis_points, round_half_even, rounded_mean
 from cytotally.functions.distributions import chi_square_tail, normal_two_sided
-from cytotally.sources.tables import small_table
+from cytotally.sources.local import small_table
 from tests.support import brute_force
 from tests.support.compare import assert_rows, rows_of
 

@@ -11,7 +11,7 @@ import pytest
 from cytotally.operators import resampling
 from cytotally.operators.resampling import bootstrap_median_difference, permutation_test, split_without_replacement
 from cytotally.plans.comparisons import subject_bootstrap, subject_permutation_test
-from cytotally.sources.tables import small_table
+from cytotally.sources.local import small_table
 from tests.support import brute_force
 from tests.support.compare import assert_rows, rows_of
 

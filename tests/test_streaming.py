@@ -5,8 +5,10 @@ from statistics import median
 
 import pytest
 
-from cytotally.streaming import deliveries, deliveries_sql, files, journal, readings, readings_sql
-from cytotally.streaming.journal import Journal
+from cytotally.streaming import deliveries, deliveries_sql, files, readings, readings_sql
+from cytotally.sources import journal
+from cytotally.sources.journal import Journal
+from cytotally.sources.tables import Store
 from cytotally.streaming.runner import Pace
 from cytotally.schema import POPULATIONS
 from tests.support import brute_force
@@ -76,7 +78,7 @@ def test_many_batches_with_stops(spark, tmp_path, output_dir, monkeypatch, strea
         rejected = [(row["row_id"],) for row in tables[table] if not brute_force.meets_row_rules(row)]
         assert_rows(done.appended(deliveries.QUARANTINE).select("row_id"), rejected)
         projects = {(row["project"],) for row in tables[table] if brute_force.meets_row_rules(row)}
-        assert_rows(done.current(deliveries.PROJECTS), projects)
+        assert_rows(Store.open(spark, output_dir).projects, projects)
     if stream is files.stream_file_intake:
         totals = [sum(entry[column] for entry in expected(data_dir)) for column in (3, 4)]
         assert [done.appended(kept).count() for kept in (files.LANDING, files.REFUSED)] == totals
