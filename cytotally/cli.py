@@ -83,7 +83,8 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in commands().items():
         description = inspect.getdoc(function)
-        command = subparsers.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        headline = description.splitlines()[0].replace("%", "%%")
+        command = subparsers.add_parser(name, help=headline, description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")

@@ -21,7 +21,7 @@ class Component:
     @property
     def score(self) -> str:
         """A point's position along the component."""
-        return " + ".join(f"({name} - {self.centre[name]!r}D) * {loading!r}D" for name, loading in self.loadings.items())
+        return " + ".join(f"({name} - {mean!r}D) * {self.loadings[name]!r}D" for name, mean in self.centre.items())
 
 
 def principal_components(points: DataFrame, features: Sequence[str]) -> list[Component]:

@@ -64,7 +64,7 @@ def fit_logistic(
     terms = ["1", *features]
     pairs = list(zip(*np.triu_indices(size)))
     means = named(
-        positive="avg(label)",
+        has_both_classes="min(label) < max(label)",
         loss=f"avg({log_loss('log_odds')})",
         gradient=f"array({listed(f'avg((chance - label) * {term})' for term in terms)})",
         curvature=f"array({listed(f'avg(chance * (1 - chance) * {terms[i]} * {terms[j]})' for i, j in pairs)})",
@@ -76,9 +76,10 @@ def fit_logistic(
         scored = examples.select(
             "*", *named(trials=f"array({trials})", log_odds=log_odds, chance=probability("log_odds"))
         )
-        trainable = {row["model"]: row for row in scored.groupBy("model").agg(*means).collect() if 0 < row["positive"] < 1}
-        if all([searches[model].advance(row) for model, row in trainable.items()]):
-            return [search.model(features) if model in trainable else None for model, search in enumerate(searches)]
+        trainable = scored.groupBy("model").agg(*means).where("has_both_classes").collect()
+        settled = {row["model"]: searches[row["model"]].advance(row) for row in trainable}
+        if all(settled.values()):
+            return [search.model(features) if model in settled else None for model, search in enumerate(searches)]
     raise ArithmeticError(f"The logistic regression did not converge in {_MOST_PASSES} passes.")
 
 

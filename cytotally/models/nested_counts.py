@@ -1,214 +1,189 @@
-"""An overdispersed Poisson model of all populations' counts, with random effects for subjects within projects::
+"""One log-normal model of all populations' counts, with random effects for subjects within projects::
 
-    expected count = project effect * subject effect
-                     * exp(intercept + response_effect * responder + time_effect * day)
+    log(count + 1/2) = intercept + response_effect * responder + time_effect * day
+                       + project term + subject term + residual
 
-Each population has its own three coefficients. The random effects have mean 1 and are shared by all
-populations; given them, a count's variance is ``dispersion`` times its expectation.
+Each population has its own three coefficients, and all share the random terms. Cell counts scatter in proportion
+to their size, far beyond counting noise, and a Poisson model would let one absurd count decide its fit.
 
-Coefficients solve the quasi-likelihood equations under that covariance, by Fisher scoring. The variances are
-the moment estimators of hierarchical credibility theory (Ohlsson, 2008). Nesting lets the covariance be
-inverted level by level, so a pass only adds up sums per subject and then per project.
+The fit is feasible generalized least squares: ordinary least squares first, then the variances by the method of
+moments, and then one weighted solve. Nesting lets the covariance be inverted level by level, so each step
+only adds up sums per subject and per project. The counts themselves are read once.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cytotally.functions.arrays import sum_arrays
-from cytotally.functions.expressions import named
+from cytotally.functions.arrays import constant_array, sum_arrays
+from cytotally.functions.expressions import listed, named
 from cytotally.schema import InvalidInput
-from cytotally.sources.scratch import cached
+from cytotally.sources.scratch import materialize
 
 TERMS = ("intercept", "response_effect", "time_effect")
 
-# The information matrix has a row and a column per coefficient, so the panel must be of a sensible size.
-MOST_POPULATIONS = 200
+# The equations have a row and a column per coefficient, so the panel must be of a sensible size.
+MOST_POPULATIONS = 500
 
-_MOST_PASSES = 60
-_TOLERANCE = 1e-4
+# A cell holds one subject's counts of one population. These are its sums of the three terms' regressors.
+_CELL_TERMS = ("n", "n * responder", "t")
 
 
 @dataclass(frozen=True)
 class CountModel:
-    """Coefficients and standard errors by population and term, on the log scale; NaN where not estimable."""
+    """Coefficients and standard errors by population and term, NaN where not estimable, and the three variances."""
 
     populations: Sequence[str]
     observations: Sequence[int]
     coefficients: np.ndarray
     standard_errors: np.ndarray
-    dispersion: float = 1.0
-    subject_variance: float = 0.0
-    project_variance: float = 0.0
-
-    @property
-    def estimable(self) -> np.ndarray:
-        return ~np.isnan(self.coefficients)
-
-
-def fit_nested_counts(counts: DataFrame, day: str) -> CountModel:
-    """Fit the model to counts of 0 or more with a ``population``, ``project``, ``subject`` and ``response``."""
-    cells = counts.groupBy("project", "subject", "population", *named(responder="response = 'yes'", day=day)).agg(
-        *named(n="count(*)", total="sum(double(count))", squares="sum(pow(count, 2))")
-    )
-    with cached(cells):
-        model = _starting_point(cells)
-        if not model.estimable.any():
-            return model
-        position = (F.array_position(F.lit(list(model.populations)), F.col("population")) - 1).alias("population")
-        # A subject has one cell per population and day, however many samples it has.
-        subjects = cells.groupBy("project", "subject").agg(
-            F.collect_list(F.struct(position, "responder", "day", "n", "total", "squares")).alias("cells")
+    project_variance: float
+    subject_variance: float
+    residual_variance: float
+
+
+def fit_nested_counts(counts: DataFrame, day: str) -> CountModel | None:
+    """Fit counts of 0 or more with a ``population``, ``project``, ``subject`` and ``response``; None without any."""
+    cells = materialize(
+        counts.selectExpr("*", f"double({day}) AS t", "ln(count + 0.5D) AS y", "int(response = 'yes') AS responder")
+        .groupBy("project", "subject", "responder", "population")
+        .agg(
+            *named(n="count(*)", first_day="min(t)", last_day="max(t)"),
+            *named(t="sum(t)", y="sum(y)", tt="sum(t * t)", ty="sum(t * y)", yy="sum(y * y)"),
         )
-        with cached(subjects):
-            for _ in range(_MOST_PASSES):
-                model, previous = _improve(model, _gather(subjects, model)), model
-                if _has_settled(model, previous):
-                    return model
-    raise ArithmeticError(f"The count model did not converge in {_MOST_PASSES} passes.")
-
+    )
+    panel = _panel_sums(cells)
+    if not panel:
+        return None
+    populations, observations = [row["population"] for row in panel], [row["n"] for row in panel]
+    estimable = np.array([row["estimable"] for row in panel]).ravel()
+    products = _cross_products(panel)
+
+    # With the value as the last regressor, a residual is the product of the regressors and this contrast.
+    contrast = np.append(-np.nan_to_num(_solve(products, estimable)[0]), 1)
+    subjects = _subject_sums(cells, populations, contrast)
+    within_projects = _scatter(subjects, ["project"])
+    freedom = sum(observations) - within_projects["units"]
+    squares = float(contrast @ products @ contrast)
+    residual_variance = (squares - within_projects["explained"]) / freedom if freedom else squares / sum(observations)
+    residual_variance = max(residual_variance, 1e-9)
+
+    subject_variance = _level_variance(within_projects, residual_variance)
+    subject_parts, projects = _absorb(subjects, subject_variance / residual_variance, ["project"])
+    project_variance = _level_variance(_scatter(projects, []), residual_variance)
+    project_parts, _ = _absorb(projects, project_variance / residual_variance, [])
+
+    shared = _gram_matrix(subject_parts.union(project_parts), len(products))
+    coefficients, variances = (values.reshape(-1, len(TERMS)) for values in _solve(products - shared, estimable))
+    errors = np.sqrt(residual_variance * variances)
+    return CountModel(
+        populations, observations, coefficients, errors, project_variance, subject_variance, residual_variance
+    )
 
-def _starting_point(cells: DataFrame) -> CountModel:
-    """A model of each population's mean count per arm, with NaN for what its positive counts can't identify."""
 
-    def log_mean(arm: str) -> str:
-        return f"ln(sum(total) FILTER (WHERE {arm}) / sum(n) FILTER (WHERE {arm}))"
+def _panel_sums(cells: DataFrame) -> list[Row]:
+    """Per population, the cross ``products`` of (1, responder, day, value) and which terms are ``estimable``."""
 
-    def days_vary(arm: str) -> str:
-        return f"min(day) FILTER (WHERE total > 0 AND {arm}) < max(day) FILTER (WHERE total > 0 AND {arm})"
+    def days_vary(arm: int) -> str:
+        return f"min(first_day) FILTER (WHERE responder = {arm}) < max(last_day) FILTER (WHERE responder = {arm})"
 
-    contrast = f"{log_mean('responder')} - {log_mean('NOT responder')}"
-    start = f"""array(
-        if({contrast} IS NULL, {log_mean("true")}, {log_mean("NOT responder")}),
-        {contrast},
-        if({days_vary("responder")} OR {days_vary("NOT responder")}, 0D, NULL))"""
-    panel = sorted(cells.groupBy("population").agg(*named(n="sum(n)", start=start)).take(MOST_POPULATIONS + 1))
+    rows = (
+        ("n", "n * responder", "t", "y"),
+        ("n * responder", "n * responder", "t * responder", "y * responder"),
+        ("t", "t * responder", "tt", "ty"),
+        ("y", "y * responder", "ty", "yy"),
+    )
+    sums = named(
+        n="sum(n)",
+        products=f"array({listed(f'sum({product})' for row in rows for product in row)})",
+        estimable=f"array(true, min(responder) < max(responder), coalesce({days_vary(0)} OR {days_vary(1)}, false))",
+    )
+    panel = cells.groupBy("population").agg(*sums).take(MOST_POPULATIONS + 1)
     if len(panel) > MOST_POPULATIONS:
         raise InvalidInput(f"More than {MOST_POPULATIONS} populations can't be modelled jointly.")
-    coefficients = np.array([row["start"] for row in panel], dtype=float).reshape(-1, len(TERMS))
-    names, observations = [row["population"] for row in panel], [row["n"] for row in panel]
-    return CountModel(names, observations, coefficients, np.full_like(coefficients, np.nan))
+    return sorted(panel)
+
+
+def _cross_products(panel: Sequence[Row]) -> np.ndarray:
+    """The cross products of all populations' regressors, with the value last."""
+    products = np.zeros((len(TERMS) * len(panel) + 1,) * 2)
+    for index, row in enumerate(panel):
+        slots = [*range(len(TERMS) * index, len(TERMS) * (index + 1)), -1]
+        products[np.ix_(slots, slots)] += np.reshape(row["products"], (len(slots), len(slots)))
+    return products
 
 
-def _gather(subjects: DataFrame, model: CountModel) -> Row:
-    """One pass: the scoring ``equations`` as an augmented matrix, and the sums behind the variance estimates."""
+def _subject_sums(cells: DataFrame, populations: Sequence[str], contrast: np.ndarray) -> DataFrame:
+    """The lowest level's units: each has a ``weight``, a summed ``residual``, and its regressors' sums ``x_<i>``."""
+    terms = [f"sum(if(slot = {slot}, {term}, 0D))" for slot in range(len(populations)) for term in _CELL_TERMS]
+    sums = {f"x_{index}": term for index, term in enumerate([*terms, "sum(y)"])}
+    fitted = " + ".join(f"contrast[{len(TERMS)} * slot + {index}] * {term}" for index, term in enumerate(_CELL_TERMS))
+    slot = F.array_position(constant_array(populations, "string"), F.col("population")).cast("int") - 1
     return (
-        subjects.mapInArrow(partial(_sum_subjects, model), "project string, sums array<double>")
-        .groupBy("project")
-        .agg(sum_arrays("sums"))
-        .mapInArrow(partial(_sum_projects, model), "equations array<double>, moments array<double>")
-        .agg(sum_arrays("equations"), sum_arrays("moments"))
-        .first()
+        cells.withColumns({"slot": slot, "contrast": constant_array(contrast.tolist(), "double")})
+        .groupBy("project", "subject")
+        .agg(*named(weight="double(sum(n))", residual=f"sum(y + {fitted})", **sums))
     )
 
 
-def _sum_subjects(model: CountModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums per project after taking out the subject effects. Sums that need no project go under a null one."""
-    width = model.coefficients.size
-    coefficients = np.nan_to_num(model.coefficients)
-    for batch in batches:
-        cells = pa.Table.from_struct_array(batch["cells"].flatten()).to_pandas()
-        cells["owner"] = batch["cells"].value_parent_indices().to_numpy()
-        cells = cells[~np.isnan(model.coefficients[cells["population"], 0])]
-        owners, subject = np.unique(cells["owner"], return_inverse=True)
-        n, total, squares = cells[["n", "total", "squares"]].to_numpy(dtype=float).T
-        design = np.column_stack([np.ones(len(cells)), cells["responder"], cells["day"]])
-        slots = len(TERMS) * cells["population"].to_numpy()[:, None] + np.arange(len(TERMS))
-        mean = np.exp((design * coefficients[cells["population"]]).sum(axis=1))
-        weighted = design * (n * mean / model.dispersion)[:, None]
-
-        # The equations of independent counts: the information matrix, with the score as its last column.
-        equations = np.zeros((width, width + 1))
-        np.add.at(equations, (slots[:, :, None], slots[:, None, :]), weighted[:, :, None] * design[:, None, :])
-        np.add.at(equations, (slots, width), design * ((total - n * mean) / model.dispersion)[:, None])
-
-        # Per subject: its weighted design, with its summed residual as the last column.
-        expected, observed = np.bincount(subject, n * mean), np.bincount(subject, total)
-        links = np.zeros((len(owners), width + 1))
-        np.add.at(links, (subject[:, None], slots), weighted)
-        links[:, width] = (observed - expected) / model.dispersion
-        shrink = 1 / (1 + model.subject_variance * expected / model.dispersion)
-        equations -= model.subject_variance * (links[:, :width].T * shrink) @ links
-
-        ones = np.ones(len(owners))
-        moments = [shrink * expected / model.dispersion, ones, expected, expected**2, observed, observed**2 / expected]
-        projects = batch["project"].take(owners).dictionary_encode()
-        sums = np.zeros((len(projects.dictionary), width + 1 + len(moments)))
-        np.add.at(sums, projects.indices.to_numpy(), np.column_stack([links * shrink[:, None], *moments]))
-        overall = np.append(equations, [(squares / mean).sum(), n.sum()])
-        names = pa.array([None, *projects.dictionary.to_pylist()], pa.string())
-        yield pa.record_batch({"project": names, "sums": [overall, *sums]})
-
-
-def _sum_projects(model: CountModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take out the project effects, and give a numerator and denominator for each variance estimate."""
-    width = model.coefficients.size
-    for batch in batches:
-        overall = np.zeros(width * (width + 1) + 2)
-        for sums in batch["sums"].filter(batch["project"].is_null()):
-            overall += sums.values.to_numpy()
-        equations, (pearson, observations) = overall[:-2].reshape(width, width + 1), overall[-2:]
-
-        sums = batch["sums"].filter(batch["project"].is_valid()).flatten().to_numpy().reshape(-1, width + 7)
-        links = sums[:, : width + 1]
-        precision, subjects, expected, expected_squares, observed, ratio_squares = sums[:, width + 1 :].T
-        residual = links[:, width]
-        equations -= model.project_variance * (links[:, :width].T / (1 + model.project_variance * precision)) @ links
-        moments = [
-            pearson - ratio_squares.sum(),
-            observations - subjects.sum(),
-            (ratio_squares - observed**2 / expected).sum(),
-            (subjects - 1).sum(),
-            (expected - expected_squares / expected)[subjects > 1].sum(),
-            len(sums),
-            precision.sum(),
-            (precision**2).sum(),
-            residual.sum(),
-            (residual**2 / precision).sum(),
-        ]
-        yield pa.record_batch({"equations": [equations.ravel()], "moments": [np.array(moments, dtype=float)]})
-
-
-def _improve(model: CountModel, sums: Row) -> CountModel:
-    """One scoring step, and new variance estimates."""
-    free = model.estimable
-    equations = np.array(sums["equations"]).reshape(free.size, free.size + 1)[free.ravel()]
-    covariance = _invert(equations[:, :-1][:, free.ravel()])
-    step = covariance @ equations[:, -1]
-    coefficients, standard_errors = model.coefficients.copy(), model.standard_errors.copy()
-    coefficients[free] += step / max(1.0, np.abs(step).max())
-    standard_errors[free] = np.sqrt(np.diag(covariance).clip(min=0))
-
-    within, within_freedom, between, between_freedom, between_weight, *project_level = sums["moments"]
-    projects, precision, precision_squares, residual, residual_squares = project_level
-    dispersion = max(1.0, within / within_freedom) if within_freedom else 1.0
-    subject_variance = (between - dispersion * between_freedom) / between_weight if between_freedom else 0.0
-    project_variance = 0.0
-    if projects > 1:
-        excess = residual_squares - residual**2 / precision - (projects - 1)
-        project_variance = excess / (precision - precision_squares / precision)
-    return replace(
-        model,
-        coefficients=coefficients,
-        standard_errors=standard_errors,
-        dispersion=dispersion,
-        subject_variance=max(0.0, subject_variance),
-        project_variance=max(0.0, project_variance),
+def _scatter(units: DataFrame, parent: Sequence[str]) -> Row:
+    """How the units' mean residuals scatter around their parent's."""
+    families = units.groupBy(*parent).agg(
+        *named(
+            units="count(*)",
+            freedom="count(*) - 1",
+            explained="sum(residual * residual / weight)",
+            squares="sum(residual * residual / weight) - pow(sum(residual), 2) / sum(weight)",
+            leverage="sum(weight) - sum(weight * weight) / sum(weight)",
+        )
     )
+    return families.agg(*named(**{name: f"sum({name})" for name in families.columns if name not in parent})).first()
 
 
-def _invert(information: np.ndarray) -> np.ndarray:
-    """Invert by eigenvalues: OpenBLAS's threaded LU can deadlock in a process that has forked, as PySpark's has."""
-    scale = np.sqrt(np.outer(information.diagonal(), information.diagonal()))
-    return np.linalg.pinv(information / scale, hermitian=True) / scale
+def _level_variance(scatter: Row, residual_variance: float) -> float:
+    """The variance of a level's random term: the scatter beyond what the levels below account for."""
+    if not scatter["freedom"]:
+        return 0.0
+    return max(0.0, (scatter["squares"] - residual_variance * scatter["freedom"]) / scatter["leverage"])
+
+
+def _absorb(units: DataFrame, ratio: float, parent: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Take a level's random term, whose variance is ``ratio`` times the residual's, out of the equations.
+
+    Gives the vectors whose outer products the cross products lose, and the units of the next level up.
+    """
+    regressors = [name for name in units.columns if name.startswith("x_")]
+    shrunk = units.selectExpr("*", f"1 / (1 + {ratio!r}D * weight) AS shrink")
+    parts = shrunk.selectExpr(f"transform(array({listed(regressors)}), x -> x * sqrt({ratio!r}D * shrink)) AS vector")
+    sums = {name: f"sum(shrink * {name})" for name in ("weight", "residual", *regressors)}
+    return parts, shrunk.groupBy(*parent).agg(*named(**sums))
 
 
-def _has_settled(model: CountModel, previous: CountModel) -> bool:
-    """Whether coefficients and standard errors have stopped moving, measured in standard errors."""
-    moves = [model.coefficients - previous.coefficients, model.standard_errors - previous.standard_errors]
-    return all((np.abs(move) <= _TOLERANCE * model.standard_errors + 1e-10)[model.estimable].all() for move in moves)
+def _gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
+    """The summed outer products of a ``vector`` column."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram = np.zeros((width, width))
+        for batch in batches:
+            block = batch["vector"].flatten().to_numpy().reshape(-1, width)
+            gram += block.T @ block
+        yield pa.record_batch({"gram": [gram.ravel()]})
+
+    total = vectors.mapInArrow(multiply, "gram array<double>").agg(sum_arrays("gram")).first()
+    return np.reshape(total["gram"], (width, width))
+
+
+def _solve(products: np.ndarray, estimable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least-squares coefficients, and their variances per unit of residual variance; NaN where not estimable."""
+    equations = products[:-1][estimable]
+    information = equations[:, :-1][:, estimable]
+    scale = np.sqrt(np.outer(information.diagonal(), information.diagonal()))
+    # Not np.linalg.inv: OpenBLAS's threaded LU can deadlock in a process that has forked, as PySpark's has.
+    inverse = np.linalg.pinv(information / scale, hermitian=True) / scale
+    coefficients, variances = np.full((2, len(estimable)), np.nan)
+    coefficients[estimable], variances[estimable] = inverse @ equations[:, -1], inverse.diagonal()
+    return coefficients, variances

@@ -20,6 +20,18 @@ ROW_RULES = {
     "null_sample_type": "sample_type IS NULL",
 }
 
+# The rules that a delivery is judged by, in the order in which they are reported.
+DELIVERY_RULES = (
+    "null_project",
+    "null_subject",
+    "null_sample",
+    "repeated_sample",
+    "negative_count",
+    "subject_conflict",
+    "bad_response",
+    "null_sample_type",
+)
+
 LOADED = "loaded"
 OK = "ok"
 
@@ -85,11 +97,6 @@ def verdicts(rows: DataFrame, delivery: str, first_rules: Mapping[str, str] | No
             repeated_sample="count(sample) > count(DISTINCT sample)",
         )
     )
-    order = (
-        *first_rules,
-        *(f"null_{name}" for name in ID_COLUMNS),
-        *("repeated_sample", "negative_count", "subject_conflict", "bad_response", "null_sample_type"),
-    )
-    verdict = named(verdict=first_match({name: name for name in order}, OK))
+    verdict = named(verdict=first_match({name: name for name in (*first_rules, *DELIVERY_RULES)}, OK))
     sizes = ("num_rows", "num_projects", "num_subjects", "num_samples")
     return by_subject.join(by_sample, delivery).select(delivery, *verdict, *sizes)

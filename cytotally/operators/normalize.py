@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cytotally.operators.keys import latest_per_key
 from cytotally.operators.reshape import to_long
-from cytotally.schema import DAY, POPULATIONS, SUBJECT_ATTRIBUTES, TABLES
+from cytotally.schema import DAY, POPULATIONS, SUBJECT_ATTRIBUTES, TABLES, layout
 
 JOINED_COLUMNS = ("sample", "population", "count", "sample_type", DAY, "subject", *SUBJECT_ATTRIBUTES)
 
@@ -24,16 +24,13 @@ def latest_samples(rows: DataFrame, version: Sequence[str]) -> DataFrame:
 def trial_tables(
     rows: DataFrame, subjects: DataFrame, samples: DataFrame, keep: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
-    """The four tables by name, given accepted wide rows and the one chosen for each subject and each sample.
+    """The four tables with their declared schemas, from accepted wide rows and the one chosen per subject and sample.
 
     The ``keep`` columns stay on subjects, samples and counts.
     """
-    return {
-        "projects": rows.select("project").distinct(),
-        "subjects": subjects.select(*TABLES["subjects"].names, *keep),
-        "samples": samples.select(*TABLES["samples"].names, *keep),
-        "counts": to_long(samples, ["sample", *keep]).select(*TABLES["counts"].names, *keep),
-    }
+    chosen = {"counts": to_long(samples, ["sample", *keep]), "samples": samples, "subjects": subjects}
+    tables = {name: table.to(layout(*TABLES[name].names, *keep)) for name, table in chosen.items()}
+    return {**tables, "projects": rows.to(TABLES["projects"]).distinct()}
 
 
 def join_samples(counts: DataFrame, samples: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def permutation_test(
         random = _generator(seed, key)
         score = np.sort(block["score"].to_numpy())
         responders = block["score"][block["response"] == "yes"]
-        sums = np.array([random.choice(score, draws, replace=False, shuffle=False).sum() for draws in quota["quota"][0]])
+        sums = [random.choice(score, draws, replace=False, shuffle=False).sum() for draws in quota["quota"][0]]
         return pd.DataFrame([(*key[:-1], len(responders), len(block) - len(responders), responders.sum(), sums)])
 
     added = "subjects_yes long, subjects_no long, statistic double, shuffled array<double>"

@@ -89,10 +89,10 @@ def sheet_store_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = [name for name in TRIAL_COLUMNS if name != "sample"]
     delivered = latest_per_key(read_sheet(spark, data_dir), ["sample"], SHEET_VERSION)
     stored = store.samples.join(store.subjects, "subject", "left").join(to_wide(store.counts), "sample", "left")
-    comparisons = listed(f"{name!r}, string(stored.{name}), string(delivered.{name})" for name in fields)
+    pairs = listed(f"{name!r}, string(stored.{name}), string(delivered.{name})" for name in fields)
     return (
         delivered.alias("delivered")
         .join(stored.alias("stored"), "sample")
-        .selectExpr("sample", f"stack({len(fields)}, {comparisons}) AS (field, stored_value, delivered_value)", "row_id")
+        .selectExpr("sample", f"stack({len(fields)}, {pairs}) AS (field, stored_value, delivered_value)", "row_id")
         .where("stored_value IS DISTINCT FROM delivered_value")
     )

@@ -14,23 +14,18 @@ UNION ALL SELECT 'counts', sample, population, 'negative_count', count::VARCHAR
 UNION ALL SELECT 'counts', sample, population, 'bad_population', population FROM counts
 WHERE population NOT IN ({POPULATION_NAMES})"""
 
-STORE_KEY_AUDIT = """
-SELECT 'projects' AS table_name, count(*) AS num_rows,
-    (SELECT count(*) FROM (SELECT 1 FROM projects GROUP BY project HAVING count(*) > 1)) AS duplicate_keys,
-    count(*) FILTER (project IS NULL) AS incomplete_rows
-FROM projects
-UNION ALL
-SELECT 'subjects', count(*), (SELECT count(*) FROM (SELECT 1 FROM subjects GROUP BY subject HAVING count(*) > 1)),
-    count(*) FILTER (subject IS NULL OR project IS NULL)
-FROM subjects
-UNION ALL
-SELECT 'samples', count(*), (SELECT count(*) FROM (SELECT 1 FROM samples GROUP BY sample HAVING count(*) > 1)),
-    count(*) FILTER (sample IS NULL OR subject IS NULL OR sample_type IS NULL)
-FROM samples
-UNION ALL
-SELECT 'counts', count(*), (SELECT count(*) FROM (SELECT 1 FROM counts GROUP BY sample, population HAVING count(*) > 1)),
-    count(*) FILTER (sample IS NULL OR population IS NULL)
-FROM counts"""
+STORE_KEY_AUDIT = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS num_rows,
+        (SELECT count(*) FROM (SELECT 1 FROM {table} GROUP BY {key} HAVING count(*) > 1)) AS duplicate_keys,
+        count(*) FILTER (({required}) IS NULL) AS incomplete_rows
+    FROM {table}"""
+    for table, key, required in (
+        ("projects", "project", "project"),
+        ("subjects", "subject", "subject || project"),
+        ("samples", "sample", "sample || subject || sample_type"),
+        ("counts", "sample, population", "sample || population"),
+    )
+)
 
 FEED_CONSTRAINT_CHECK = """
 WITH readings AS (

@@ -17,7 +17,8 @@ BASELINE_REPORT = f"""
 WITH baseline AS ({BASELINE_SAMPLES})
 SELECT 'samples' AS section, 'all' AS label, count(*)::DOUBLE AS value FROM baseline
 UNION ALL SELECT 'project', project, count(*) FROM baseline GROUP BY project
-UNION ALL SELECT 'response', response, count(DISTINCT subject) FROM baseline WHERE response IS NOT NULL GROUP BY response
+UNION ALL SELECT 'response', response, count(DISTINCT subject) FROM baseline
+    WHERE response IS NOT NULL GROUP BY response
 UNION ALL SELECT 'sex', sex, count(DISTINCT subject) FROM baseline WHERE sex IS NOT NULL GROUP BY sex
 UNION ALL SELECT 'avg_b_cell', 'all', mean_count FROM ({BASELINE_MEAN_COUNT})"""
 
@@ -25,4 +26,5 @@ BASELINE_CROSSTAB = f"""
 SELECT project, response, sex, count(DISTINCT sample) AS num_samples, count(DISTINCT subject) AS num_subjects
 FROM ({BASELINE_SAMPLES})
 GROUP BY CUBE (project, response, sex)
-HAVING grouping(project, response, sex) = 4 * (project IS NULL)::INT + 2 * (response IS NULL)::INT + (sex IS NULL)::INT"""
+HAVING grouping(project, response, sex)
+    = 4 * (project IS NULL)::INT + 2 * (response IS NULL)::INT + (sex IS NULL)::INT"""

@@ -57,7 +57,7 @@ def arm_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_timepoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subjects who, for some sample type, lack or repeat a planned day, which the pooled tests assume they don't."""
+    """The subjects who lack or repeat a planned day for some sample type, and so unbalance the pooled tests."""
     store = Store.open(spark, data_dir)
     planned = {f"day_{day}": f"count_if({DAY} = {day})" for day in PLANNED_DAYS}
     tallies = {**planned, "other_days": f"count(*) - count_if({DAY} IN {PLANNED_DAYS})"}

@@ -36,7 +36,8 @@ candidates AS (
         unnest([n_no - no_from, n_no - no_upto]) AS right_no
     FROM tallied
 )
-SELECT population, auc, direction, percentage AS cutoff, right_yes / n_yes AS sensitivity, right_no / n_no AS specificity
+SELECT population, auc, direction, percentage AS cutoff,
+    right_yes / n_yes AS sensitivity, right_no / n_no AS specificity
 FROM candidates JOIN areas USING (population)
 QUALIFY row_number() OVER (
     PARTITION BY population ORDER BY right_yes * n_no + right_no * n_yes DESC, direction, percentage

@@ -16,8 +16,17 @@ from cytotally.sources.tables import Store
 log = logging.getLogger(__name__)
 
 FREQUENCY_COLUMNS = (
-    *("sample", "subject", "condition", "treatment", "response", "sample_type", DAY),
-    *("population", "count", "total_count", "percentage"),
+    "sample",
+    "subject",
+    "condition",
+    "treatment",
+    "response",
+    "sample_type",
+    DAY,
+    "population",
+    "count",
+    "total_count",
+    "percentage",
 )
 SUMMARY_ORDER = ("sample", "population")
 
@@ -71,14 +80,15 @@ def summary(store: Store) -> DataFrame:
 
 
 def summary_with_numbers(store: Store) -> DataFrame:
-    """The summary with ``row_no``. Ranges are cut between samples, so one shuffle and sort serves totals and numbers."""
+    """The summary with ``row_no``. Ranges are cut between samples, so one sort serves totals and numbers."""
     ranged = with_key_range(known_counts(store), "sample", split_points(store.samples, "sample"))
     return number_rows(with_shares(ranged, [KEY_RANGE, "sample"]), SUMMARY_ORDER).select("row_no", *SUMMARY.names)
 
 
 def size_of(counts: DataFrame) -> DataFrame:
     """One row: the distinct ``subjects`` and ``samples`` that the counts come from."""
-    return counts.select("sample", "subject").distinct().agg(*named(subjects="count(DISTINCT subject)", samples="count(*)"))
+    samples = counts.select("sample", "subject").distinct()
+    return samples.agg(*named(subjects="count(DISTINCT subject)", samples="count(*)"))
 
 
 def overview(store: Store) -> DataFrame:

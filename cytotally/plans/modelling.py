@@ -34,21 +34,22 @@ def mixed_effects_response(spark: SparkSession, data_dir: str, cohort: Cohort =
 def count_mixed_model(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """One model of all populations' raw counts, with random effects for projects and for subjects within them.
 
-    It is an overdispersed Poisson model of the cohort's dated counts of 0 or more in the two arms. There is a row
-    per population with its effects on the log scale; ``response_ratio`` is the responders' expected count over
-    the non-responders'. An effect that the data can't identify is null. The last three columns are shared.
+    It is a log-normal model of the cohort's dated counts of 0 or more in the two arms. There is a row per
+    population with its effects on the log scale; ``response_ratio`` is the responders' typical count over the
+    non-responders'. An effect that the data can't identify is null. The three variances are shared by all rows.
     """
     counts = cohort_counts(Store.open(spark, data_dir), cohort, f"{IN_AN_ARM} AND {DAY} IS NOT NULL")
-    model = fit_nested_counts(counts.where("count >= 0"), DAY)
-    variances = (model.project_variance, model.subject_variance, model.dispersion)
-    fits = zip(model.populations, model.observations, model.coefficients.tolist(), model.standard_errors.tolist())
-    rows = [
-        (population, n, *(None if math.isnan(x) else x for x in (*coefficients, *errors[1:])), *variances)
-        for population, n, coefficients, errors in fits
-    ]
+    rows = []
+    if model := fit_nested_counts(counts.where("count >= 0"), DAY):
+        variances = (model.project_variance, model.subject_variance, model.residual_variance)
+        fits = zip(model.populations, model.observations, model.coefficients, model.standard_errors)
+        rows = [
+            (population, n, *(None if math.isnan(x) else x for x in (*coefficients, *errors[1:])), *variances)
+            for population, n, coefficients, errors in fits
+        ]
     numbers = ("intercept", "response_effect", "time_effect", "response_se", "time_se")
-    shared = ("project_variance", "subject_variance", "dispersion")
-    estimates = small_table(spark, rows, f"population string, n long, {listed(f'{x} double' for x in numbers + shared)}")
+    shared = ("project_variance", "subject_variance", "residual_variance")
+    estimates = small_table(spark, rows, f"population string, n long, {_doubles(*numbers, *shared)}")
     judgement = named(
         response_ratio="exp(response_effect)",
         response_p_value=normal_two_sided("try_divide(response_effect, response_se)"),
@@ -113,7 +114,7 @@ def sample_clusters(
     points = materialize(compositions(to_wide(Store.open(spark, data_dir).counts), ["sample"]))
     clustering = fit_kmeans(points, POPULATIONS, clusters, seed)
     centres = [(index, size, *mean) for index, (size, mean) in enumerate(zip(clustering.sizes, clustering.means))]
-    schema = f"cluster int, size long, {listed(f'{name} double' for name in POPULATIONS)}"
+    schema = f"cluster int, size long, {_doubles(*POPULATIONS)}"
     with publishing(spark, output_dir) as release:
         release.write(centres=small_table(spark, centres, schema))
     return clustering.assign(points).select("sample", "cluster", "distance")
@@ -136,7 +137,7 @@ def composition_components(
         for number, component in found.items()
         for population, loading in component.loadings.items()
     ]
-    return small_table(spark, rows, "component int, population string, loading double, variance double, explained double")
+    return small_table(spark, rows, f"component int, population string, {_doubles('loading', 'variance', 'explained')}")
 
 
 def _baseline_profiles(store: Store, cohort: Cohort) -> DataFrame:
@@ -146,6 +147,10 @@ def _baseline_profiles(store: Store, cohort: Cohort) -> DataFrame:
     return subjects.dropna(subset=POPULATIONS)
 
 
+def _doubles(*columns: str) -> str:
+    return listed(f"{name} double" for name in columns)
+
+
 def _scored(subjects: DataFrame, model: LogisticModel | None) -> DataFrame:
     chance = probability(model.log_odds) if model else "double(NULL)"
     return subjects.select("subject", "response", *named(probability=chance))

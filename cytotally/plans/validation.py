@@ -33,8 +33,9 @@ def sheet_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *named(**{names[check]: f"count_if({broken})" for check, broken in row_checks.items()})
     )
     for (rule, column), keys in bad_keys.items():
-        offenders = join_summary(sheet, keys, [column]).groupBy("delivery_id")
-        tallies = tallies.unionByName(offenders.agg(*named(**{names[rule, column]: "count(*)"})), allowMissingColumns=True)
+        offenders = join_summary(sheet, keys, [column]).groupBy("delivery_id").count()
+        offenders = offenders.withColumnRenamed("count", names[rule, column])
+        tallies = tallies.unionByName(offenders, allowMissingColumns=True)
 
     report = listed(
         f"struct({rule!r} AS rule, {column!r} AS column_name, "
@@ -56,7 +57,8 @@ def repeated_samples(spark: SparkSession, data_dir: str) -> DataFrame:
         num_deliveries="count(DISTINCT delivery_id)",
         latest_row_id=f"max(struct({listed(SHEET_VERSION)})).row_id",
     )
-    return join_summary(sheet, repeated_keys(sheet, ["sample"]), ["sample"], "left_semi").groupBy("sample").agg(*figures)
+    repeats = join_summary(sheet, repeated_keys(sheet, ["sample"]), ["sample"], "left_semi")
+    return repeats.groupBy("sample").agg(*figures)
 
 
 def subject_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

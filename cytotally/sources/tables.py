@@ -32,9 +32,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """Read the delivered wide rows. Missing columns are an error that names them all, not columns of nulls."""
     sheet = spark.read.parquet(f"{folder}/sample_sheet.parquet")
-    columns = TABLES["sample_sheet"].names
-    require_columns(sheet.columns, columns)
-    return sheet.selectExpr(*columns)
+    require_columns(sheet.columns, TABLES["sample_sheet"].names)
+    return sheet.to(TABLES["sample_sheet"])
 
 
 @dataclass(frozen=True)

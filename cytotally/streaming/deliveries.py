@@ -18,15 +18,17 @@ from cytotally.operators.rank_tests import arm_histogram, mann_whitney
 from cytotally.plans.comparisons import MEDIANS
 from cytotally.plans.selection import shares
 from cytotally.schema import POPULATIONS, SHEET_VERSION, TABLES, layout
+from cytotally.sources.journal import Journal, Table
 from cytotally.sources.releases import Release, latest_release, publishing
 from cytotally.sources.scratch import cached, scratch_folder
 from cytotally.sources.tables import STREAMED_TABLES, Store
-from cytotally.sources.journal import Journal, Table
 from cytotally.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
 
 QUARANTINE = Table("quarantine", layout(*TABLES["sample_sheet"].names, "reason"))
 
-LATEST_ROWS = Table("latest_rows", layout("sample", *SHEET_VERSION, "response", *POPULATIONS), ["sample"], SHEET_VERSION)
+LATEST_ROWS = Table(
+    "latest_rows", layout("sample", *SHEET_VERSION, "response", *POPULATIONS), key=["sample"], version=SHEET_VERSION
+)
 HISTOGRAM = Table("histogram", "population string, value long, n_yes long, n_no long")
 STATISTICS = Table(
     "statistics",
@@ -119,7 +121,7 @@ def stream_baseline_breakdown(
     cohort: Cohort = STUDY_COHORT,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep exact running counts of the cohort's baseline samples by project, and of its subjects by response and sex."""
+    """Keep running counts of the cohort's baseline samples by project, and of their subjects by response and sex."""
     members = (
         read_stream(spark, data_dir, "sample_sheet", pace)
         .where(matches(at_baseline(cohort)))

@@ -6,9 +6,9 @@ from cytotally.functions.expressions import first_match, listed, named
 from cytotally.operators.csv_records import text_records
 from cytotally.operators.load_rules import NULL_ID
 from cytotally.schema import TRIAL_COLUMNS
+from cytotally.sources.journal import Journal, Table
 from cytotally.sources.releases import Release
 from cytotally.sources.scratch import cached
-from cytotally.sources.journal import Journal, Table
 from cytotally.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 LANDING = Table("landing", f"file_id long, record_no int, {listed(f'{name} string' for name in TRIAL_COLUMNS)}")
@@ -31,7 +31,9 @@ def stream_file_intake(
 def _land(files: DataFrame, before: Journal, release: Release) -> None:
     fates = {"none": "record_no IS NULL", "surplus_fields": "surplus_fields", "null_id": NULL_ID}
     landed, refused = "fate = 'landed'", "fate NOT IN ('landed', 'none')"
-    judged = text_records(files, ["file_id", "file_name"]).select("*", *named(fate=first_match(fates, "landed")))
+    judged = text_records(files, ["file_id", "file_name"]).select(
+        "*", *named(status="coalesce(file_fault, 'landed')", fate=first_match(fates, "landed"))
+    )
     tallies = named(
         landed_rows=f"count_if({landed})",
         refused_rows=f"count_if({refused})",
@@ -41,5 +43,5 @@ def _land(files: DataFrame, before: Journal, release: Release) -> None:
         release.write(
             landing=judged.where(landed).select("file_id", "record_no", *TRIAL_COLUMNS),
             refused=judged.where(refused).selectExpr("file_id", "record_no", "record", "fate AS reason"),
-            ledger=judged.groupBy("file_id", "file_name", *named(status="coalesce(file_fault, 'landed')")).agg(*tallies),
+            ledger=judged.groupBy("file_id", "file_name", "status").agg(*tallies),
         )

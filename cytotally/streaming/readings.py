@@ -11,9 +11,9 @@ from cytotally.operators.composition import ROW_TOTAL, with_percentage
 from cytotally.operators.keys import upsert
 from cytotally.operators.reshape import to_long
 from cytotally.schema import POPULATIONS, READING_VERSION, SUMMARY
+from cytotally.sources.journal import Journal, Table
 from cytotally.sources.releases import Release
 from cytotally.sources.scratch import cached
-from cytotally.sources.journal import Journal, Table
 from cytotally.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
 
 _HOUR = 3_600_000_000
@@ -124,7 +124,8 @@ def stream_incomplete_samples(
     )
     complete = all_of(f"{name} IS NOT NULL" for name in POPULATIONS)
     progress = named(
-        missing=f"array_compact(array({overdue}))", completed_at=f"if({complete}, greatest({listed(POPULATIONS)}), NULL)"
+        missing=f"array_compact(array({overdue}))",
+        completed_at=f"if({complete}, greatest({listed(POPULATIONS)}), NULL)",
     )
     samples = (
         read_stream(spark, data_dir, "count_feed", pace)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cytotally.functions.expressions import named
 from cytotally.schema import TABLES, InvalidInput
 from cytotally.sources.filesystem import is_file
+from cytotally.sources.journal import Journal, batches_dir
 from cytotally.sources.releases import Release, publishing
 from cytotally.sources.scratch import scratch_folder
-from cytotally.sources.journal import Journal, batches_dir
 
 # Writes a micro-batch's tables to its release, given the batch's rows and the journal of the batches before it.
 Step = Callable[[DataFrame, Journal, Release], None]
@@ -59,7 +59,8 @@ def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     shuffle, and a row is new if the first and the last batch that saw it have the same start time.
     """
     stamped = stream.selectExpr("*", "current_timestamp() AS batch_time")
-    return stamped.groupBy(*columns).agg(*named(is_new="min(batch_time) = max(batch_time)")).where("is_new").drop("is_new")
+    seen = stamped.groupBy(*columns).agg(*named(is_new="min(batch_time) = max(batch_time)"))
+    return seen.where("is_new").drop("is_new")
 
 
 def run_stream(stream: DataFrame, step: Step, output_dir: str | None, pace: Pace = CATCH_UP) -> Journal:

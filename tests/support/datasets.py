@@ -45,7 +45,10 @@ def wide_row(sample, subject="u1", counts=(100, 250, 300, 150, 200), **changes)
 
 def as_sheet(rows: list[dict]) -> list[dict]:
     """Wide rows as they arrive, each later than the one before unless it says otherwise."""
-    return [{"row_id": n, "delivery_id": 1, "exported_at": START + timedelta(hours=n), **row} for n, row in enumerate(rows)]
+    return [
+        {"row_id": number, "delivery_id": 1, "exported_at": START + timedelta(hours=number), **row}
+        for number, row in enumerate(rows)
+    ]
 
 
 def as_stored(rows: list[dict]) -> dict[str, list[dict]]:
@@ -162,7 +165,8 @@ def _damaged_sheet(chance: random.Random, rows: list[dict]) -> list[dict]:
         *({"age": 61}, {"response": "partial"}, {"nk_cell": 17}, {"condition": ""}, {"sample": "unknown"}),
     )
     damaged = [{**row, **chance.choice(faults)} if chance.random() < 0.08 else row for row in rows]
-    corrections = [{**row, **chance.choice((*faults, {}, {}, {"response": "no"}))} for row in chance.choices(rows, k=40)]
+    changes = (*faults, {}, {}, {"response": "no"})
+    corrections = [{**row, **chance.choice(changes)} for row in chance.choices(rows, k=40)]
     sheet = as_sheet(damaged + corrections)
     for row in sheet:
         row.update(delivery_id=row["row_id"] // 4, exported_at=START + timedelta(days=chance.randrange(4)))
@@ -189,11 +193,16 @@ def _feed(chance: random.Random, samples: list[str]) -> list[dict]:
 def _csv_contents(chance: random.Random, rows: list[dict]) -> list[str | None]:
     plain = as_csv([wide_row("c1"), wide_row("c2")], lineterminator="\n")
     header = plain.splitlines()[0]
-    numbers = ("41.0", "-0", "007.000", "12.", "12.5", "1,204", " 7", "+7", "1e3", "７", "7\n", str(2**63), str(2**63 - 1))
+    numbers = ("41.0", "-0", "007.000", "12.", "12.5", "1,204", " 7", "+7", "1e3", "７", "7\n", 2**63, 2**63 - 1)
+    without_rows = (None, "", "\ufeff", "\n\r\n", header)
+    odd_lines = (plain.rstrip(), f"\ufeff\n{plain}\n\n", f"{plain} \n", f'{plain}""\n', f"{plain}p1,u9,,,,,,short,WB\n")
+    odd_quotes = (f'{plain}"open', *(plain.replace("c2", text) for text in ('c"2', '"c"2', '"NA"')))
     contents = [
-        *(None, "", "﻿", "\n\r\n", header, plain.rstrip(), f"﻿\n{plain}\n\n", f"{plain} \n", f'{plain}""\n'),
-        *(f'{plain}"open', plain.replace("c2", 'c"2'), plain.replace("c2", '"c"2'), plain.replace("c2", '"NA"')),
-        *(f"{plain}p1,u9,,,,,,short,WB\n", f"{plain.rstrip()},surplus\n", plain.replace("age", "Age").replace("250", "?")),
+        *without_rows,
+        *odd_lines,
+        *odd_quotes,
+        f"{plain.rstrip()},surplus\n",
+        plain.replace("age", "Age").replace("250", "?"),
         as_csv([wide_row("c3", age="n.d.")], (*TRIAL_COLUMNS, "note", "age", "note", "")).replace("x,n.d.", "x,5"),
         as_csv([wide_row("c4"), wide_row("c4")]),
         as_csv([wide_row("c5"), wide_row("c6", sex=None)]),
@@ -203,5 +212,6 @@ def _csv_contents(chance: random.Random, rows: list[dict]) -> list[str | None]:
     ]
     for _ in range(40):
         columns = chance.sample((*TRIAL_COLUMNS, "notes"), len(TRIAL_COLUMNS) + 1)
-        contents.append(as_csv(chance.sample(rows, 4), columns, quoting=chance.choice((csv.QUOTE_MINIMAL, csv.QUOTE_ALL))))
+        quoting = chance.choice((csv.QUOTE_MINIMAL, csv.QUOTE_ALL))
+        contents.append(as_csv(chance.sample(rows, 4), columns, quoting=quoting))
     return contents

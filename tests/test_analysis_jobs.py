@@ -22,7 +22,8 @@ from tests.support.faults import stopped_before_publishing
 
 @pytest.fixture(scope="module")
 def small_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("small"), **as_stored(small_trial()), sample_sheet=as_sheet(small_trial()))
+    rows = small_trial()
+    return write_tables(tmp_path_factory.mktemp("small"), **as_stored(rows), sample_sheet=as_sheet(rows))
 
 
 def exported_rows(release, name):
@@ -37,8 +38,10 @@ def test_the_analysis_publishes_all_its_results(spark, small_dir, output_dir):
 
     summary = exported_rows(results, "summary")
     assert len(summary) == 35
-    assert {"sample": "s3", "total_count": "20000", "population": "b_cell", "count": "201", "percentage": "1.01"} in summary
-    assert list(exported_rows(results, "statistics")[0].values()) == ["b_cell", "2.0", "0.6667", "11.0", "1.01", "false"]
+    assert list(summary[0]) == ["sample", "total_count", "population", "count", "percentage"]
+    assert ["s3", "20000", "b_cell", "201", "1.01"] in [list(row.values()) for row in summary]
+    statistics = exported_rows(results, "statistics")
+    assert list(statistics[0].values()) == ["b_cell", "2.0", "0.6667", "11.0", "1.01", "false"]
     boxes = [("b_cell", "yes", 2, 10.0, 11.0, 12.0, 10.0, 12.0), ("b_cell", "no", 1, *[1.01] * 5)]
     assert rows_of(results.read("box_statistics"))[:2] == boxes
 

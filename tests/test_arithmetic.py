@@ -23,7 +23,13 @@ def test_shares_round_halves_away_from_zero_at_any_size(spark):
 
 @pytest.mark.parametrize(
     ("values", "expected"),
-    [([1] + [0] * 199, 0.01), ([-1] + [0] * 199, -0.01), ([2, None, 3], 2.5), ([None], None), ([2**52] * 4096, 2.0**52)],
+    [
+        ([1] + [0] * 199, 0.01),
+        ([-1] + [0] * 199, -0.01),
+        ([2, None, 3], 2.5),
+        ([None], None),
+        ([2**52] * 4096, 2.0**52),
+    ],
 )
 def test_means_round_exactly(spark, values, expected):
     rows = small_table(spark, [(value,) for value in values], "n long")
@@ -43,6 +49,7 @@ def test_normal_tail(spark):
 
 def test_chi_square_tail(spark):
     cases = [(x, freedom) for freedom in (1, 2, 5, 180, 599) for x in (0, 1, freedom, 2 * freedom, 400)]
-    tails = small_table(spark, [*cases, (10**9, 3), (None, 3)], "x long, k long").selectExpr("*", chi_square_tail("x", "k"))
-    assert_rows(tails, [(*case, brute_force.chi_square_p(*case)) for case in cases] + [(10**9, 3, 0.0), (None, 3, None)])
+    expected = [(*case, brute_force.chi_square_p(*case)) for case in cases] + [(10**9, 3, 0.0), (None, 3, None)]
+    given = small_table(spark, [row[:2] for row in expected], "x long, k long")
+    assert_rows(given.selectExpr("*", chi_square_tail("x", "k")), expected)
     assert brute_force.chi_square_p(3, 2) == pytest.approx(math.exp(-1.5))

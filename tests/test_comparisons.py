@@ -106,8 +106,9 @@ def test_paired_change(spark, data_dir):
 
 def test_project_effect(spark, data_dir):
     cohort = brute_force.in_cohort(brute_force.stored_frequencies(data_dir))
+    baseline = [row for row in cohort if row[DAY] == 0 and row["value"] is not None]
     expected = []
-    for key, rows in grouped((row for row in cohort if row[DAY] == 0 and row["value"] is not None), "population").items():
+    for key, rows in grouped(baseline, "population").items():
         values, projects = [row["value"] for row in rows], grouped(rows, "project").values()
         ranks, n = brute_force.mean_ranks(values), len(values)
         if len(projects) > 1:

@@ -25,7 +25,7 @@ def test_large_overviews_are_close_and_ignore_repeats(spark, tmp_path):
         for name, sheet in (("once", rows), ("twice", rows[::-1] + rows))
     )
     assert [row[3:] for row in once] == [row[3:] for row in twice]
-    assert [row[3:] for row in once] == [pytest.approx((20_001, samples), rel=0.03) for samples in (80_000, 40_000, 40_000)]
+    assert [row[3:] for row in once] == [pytest.approx((20_001, n), rel=0.03) for n in (80_000, 40_000, 40_000)]
 
 
 def test_quartiles_are_within_their_rank_error(spark, data_dir):

@@ -15,7 +15,16 @@ from cytotally.sources.releases import latest_release
 from cytotally.sources.tables import Store
 from tests.support import brute_force
 from tests.support.compare import assert_rows, files_under, rows_of
-from tests.support.datasets import ODD_TEXTS, as_csv, as_sheet, as_stored, read_rows, small_trial, wide_row, write_tables
+from tests.support.datasets import (
+    ODD_TEXTS,
+    as_csv,
+    as_sheet,
+    as_stored,
+    read_rows,
+    small_trial,
+    wide_row,
+    write_tables,
+)
 from tests.support.faults import stopped_before_publishing
 
 
@@ -72,7 +81,12 @@ def test_a_csv_sheet_is_loaded_by_its_header(spark, tmp_path, output_dir, line_b
 
 @pytest.mark.parametrize(
     ("old", "new", "complaint"),
-    [("250", "12.5", "bad_number"), ("s2", "s1", "repeated_sample"), ("sex", "Sex", "sex"), ("149", "149,7", "surplus")],
+    [
+        ("250", "12.5", "bad_number"),
+        ("s2", "s1", "repeated_sample"),
+        ("sex", "Sex", "lacks these columns: sex"),
+        ("149", "149,7", "surplus_fields"),
+    ],
 )
 def test_a_faulty_csv_sheet_is_refused(spark, tmp_path, output_dir, old, new, complaint):
     # A made-up sheet, corrupted on purpose.
@@ -91,7 +105,9 @@ def test_an_export_can_be_loaded_again(spark, tmp_path, output_dir):
     assert contents(spark, str(tmp_path / "again")) == contents(spark, data_dir)
 
 
-@pytest.mark.parametrize(("merge", "aside"), [(upsert_deliveries, "rejected_rows"), (merge_count_feed, "invalid_readings")])
+@pytest.mark.parametrize(
+    ("merge", "aside"), [(upsert_deliveries, "rejected_rows"), (merge_count_feed, "invalid_readings")]
+)
 def test_merging_again_changes_nothing(spark, awkward_dir, output_dir, merge, aside):
     given = files_under(awkward_dir)
     merge(spark, awkward_dir, output_dir)
@@ -116,4 +132,5 @@ def test_key_audit_finds_repeats_and_gaps(spark, tmp_path):
 def test_stored_tables_can_be_queried_with_sql(spark, tmp_path):
     session = spark.newSession()
     Store.open(session, write_tables(tmp_path, **as_stored(small_trial()))).create_views()
-    assert session.sql("SELECT sum(count) FROM counts JOIN samples USING (sample) WHERE subject = 'u1'").first()[0] == 2000
+    total = session.sql("SELECT sum(count) FROM counts JOIN samples USING (sample) WHERE subject = 'u1'")
+    assert rows_of(total) == [(2000,)]

@@ -25,7 +25,8 @@ def make_subjects(number, centre, seed):
 def as_rows(spark, yes, no):
     arms = {"yes": yes, "no": no}
     rows = [("a", arm, f"{arm}{n}", x) for arm in arms for n, values in enumerate(arms[arm]) for x in values]
-    return small_table(spark, rows + [("one arm", "yes", "u", 1)], "name string, response string, subject string, x long")
+    rows.append(("one arm", "yes", "u", 1))
+    return small_table(spark, rows, "name string, response string, subject string, x long")
 
 
 @pytest.fixture(params=["one block", "bundled blocks"])
@@ -39,7 +40,8 @@ def test_permutation_p_value_is_near_the_exact_one(spark, blocks):
     subjects = yes + no
 
     def statistic(chosen):
-        first, second = ([x for n, values in enumerate(subjects) if (n in chosen) == side for x in values] for side in (1, 0))
+        first = [x for number in chosen for x in subjects[number]]
+        second = [x for number, values in enumerate(subjects) if number not in chosen for x in values]
         return brute_force.u_statistic(first, second) - len(first) * len(second) / 2
 
     observed = statistic(range(5))
@@ -87,4 +89,5 @@ def test_queries_report_the_observed_figures(spark, data_dir):
             differences.append((*key, *subjects, float(median(yes) - median(no))))
             statistics.append((*key, *subjects, brute_force.u_statistic(yes, no) - len(yes) * len(no) / 2))
     assert_rows(subject_bootstrap(spark, data_dir).where("low <= high").drop("low", "high"), differences)
-    assert_rows(subject_permutation_test(spark, data_dir).where("p_value > 0 AND p_value <= 1").drop("p_value"), statistics)
+    tests = subject_permutation_test(spark, data_dir)
+    assert_rows(tests.where("p_value > 0 AND p_value <= 1").drop("p_value"), statistics)

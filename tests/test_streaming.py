@@ -5,12 +5,12 @@ from statistics import median
 
 import pytest
 
-from cytotally.streaming import deliveries, deliveries_sql, files, readings, readings_sql
+from cytotally.schema import POPULATIONS
 from cytotally.sources import journal
 from cytotally.sources.journal import Journal
 from cytotally.sources.tables import Store
+from cytotally.streaming import deliveries, deliveries_sql, files, readings, readings_sql
 from cytotally.streaming.runner import Pace
-from cytotally.schema import POPULATIONS
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support.datasets import awkward_tables, read_rows, reading, write_table
@@ -91,7 +91,8 @@ def test_an_alert_is_raised_after_a_day_then_updated_or_withdrawn(spark, tmp_pat
         return {sample: (missing, completed) for sample, _, missing, completed in rows_of(alerts)}
 
     firsts = [(sample, name) for sample in ("late", "delayed") for name in POPULATIONS[:4]]
-    assert alerts_after(*(reading(n, *key, 5) for n, key in enumerate(firsts)), reading(10, "new", "b_cell", 5, 24)) == {}
+    opening = [reading(number, *key, 5) for number, key in enumerate(firsts)]
+    assert alerts_after(*opening, reading(10, "new", "b_cell", 5, 24)) == {}
 
     waiting = (["monocyte"], None)
     assert alerts_after(reading(11, "new", "nk_cell", 5, 25)) == {"late": waiting, "delayed": waiting}
