@@ -29,3 +29,8 @@ STORED_PER_PROJECT = f"""
 SELECT project, count(DISTINCT subject) AS num_subjects, count(*) AS num_samples, 5 * count(*) AS num_counts,
     sum({ROW_TOTAL})::BIGINT AS total_cells
 FROM ({ROW_OUTCOMES}) WHERE outcome = 'loaded' GROUP BY project"""
+
+REPUBLISHED_PER_PROJECT = """
+SELECT project, count(DISTINCT subject) AS num_subjects, count(DISTINCT sample) AS num_samples, count(*) AS num_counts,
+    sum(count)::BIGINT AS total_cells
+FROM counts JOIN samples USING (sample) JOIN subjects USING (subject) GROUP BY project"""

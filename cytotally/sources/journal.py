@@ -15,6 +15,7 @@ from cytotally.sources.local import small_table
 from cytotally.sources.releases import Release, complete_releases
 
 # A keyed table is written whole in one of this many batches, and as just its changed rows in the others.
+# Readers rely on this number too, so it must stay the same for the life of a journal.
 BATCHES_PER_SNAPSHOT = 32
 
 

@@ -41,9 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the length of a block. Lost parts are recomputed."""
+    """Keep the rows on the executors for the length of a block. Lost parts are recomputed.
+
+    The cache is filled first, or jobs that start side by side would each compute it.
+    """
     rows.persist()
     try:
+        run_to_completion(rows.select())
         yield rows
     finally:
         rows.unpersist()
+
+
+def run_to_completion(rows: DataFrame) -> None:
+    """Compute the rows for the sake of a side effect, and discard them."""
+    rows.write.format("noop").mode("append").save()

@@ -11,6 +11,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.schema import KEYS, SHEET_VERSION, TABLES, layout, require_columns
+from cytotally.sources.buckets import read_bucketed
 from cytotally.sources.journal import Journal, Table
 from cytotally.sources.releases import Release, latest_release
 
@@ -54,7 +55,11 @@ class Store:
     @classmethod
     def of_release(cls, release: Release) -> "Store":
         """The tables that a load wrote."""
-        return cls(release.spark, lambda name: release.read(name, TABLES[name]))
+
+        def table(name: str) -> DataFrame:
+            return read_bucketed(release.spark, release.table_path(name), TABLES[name], KEYS[name][0])
+
+        return cls(release.spark, table)
 
     @classmethod
     def of_journal(cls, journal: Journal) -> "Store":

@@ -93,8 +93,7 @@ def _refresh_statistics(alpha: float, rows: DataFrame, before: Journal, release:
         percentages = with_percentage(counts_with_row_total(wide.where(IN_AN_ARM), ["response"]))
         return arm_histogram(percentages, ["population"], "basis_points")
 
-    arrived = latest_per_key(rows, ["sample"], SHEET_VERSION)
-    held = before.current(LATEST_ROWS, arrived)
+    held = before.current(LATEST_ROWS, rows.select("sample").distinct())
     with cached(latest_per_key(rows.unionByName(held), ["sample"], SHEET_VERSION)) as winners:
         histogram = (
             before.last(HISTOGRAM)

@@ -11,7 +11,7 @@ from cytotally.schema import TABLES, InvalidInput
 from cytotally.sources.filesystem import is_file
 from cytotally.sources.journal import Journal, batches_dir
 from cytotally.sources.releases import Release, publishing
-from cytotally.sources.scratch import scratch_folder
+from cytotally.sources.scratch import run_to_completion, scratch_folder
 
 # Writes a micro-batch's tables to its release, given the batch's rows and the journal of the batches before it.
 Step = Callable[[DataFrame, Journal, Release], None]
@@ -74,7 +74,7 @@ def run_stream(stream: DataFrame, step: Step, output_dir: str | None, pace: Pace
             raise InvalidInput(f"The checkpoint at {location} is older than the batches published there.")
         if published and published[-1].number == number:
             # A replayed batch is published already, but must still be read for its state to be saved.
-            batch.write.format("noop").mode("append").save()
+            run_to_completion(batch)
             return
         with publishing(batch.sparkSession, batches_dir(location), number) as release:
             step(batch, Journal(batch.sparkSession, tuple(published)), release)

@@ -10,11 +10,14 @@ from cytotally.plans.baseline import baseline_samples
 from cytotally.plans.comparisons import project_effect_test, rank_test_unrounded, response_statistics
 from cytotally.plans.distributions import change_from_baseline
 from cytotally.plans.frequencies import numbered_summary, relative_frequencies
+from cytotally.plans.frequencies_sql import RELATIVE_FREQUENCIES
 from cytotally.plans.intake import parse_csv_files
+from cytotally.plans.loading import bucket_trial_tables
 from cytotally.plans.validation import subject_conflicts
 from cytotally.schema import DAY, SHEET_VERSION
 from cytotally.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from cytotally.sources.tables import read_sheet
+from tests.support.compare import assert_matches_sql
 from tests.support.datasets import as_sheet, as_stored, wide_row, write_table
 
 # Spark's defaults, with sizes scaled down until a few thousand rows count as large.
@@ -80,6 +83,15 @@ def test_counts_are_shuffled_once_and_filters_reach_the_scans(cluster, hot_dir,
     assert "EqualTo(treatment,miraclib)" in plan
 
 
+def test_bucketed_counts_are_not_shuffled_at_all(spark, cluster, awkward_dir, tmp_path, capsys):
+    store = str(tmp_path / "the lab's store")
+    bucket_trial_tables(spark, awkward_dir, store)
+    assert not spark.catalog.listTables()
+    frequencies = relative_frequencies(cluster, store)
+    assert executed_plan(frequencies, capsys).count("Exchange hashpartitioning(sample") == 1
+    assert_matches_sql(frequencies, RELATIVE_FREQUENCIES, awkward_dir)
+
+
 @pytest.mark.parametrize("query", [numbered_summary, baseline_samples, rank_test_unrounded])
 def test_global_orders_use_no_single_task(cluster, trial_dir, capsys, query):
     plan = executed_plan(query(cluster, trial_dir), capsys)
