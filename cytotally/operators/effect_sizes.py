@@ -19,7 +19,7 @@ VALUES_PER_TASK = 1_000_000
 
 _ARMS = ("n_yes", "n_no")
 
-# Aggregate over a cumulative arm histogram: the share of pairs that the responder wins, ties counting half.
+# Aggregate over an arm histogram with running totals: the share of pairs that the responder wins, ties counting half.
 _SUPERIORITY = "sum(n_yes * (n_no_upto - n_no / 2)) / (double(sum(n_yes)) * sum(n_no))"
 
 

@@ -22,19 +22,18 @@ QUANTILE_POSITIONS = {
 WHISKER_REACH = 1.5
 
 
-def cumulative_histogram(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """One row per group and ``value``, with its count ``n``, ``n_upto`` and ``n_total``. Values must not be null."""
-    histogram = rows.groupBy(*groups, *named(value=value)).agg(*named(n="count(*)"))
-    return with_running_totals(histogram, groups, ["n"])
+def value_counts(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """A histogram: one row per group and ``value``, with its number of rows ``n``. Values must not be null."""
+    return rows.groupBy(*groups, *named(value=value)).agg(*named(n="count(*)"))
 
 
 def value_at(rank: str, weight: str = "n", window: str = "") -> str:
-    """Aggregate over a cumulative histogram: the value at a 1-based rank, a fractional rank counting as the next."""
+    """Aggregate over a histogram with running totals: the value at a 1-based rank, which is rounded up."""
     return f"min(CASE WHEN {weight} > 0 AND {weight}_upto >= {rank} THEN value END) {window}"
 
 
 def median(weight: str = "n") -> str:
-    """Aggregate over a cumulative histogram: the middle value, or the mean of the middle two; null without any."""
+    """Aggregate over a histogram with running totals: the middle value, or the mean of the middle two."""
     lower, upper = value_at(f"{weight}_total / 2", weight), value_at(f"({weight}_total + 1) / 2", weight)
     return f"(double({lower}) + {upper}) / 2"
 
@@ -45,8 +44,8 @@ def _quantile(q: float, method: str, window: str) -> str:
     return f"{below} * (1 - {position} % 1) + {above} * ({position} % 1)"
 
 
-def box_plots(shares: DataFrame, groups: Sequence[str], method: str = "hazen") -> DataFrame:
-    """The numbers of one box plot per group, as percentages.
+def box_plots(histogram: DataFrame, groups: Sequence[str], method: str = "hazen") -> DataFrame:
+    """The numbers of one box plot per group of a histogram of basis points, as percentages.
 
     These are ``n``, ``q1``, ``median``, ``q3``, the ``lower_limit`` and ``upper_limit`` beyond which a value
     is an outlier, and the ``lower_whisker`` and ``upper_whisker``, which end at the last values within the limits.
@@ -54,7 +53,7 @@ def box_plots(shares: DataFrame, groups: Sequence[str], method: str = "hazen") -
     order and equality, so a percentage that lies on a limit compares equal to it.
     """
     window = over(groups)
-    boxes = cumulative_histogram(shares, groups, "basis_points").select(
+    boxes = with_running_totals(histogram, groups, ["n"]).select(
         "*", *named(q1=_quantile(0.25, method, window), q3=_quantile(0.75, method, window))
     )
     low, high = f"q1 - {WHISKER_REACH}D * (q3 - q1)", f"q3 + {WHISKER_REACH}D * (q3 - q1)"

@@ -19,7 +19,7 @@ from cytotally.operators.quantiles import median
 EXACT_ARM_SIZE = 8
 EXACT_PAIRS = 10**6
 
-# Over a cumulative histogram: a value's mean rank less the mean of all ranks.
+# Over a histogram with running totals: a value's mean rank less the mean of all ranks.
 CENTRED_RANK = "((2 * n_upto - n - n_total) / 2)"
 
 # Aggregate: the squared distances of all ranks from their mean. Ties shrink it, to exactly 0 if all values tie.

@@ -27,7 +27,7 @@ from cytotally.operators.rank_tests import (
     van_elteren,
 )
 from cytotally.operators.resampling import bootstrap_median_difference, permutation_test
-from cytotally.plans.selection import arm_shares, frequencies, shares
+from cytotally.plans.selection import arm_shares, frequencies, response_histogram, shares
 from cytotally.schema import DAY, POPULATIONS, SHEET_VERSION
 from cytotally.sources.tables import Store, read_sheet
 
@@ -41,15 +41,15 @@ def response_statistics(
     spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT, alpha: float = ALPHA
 ) -> DataFrame:
     """Per population, the Mann-Whitney test and medians of the cohort's responders against its non-responders."""
-    return comparison_table(frequencies(Store.open(spark, data_dir), cohort), alpha)
+    return comparison_table(response_histogram(frequencies(Store.open(spark, data_dir), cohort)), alpha)
 
 
-def comparison_table(cohort_frequencies: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """The pooled test and both medians per population as they are reported: p to 4 places and medians to 2.
+def comparison_table(histogram: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """The pooled test and both medians per population of a ``response_histogram``: p to 4 places, medians to 2.
 
     A population with an empty arm, or with a null percentage in an arm, keeps its row but has no test.
     """
-    tests = mann_whitney(arm_histogram(cohort_frequencies, _POPULATION, "percentage"), _POPULATION, skip_nulls=False)
+    tests = mann_whitney(_as_percentages(histogram, "value"), _POPULATION, skip_nulls=False)
     rounded = {"p_value": round_half_even("p_value", 4), **{name: round_half_even(name, 2) for name in MEDIANS}}
     return tests.select("population", "statistic", *named(**rounded, significant=_below(alpha)))
 
@@ -154,14 +154,14 @@ def population_correlations(spark: SparkSession, data_dir: str, cohort: Cohort =
 
 def response_effect_sizes(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """How far responders lie from non-responders: the Hodges-Lehmann shift with its 95% interval, per population."""
-    histogram = arm_histogram(arm_shares(Store.open(spark, data_dir), cohort), _POPULATION, "basis_points")
+    histogram = response_histogram(arm_shares(Store.open(spark, data_dir), cohort))
     return _as_percentages(hodges_lehmann(histogram, _POPULATION), "shift", "shift_low", "shift_high")
 
 
 def baseline_cutoffs(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """Per population, the baseline percentage that best tells later responders from non-responders."""
     baseline = arm_shares(Store.open(spark, data_dir), at_baseline(cohort))
-    return best_cutoffs(arm_histogram(baseline, _POPULATION, "percentage"), _POPULATION)
+    return _as_percentages(best_cutoffs(response_histogram(baseline), _POPULATION), "cutoff")
 
 
 def subject_bootstrap(

@@ -6,14 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytotally.cohort import IN_AN_ARM, STUDY_COHORT, Cohort
+from cytotally.cohort import STUDY_COHORT, Cohort
 from cytotally.functions.distributions import ALPHA
 from cytotally.functions.expressions import listed
 from cytotally.plans.baseline import BREAKDOWNS, REPORT_SCHEMA, write_baseline
 from cytotally.plans.comparisons import comparison_table
 from cytotally.plans.distributions import outliers, response_boxes
 from cytotally.plans.frequencies import overview, size_of, summary_with_numbers
-from cytotally.plans.selection import frequencies
+from cytotally.plans.selection import frequencies, response_histogram
 from cytotally.schema import InvalidInput
 from cytotally.sources.releases import Release, concurrently, latest_release, publishing
 from cytotally.sources.scratch import cached
@@ -65,10 +65,10 @@ def dashboard_dataset(
 def _write_comparison(release: Release, store: Store, cohort: Cohort, alpha: float) -> None:
     columns = ("sample", "subject", "population", "response", "basis_points", "percentage")
     with cached(frequencies(store, cohort).select(*columns)) as values:
-        observed = values.where(f"{IN_AN_ARM} AND basis_points IS NOT NULL")
-        boxes = response_boxes(observed)
-        release.write(boxes=boxes, rank_tests=comparison_table(values, alpha), cohort_size=size_of(values))
-        release.write(outliers=outliers(observed, release.read("boxes", boxes.schema)))
+        histogram = response_histogram(values)
+        boxes = response_boxes(histogram)
+        release.write(boxes=boxes, rank_tests=comparison_table(histogram, alpha), cohort_size=size_of(values))
+        release.write(outliers=outliers(values, release.read("boxes", boxes.schema)))
 
 
 @dataclass(frozen=True)

@@ -28,11 +28,10 @@ def upsert_deliveries(
     """
     stored = Store.open(spark, tables_dir or data_dir)
     accepted, rejected = split_by_row_rules(read_sheet(spark, data_dir))
-    with (
-        publishing(spark, output_dir) as release,
-        cached(latest_subjects(accepted, SHEET_VERSION).drop(*SHEET_VERSION)) as subjects,
-        cached(latest_samples(accepted, SHEET_VERSION).drop(*SHEET_VERSION)) as samples,
-    ):
+    # Stored subjects have no version, which makes them older than any delivered row.
+    subjects = latest_subjects(accepted.unionByName(stored.subjects, allowMissingColumns=True), SHEET_VERSION)
+    delivered = latest_samples(accepted, SHEET_VERSION).drop(*SHEET_VERSION)
+    with publishing(spark, output_dir) as release, cached(delivered) as samples:
         new = trial_tables(accepted, subjects, samples)
         names = samples.selectExpr("sample AS delivered")
         superseded = (stored.counts["sample"] == names["delivered"]) & stored.counts["population"].isin(*POPULATIONS)
@@ -40,7 +39,7 @@ def upsert_deliveries(
         release.write(
             counts=stored.counts.join(names, superseded, "left_anti").union(new["counts"]),
             samples=upsert(stored.samples, new["samples"], ["sample"]),
-            subjects=upsert(stored.subjects, new["subjects"], ["subject"]),
+            subjects=new["subjects"],
             projects=stored.projects.union(new["projects"]).distinct(),
             changed_samples=changes.selectExpr("sample", "if(was_stored, 'replaced', 'inserted') AS action"),
             rejected_rows=rejected,

@@ -10,6 +10,7 @@ from cytotally.cohort import EVERYONE, IN_AN_ARM, Cohort, matches
 from cytotally.functions.expressions import named
 from cytotally.operators.composition import HAS_SHARE, with_shares
 from cytotally.operators.normalize import join_samples
+from cytotally.operators.rank_tests import arm_histogram
 from cytotally.schema import TABLES
 from cytotally.sources.tables import Store
 
@@ -50,3 +51,8 @@ def shares(store: Store, cohort: Cohort = EVERYONE, samples_where: str = "true")
 def arm_shares(store: Store, cohort: Cohort = EVERYONE, samples_where: str = "true") -> DataFrame:
     """The shares of responders and non-responders."""
     return shares(store, cohort, f"{IN_AN_ARM} AND ({samples_where})")
+
+
+def response_histogram(observed: DataFrame) -> DataFrame:
+    """Per population and share in basis points, the samples of each arm: all that pooled tests and boxes need."""
+    return arm_histogram(observed, ["population"], "basis_points")

@@ -13,10 +13,10 @@ from cytotally.operators.composition import counts_with_row_total, with_percenta
 from cytotally.operators.keys import latest_per_key
 from cytotally.operators.load_rules import NEGATIVE_COUNT, split_by_row_rules
 from cytotally.operators.normalize import join_tables, latest_samples, latest_subjects, trial_tables
-from cytotally.operators.quantiles import beyond_limits, box_plots
-from cytotally.operators.rank_tests import arm_histogram, mann_whitney
+from cytotally.operators.quantiles import beyond_limits, box_plots, value_counts
+from cytotally.operators.rank_tests import mann_whitney
 from cytotally.plans.comparisons import MEDIANS
-from cytotally.plans.selection import shares
+from cytotally.plans.selection import response_histogram, shares
 from cytotally.schema import POPULATIONS, SHEET_VERSION, TABLES, layout
 from cytotally.sources.journal import Journal, Table
 from cytotally.sources.releases import Release, latest_release, publishing
@@ -90,8 +90,7 @@ def stream_response_statistics(
 
 def _refresh_statistics(alpha: float, rows: DataFrame, before: Journal, release: Release) -> None:
     def histogram_of(wide: DataFrame) -> DataFrame:
-        percentages = with_percentage(counts_with_row_total(wide.where(IN_AN_ARM), ["response"]))
-        return arm_histogram(percentages, ["population"], "basis_points")
+        return response_histogram(with_percentage(counts_with_row_total(wide.where(IN_AN_ARM), ["response"])))
 
     held = before.current(LATEST_ROWS, rows.select("sample").distinct())
     with cached(latest_per_key(rows.unionByName(held), ["sample"], SHEET_VERSION)) as winners:
@@ -155,7 +154,8 @@ def stream_outlier_alerts(
     group = ["sample_type", "population"]
     fixed = latest_release(spark, f"{location}/limits")
     if fixed is None:
-        boxes = box_plots(shares(Store.open(spark, tables_dir or data_dir)), group)
+        stored = shares(Store.open(spark, tables_dir or data_dir))
+        boxes = box_plots(value_counts(stored, group, "basis_points"), group)
         with publishing(spark, f"{location}/limits") as fixed:
             fixed.write(limits=boxes.select(*group, "lower_limit", "upper_limit"))
 
