@@ -21,16 +21,18 @@ def latest_samples(rows: DataFrame, version: Sequence[str]) -> DataFrame:
     return latest_per_key(rows.select(*TABLES["samples"].names, *POPULATIONS, *version), ["sample"], version)
 
 
-def trial_tables(
-    rows: DataFrame, subjects: DataFrame, samples: DataFrame, keep: Sequence[str] = ()
-) -> dict[str, DataFrame]:
-    """The four tables with their declared schemas, from accepted wide rows and the one chosen per subject and sample.
+def projects_of(rows: DataFrame) -> DataFrame:
+    """The projects table for some wide rows or subjects."""
+    return rows.to(TABLES["projects"]).distinct()
 
-    The ``keep`` columns stay on subjects, samples and counts.
+
+def trial_tables(subjects: DataFrame, samples: DataFrame, keep: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Counts, samples and subjects, from one wide row per subject and one per sample.
+
+    Each has its declared schema, followed by the ``keep`` columns.
     """
     chosen = {"counts": to_long(samples, ["sample", *keep]), "samples": samples, "subjects": subjects}
-    tables = {name: table.to(layout(*TABLES[name].names, *keep)) for name, table in chosen.items()}
-    return {**tables, "projects": rows.to(TABLES["projects"]).distinct()}
+    return {name: table.to(layout(*TABLES[name].names, *keep)) for name, table in chosen.items()}
 
 
 def join_samples(counts: DataFrame, samples: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def upsert_deliveries(
     subjects = latest_subjects(accepted.unionByName(stored.subjects, allowMissingColumns=True), SHEET_VERSION)
     delivered = latest_samples(accepted, SHEET_VERSION).drop(*SHEET_VERSION)
     with publishing(spark, output_dir) as release, cached(delivered) as samples:
-        new = trial_tables(accepted, subjects, samples)
+        new = trial_tables(subjects, samples)
         names = samples.selectExpr("sample AS delivered")
         superseded = (stored.counts["sample"] == names["delivered"]) & stored.counts["population"].isin(*POPULATIONS)
         changes = flag_keys(samples.select("sample"), stored.samples, ["sample"], "was_stored")
@@ -40,7 +40,7 @@ def upsert_deliveries(
             counts=stored.counts.join(names, superseded, "left_anti").union(new["counts"]),
             samples=upsert(stored.samples, new["samples"], ["sample"]),
             subjects=new["subjects"],
-            projects=stored.projects.union(new["projects"]).distinct(),
+            projects=stored.projects.union(accepted.select("project")).distinct(),
             changed_samples=changes.selectExpr("sample", "if(was_stored, 'replaced', 'inserted') AS action"),
             rejected_rows=rejected,
         )
@@ -61,8 +61,8 @@ def merge_count_feed(
     """
     stored = Store.open(spark, tables_dir or data_dir)
     feed = read_table(spark, data_dir, "count_feed")
-    checked = flag_keys(feed, read_table(spark, data_dir, "populations"), ["population"], "registered")
-    checked = flag_keys(checked, stored.samples, ["sample"], "known")
+    registry = read_table(spark, data_dir, "populations")
+    checked = flag_keys(flag_keys(feed, registry, ["population"], "registered"), stored.samples, ["sample"], "known")
     faults = {"unknown_sample": "NOT known", "unregistered_population": "NOT registered", "negative_count": "count < 0"}
     invalid = checked.select(*feed.columns, *named(reason=first_match(faults))).where("reason IS NOT NULL")
 
@@ -70,7 +70,7 @@ def merge_count_feed(
     key = ["sample", "population"]
     readings = (
         latest_per_key(feed.where("count IS NULL OR count >= 0"), key, READING_VERSION)
-        .join(read_table(spark, data_dir, "populations"), "population")
+        .join(registry, "population")
         .join(stored.samples, "sample")
     )
     with publishing(spark, output_dir) as release, cached(_merge_counts(stored.counts, readings)) as summary:

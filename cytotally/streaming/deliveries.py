@@ -12,7 +12,7 @@ from cytotally.functions.expressions import named
 from cytotally.operators.composition import counts_with_row_total, with_percentage
 from cytotally.operators.keys import latest_per_key
 from cytotally.operators.load_rules import NEGATIVE_COUNT, split_by_row_rules
-from cytotally.operators.normalize import join_tables, latest_samples, latest_subjects, trial_tables
+from cytotally.operators.normalize import join_tables, latest_samples, latest_subjects, projects_of, trial_tables
 from cytotally.operators.quantiles import beyond_limits, box_plots, value_counts
 from cytotally.operators.rank_tests import mann_whitney
 from cytotally.plans.comparisons import MEDIANS
@@ -62,7 +62,8 @@ def stream_sheet_load(
 def _upsert_tables(rows: DataFrame, before: Journal, release: Release) -> None:
     accepted, rejected = split_by_row_rules(rows)
     with cached(latest_samples(accepted, SHEET_VERSION)) as samples:
-        changes = trial_tables(accepted, latest_subjects(accepted, SHEET_VERSION), samples, keep=SHEET_VERSION)
+        changes = trial_tables(latest_subjects(accepted, SHEET_VERSION), samples, keep=SHEET_VERSION)
+        changes["projects"] = projects_of(accepted)
         tables = {name: before.upserted(table, changes[name], release) for name, table in STREAMED_TABLES.items()}
         release.write(**tables, quarantine=rejected)
 
