@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.functions.expressions import named
 from cytotally.schema import TABLES, InvalidInput
-from cytotally.sources.filesystem import is_file
+from cytotally.sources.filesystem import is_file, names_in
 from cytotally.sources.journal import Journal, batches_dir
 from cytotally.sources.releases import Release, publishing
 from cytotally.sources.scratch import run_to_completion, scratch_folder
@@ -67,11 +67,14 @@ def run_stream(stream: DataFrame, step: Step, output_dir: str | None, pace: Pace
     """Run ``step`` on each batch of a stream's new and changed rows, resuming from the output location."""
     spark = stream.sparkSession
     location = output_dir or scratch_folder(spark)
+    checkpoint = f"{location}/checkpoint"
     published = list(Journal.open(spark, location).releases)
+    if published and not names_in(spark, checkpoint):
+        raise InvalidInput(f"{location} holds batches but no checkpoint, so the stream can't tell where to resume.")
 
     def write_batch(batch: DataFrame, number: int) -> None:
         if published and published[-1].number > number:
-            raise InvalidInput(f"The checkpoint at {location} is older than the batches published there.")
+            raise InvalidInput(f"{checkpoint} is older than the batches that were published from it.")
         if published and published[-1].number == number:
             # A replayed batch is published already, but must still be read for its state to be saved.
             run_to_completion(batch)
@@ -83,7 +86,7 @@ def run_stream(stream: DataFrame, step: Step, output_dir: str | None, pace: Pace
     trigger = {"processingTime": pace.watch_every} if pace.watch_every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
     with _default_settings(spark, _STATE_SETTINGS):
-        query = writer.option("checkpointLocation", f"{location}/checkpoint").start()
+        query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:

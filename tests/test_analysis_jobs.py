@@ -10,7 +10,7 @@ import pytest
 from cytotally.plans import baseline_sql, distributions_sql, exports_sql, frequencies_sql
 from cytotally.plans.analysis import build_if_missing, load_and_analyze, response_analysis
 from cytotally.plans.baseline import baseline_mean_count
-from cytotally.plans.dashboard import PAGES, Dashboard, dashboard_datasets
+from cytotally.plans.dashboard import PAGES, Dashboard, dashboard_dataset, dashboard_datasets
 from cytotally.plans.exports import summary_export, wide_export
 from cytotally.plans.frequencies import cohort_frequencies, summary_preview
 from cytotally.schema import InvalidInput
@@ -117,3 +117,6 @@ def test_the_dashboard_is_served_from_what_was_published(spark, awkward_dir, out
     assert [row["row_no"] for row in dashboard.summary_rows(21, 40).collect()] == list(range(21, 41))
     chosen = dashboard.population("nk_cell")
     assert (chosen["rank_tests"].count(), chosen["boxes"].count()) == (1, 2)
+    assert_rows(dashboard_dataset(spark, output_dir, "boxes", "nk_cell"), rows_of(chosen["boxes"]))
+    with pytest.raises(InvalidInput, match="rank_tests, boxes, outliers"):
+        dashboard_dataset(spark, output_dir, "overview", "nk_cell")

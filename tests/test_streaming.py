@@ -1,13 +1,16 @@
 """Streams end up with the same result however their input is batched, and whenever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from statistics import median
 
 import pytest
 
-from cytotally.schema import POPULATIONS
+from cytotally.schema import POPULATIONS, InvalidInput
 from cytotally.sources import journal
-from cytotally.sources.journal import Journal
+from cytotally.sources.journal import Journal, batches_dir
+from cytotally.sources.releases import publishing
 from cytotally.sources.tables import Store
 from cytotally.streaming import deliveries, deliveries_sql, files, readings, readings_sql
 from cytotally.streaming.runner import Pace
@@ -100,3 +103,32 @@ def test_an_alert_is_raised_after_a_day_then_updated_or_withdrawn(spark, tmp_pat
     completion = reading(12, "late", "monocyte", 5, 30)
     settled = alerts_after(completion, reading(13, "delayed", "monocyte", 5, 24))
     assert settled == {"late": (["monocyte"], completion["received_at"])}
+
+
+def test_a_watching_stream_takes_in_files_that_come_later(spark, tmp_path, output_dir):
+    def deliver_and_wait(number):
+        write_table(tmp_path / "upload", "count_feed", [reading(number, "s1", "b_cell", 10 * number)])
+        (tmp_path / "upload").rename(tmp_path / "count_feed.parquet" / f"{number}.parquet")
+        deadline = time.monotonic() + 60
+        while len(Journal.open(spark, output_dir).releases) < number:
+            assert time.monotonic() < deadline and not watching.done()
+            time.sleep(0.2)
+
+    (tmp_path / "count_feed.parquet").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(watch_every="1 second")
+        watching = pool.submit(readings.stream_feed_quality, spark, str(tmp_path), output_dir, pace)
+        try:
+            deliver_and_wait(1)
+            deliver_and_wait(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(watching.result().select("readings", "mean_count")) == [(2, 15.0)]
+
+
+def test_a_stream_refuses_to_resume_without_its_checkpoint(spark, awkward_dir, output_dir):
+    with publishing(spark, batches_dir(output_dir)):
+        pass
+    with pytest.raises(InvalidInput, match="no checkpoint"):
+        readings.stream_feed_quality(spark, awkward_dir, output_dir)
