@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cytotally.functions.expressions import named
 from cytotally.operators.ordering import split_points, with_key_range, with_running_totals
+from cytotally.operators.rank_tests import ARM_COUNTS, RESPONDER_WINS
 from cytotally.sources.scratch import materialize
 
 # The normal quantile of a 95% interval.
@@ -17,18 +18,13 @@ Z_95 = 1.96
 
 VALUES_PER_TASK = 1_000_000
 
-_ARMS = ("n_yes", "n_no")
-
-# Aggregate over an arm histogram with running totals: the share of pairs that the responder wins, ties counting half.
-_SUPERIORITY = "sum(n_yes * (n_no_upto - n_no / 2)) / (double(sum(n_yes)) * sum(n_no))"
-
 
 def _exact_product(first: str, second: str) -> str:
     return f"CAST({first} AS DECIMAL(18, 0)) * CAST({second} AS DECIMAL(18, 0))"
 
 
 def _with_both_arms(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return with_running_totals(histogram, groups, _ARMS).where("n_yes_total > 0 AND n_no_total > 0")
+    return with_running_totals(histogram, groups, ARM_COUNTS).where("n_yes_total > 0 AND n_no_total > 0")
 
 
 def best_cutoffs(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -47,7 +43,7 @@ def best_cutoffs(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
         "struct(direction, value AS cutoff, "
         "right_yes / n_yes_total AS sensitivity, right_no / n_no_total AS specificity)"
     )
-    auc = "sum(n_yes * (n_no_upto - n_no / 2)) FILTER (WHERE direction = 'high') / min(n_yes_total) / min(n_no_total)"
+    auc = f"{RESPONDER_WINS} FILTER (WHERE direction = 'high') / min(n_yes_total) / min(n_no_total)"
     best = f"min_by({choice}, struct(-({merit}), direction, value))"
     return candidates.groupBy(*groups).agg(*named(auc=auc, best=best)).select(*groups, "auc", "best.*")
 
@@ -63,25 +59,7 @@ def hodges_lehmann(histogram: DataFrame, groups: Sequence[str], values_per_task:
     histogram = materialize(histogram)
     fits_tasks = histogram.groupBy(*groups).count().where(f"count > {values_per_task}").isEmpty()
     ranged = histogram if fits_tasks else with_key_range(histogram, "value", split_points(histogram, "value"))
-
-    pairs = _exact_product("n_yes", "n_no")
-    edge = f"greatest(1, {pairs} / 2D - {Z_95}D * sqrt({pairs} * (n_yes + n_no + 1D) / 12))"
-    edge = f"CAST({edge} - {edge} % 1 AS DECIMAL(37, 0))"
-    searches = (
-        _with_both_arms(ranged, groups)
-        .groupBy(*groups)
-        .agg(*named(n_yes="sum(n_yes)", n_no="sum(n_no)", superiority=_SUPERIORITY, high="max(value) - min(value)"))
-        .selectExpr(
-            "*",
-            "-high AS low",
-            f"""inline(array(
-                struct('middle' AS role, 1 AS search, ceil({pairs} / 2) AS rank),
-                struct('middle' AS role, 2 AS search, floor({pairs} / 2) + 1 AS rank),
-                struct('edge' AS role, 3 AS search, {edge} AS rank),
-                struct('edge' AS role, 4 AS search, {pairs} + 1 - {edge} AS rank)))""",
-        )
-    )
-    found = (_bisect_in_tasks if fits_tasks else _bisect_in_jobs)(histogram, searches, groups)
+    found = (_bisect_in_tasks if fits_tasks else _bisect_in_jobs)(histogram, _searches(ranged, groups), groups)
     return found.groupBy(*groups).agg(
         *named(
             n_yes="min(n_yes)",
@@ -94,11 +72,35 @@ def hodges_lehmann(histogram: DataFrame, groups: Sequence[str], values_per_task:
     )
 
 
+def _searches(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Four searches per group, for the two middle differences and the two that end the interval.
+
+    Each names the ``rank`` of its difference, which lies between ``low`` and ``high``.
+    """
+    summary = named(
+        n_yes="sum(n_yes)",
+        n_no="sum(n_no)",
+        superiority=f"{RESPONDER_WINS} / (double(sum(n_yes)) * sum(n_no))",
+        low="min(value) - max(value)",
+        high="max(value) - min(value)",
+    )
+    pairs = _exact_product("n_yes", "n_no")
+    position = f"greatest(1, {pairs} / 2D - {Z_95}D * sqrt({pairs} * (n_yes + n_no + 1D) / 12))"
+    # Rounded down by hand, because floor() of a double stops at 64 bits and the number of pairs doesn't.
+    edge = f"CAST({position} - {position} % 1 AS DECIMAL(37, 0))"
+    ranks = f"""inline(array(
+        struct('middle' AS role, 1 AS search, ceil({pairs} / 2) AS rank),
+        struct('middle' AS role, 2 AS search, floor({pairs} / 2) + 1 AS rank),
+        struct('edge' AS role, 3 AS search, {edge} AS rank),
+        struct('edge' AS role, 4 AS search, {pairs} + 1 - {edge} AS rank)))"""
+    return _with_both_arms(histogram, groups).groupBy(*groups).agg(*summary).selectExpr("*", ranks)
+
+
 def _bisect_in_tasks(histogram: DataFrame, searches: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Raise each search's ``low`` to the least shift that has ``rank`` differences at or below it."""
 
     def narrow(values: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        value, n_yes, n_no = values.sort_values("value")[["value", *_ARMS]].to_numpy().T
+        value, n_yes, n_no = values.sort_values("value")[["value", *ARM_COUNTS]].to_numpy().T
         yes_upto = np.concatenate([[0], n_yes.cumsum()])
         if int(n_yes.sum()) * int(n_no.sum()) >= 2**63:
             yes_upto = yes_upto.astype(object)

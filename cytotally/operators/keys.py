@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.functions.expressions import all_of, listed, named
+from cytotally.functions.expressions import all_of, listed
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -24,13 +24,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys without nulls that are on two or more rows, with their ``num_rows``."""
-    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(*named(num_rows="count(*)")).where("num_rows > 1")
+    """The keys without nulls that are on two or more rows."""
+    return rows.dropna(subset=list(keys)).groupBy(*keys).count().where("count > 1").drop("count")
 
 
 def conflicting_keys(rows: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """The keys without nulls whose rows differ in any attribute, null being a value."""
-    return repeated_keys(rows.select(*keys, *attributes).distinct(), keys).select(*keys)
+    return repeated_keys(rows.select(*keys, *attributes).distinct(), keys)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from cytotally.functions.expressions import any_of, first_match, listed, named, one_of
 from cytotally.operators.keys import conflicting_keys, flag_keys, join_summary, repeated_keys
 from cytotally.schema import ID_COLUMNS, POPULATIONS, RESPONSES, SUBJECT_ATTRIBUTES
+from cytotally.sources.scratch import materialize
 
 NULL_ID = any_of(f"{name} IS NULL" for name in ID_COLUMNS)
 NEGATIVE_COUNT = f"least({listed(POPULATIONS)}, 0) < 0"
@@ -50,9 +51,12 @@ def with_outcome(rows: DataFrame, first_rules: Mapping[str, str] | None = None)
     ``first_rules`` are tried ahead of all others.
     """
     first_rules = first_rules or {}
-    repeats = repeated_keys(rows, ["sample"]).select("sample")
+    # With few faults these two lists are short. Knowing that spares Spark two shuffles of the whole input.
+    repeats = materialize(repeated_keys(rows, ["sample"]))
     sound = rows.where(f"{first_match({**first_rules, **ROW_RULES})} IS NULL")
-    conflicts = conflicting_keys(join_summary(sound, repeats, ["sample"], "left_anti"), ["subject"], SUBJECT_ATTRIBUTES)
+    sound = join_summary(sound, repeats, ["sample"], "left_anti")
+    conflicts = materialize(conflicting_keys(sound, ["subject"], SUBJECT_ATTRIBUTES))
+
     flagged = flag_keys(flag_keys(rows, repeats, ["sample"], "_repeated"), conflicts, ["subject"], "_conflicting")
     rules = {
         **first_rules,

@@ -19,11 +19,17 @@ from cytotally.operators.quantiles import median
 EXACT_ARM_SIZE = 8
 EXACT_PAIRS = 10**6
 
+# The count columns of an arm histogram.
+ARM_COUNTS = ("n_yes", "n_no")
+
+# Aggregate over an arm histogram with running totals: the pairs that the responder wins, ties counting half.
+RESPONDER_WINS = "sum(n_yes * (n_no_upto - n_no / 2))"
+
 # Over a histogram with running totals: a value's mean rank less the mean of all ranks.
-CENTRED_RANK = "((2 * n_upto - n - n_total) / 2)"
+_CENTRED_RANK = "((2 * n_upto - n - n_total) / 2)"
 
 # Aggregate: the squared distances of all ranks from their mean. Ties shrink it, to exactly 0 if all values tie.
-_RANK_SPREAD = f"sum(n * pow({CENTRED_RANK}, 2))"
+_RANK_SPREAD = f"sum(n * pow({_CENTRED_RANK}, 2))"
 
 
 def arm_histogram(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
@@ -39,10 +45,10 @@ def u_statistics(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
     ``statistic`` counts the pairs in which the responder's value is greater, ties counting half, and
     ``variance`` is its tie-corrected variance if the arms don't differ. Null values count only in ``n_missing``.
     """
-    present = {arm: F.expr(f"if(value IS NULL, 0, {arm})") for arm in ("n_yes", "n_no")}
+    present = {arm: F.expr(f"if(value IS NULL, 0, {arm})") for arm in ARM_COUNTS}
     counted = histogram.withColumns({"n_missing": F.expr("if(value IS NULL, n_yes + n_no, 0)"), **present})
     return (
-        with_running_totals(counted, groups, list(present))
+        with_running_totals(counted, groups, ARM_COUNTS)
         .select("*", *named(n="n_yes + n_no", n_upto="n_yes_upto + n_no_upto", n_total="n_yes_total + n_no_total"))
         .groupBy(*groups)
         .agg(
@@ -51,7 +57,7 @@ def u_statistics(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
                 n_no="sum(n_no)",
                 n_missing="sum(n_missing)",
                 pairs="double(sum(n_yes)) * sum(n_no)",
-                statistic="sum(n_yes * (n_no_upto - n_no / 2))",
+                statistic=RESPONDER_WINS,
                 variance=f"try_divide({_RANK_SPREAD} * sum(n_yes) * sum(n_no), sum(n) * (sum(n) - 1D))",
                 has_ties="max(n) > 1",
                 responders_median=median("n_yes"),
@@ -134,7 +140,8 @@ def with_centred_rank(cells: DataFrame, groups: Sequence[str], value: str, name:
 def centred_ranks(cells: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
     """One row per group and value of the cells, with its centred rank under ``name``."""
     histogram = cells.groupBy(*groups, *named(value=value)).agg(*named(n="sum(n)"))
-    return with_running_totals(histogram, groups, ["n"]).select(*groups, *named(**{value: "value", name: CENTRED_RANK}))
+    ranks = named(**{value: "value", name: _CENTRED_RANK})
+    return with_running_totals(histogram, groups, ["n"]).select(*groups, *ranks)
 
 
 def kruskal_wallis(rows: DataFrame, groups: Sequence[str], factor: str, value: str) -> DataFrame:

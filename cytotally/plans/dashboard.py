@@ -11,7 +11,7 @@ from cytotally.functions.distributions import ALPHA
 from cytotally.functions.expressions import listed
 from cytotally.plans.baseline import BREAKDOWNS, REPORT_SCHEMA, write_baseline
 from cytotally.plans.comparisons import comparison_table
-from cytotally.plans.distributions import outliers, response_boxes
+from cytotally.plans.distributions import OUTLIER_COLUMNS, outliers, response_boxes
 from cytotally.plans.frequencies import overview, size_of, summary_with_numbers
 from cytotally.plans.selection import frequencies, response_histogram
 from cytotally.schema import InvalidInput
@@ -63,8 +63,7 @@ def dashboard_dataset(
 
 
 def _write_comparison(release: Release, store: Store, cohort: Cohort, alpha: float) -> None:
-    columns = ("sample", "subject", "population", "response", "basis_points", "percentage")
-    with cached(frequencies(store, cohort).select(*columns)) as values:
+    with cached(frequencies(store, cohort).select(*OUTLIER_COLUMNS, "basis_points")) as values:
         histogram = response_histogram(values)
         boxes = response_boxes(histogram)
         release.write(boxes=boxes, rank_tests=comparison_table(histogram, alpha), cohort_size=size_of(values))

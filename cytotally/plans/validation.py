@@ -6,6 +6,7 @@ from cytotally.functions.expressions import listed, named
 from cytotally.operators.keys import conflicting_keys, join_summary, repeated_keys
 from cytotally.operators.load_rules import BAD_RESPONSE, verdicts
 from cytotally.schema import ID_COLUMNS, POPULATIONS, SHEET_VERSION, SUBJECT_ATTRIBUTES, TRIAL_COLUMNS
+from cytotally.sources.scratch import materialize
 from cytotally.sources.tables import read_sheet
 
 
@@ -57,14 +58,14 @@ def repeated_samples(spark: SparkSession, data_dir: str) -> DataFrame:
         num_deliveries="count(DISTINCT delivery_id)",
         latest_row_id=f"max(struct({listed(SHEET_VERSION)})).row_id",
     )
-    repeats = join_summary(sheet, repeated_keys(sheet, ["sample"]), ["sample"], "left_semi")
+    repeats = join_summary(sheet, materialize(repeated_keys(sheet, ["sample"])), ["sample"], "left_semi")
     return repeats.groupBy("sample").agg(*figures)
 
 
 def subject_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes that differ between a subject's rows, with the usual value and how many rows deviate from it."""
     sheet = read_sheet(spark, data_dir)
-    conflicts = conflicting_keys(sheet, ["subject"], SUBJECT_ATTRIBUTES)
+    conflicts = materialize(conflicting_keys(sheet, ["subject"], SUBJECT_ATTRIBUTES))
     figures = named(
         num_values="count(*)",
         usual_value="min(struct(-n, value IS NULL, value)).value",
