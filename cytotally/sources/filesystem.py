@@ -1,5 +1,7 @@
 """The few file operations needed besides reading and writing tables, on any file system that Spark can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -34,10 +36,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. Fails if the path exists."""
+def default_temporary_folder(spark: SparkSession) -> str:
+    """Hadoop's folder for temporary data, on the session's default file system."""
+    return qualified(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+
+
+def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that is removed when the application ends, or by calling the result. Fails if the path exists."""
     file_system, hadoop_path = _resolve(spark, path)
     if file_system.exists(hadoop_path):
         raise FileExistsError(path)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
+    return lambda: file_system.delete(hadoop_path, True)

@@ -1,32 +1,30 @@
 """Intermediate results that outlive the loss of an executor."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.sources.filesystem import create_temporary_folder
+from cytotally.sources.filesystem import create_temporary_folder, default_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    """The folder that all executors can reach: the one that is set, or else one on the default file system."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    folder = default_temporary_folder(spark)
+    if folder.startswith("file:") and spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can read and write.")
-    return tempfile.gettempdir()
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder within the shared folder, kept until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/cytotally-{uuid.uuid4().hex}"
-    create_temporary_folder(spark, folder)
-    return folder
+    return _new_folder(spark)[0]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,9 +32,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts their lineage and tells Spark their real size, so a join broadcasts them only if they are small.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return ScratchTable().replace(rows)
+
+
+class ScratchTable:
+    """The state of an iterative job. Only its latest version takes up space."""
+
+    def __init__(self) -> None:
+        self._remove_previous: Callable[[], None] = lambda: None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write the rows and read them back. They may derive from the previous version, which is gone afterwards."""
+        folder, remove = _new_folder(rows.sparkSession)
+        rows.write.parquet(f"{folder}/rows")
+        self._remove_previous()
+        self._remove_previous = remove
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _new_folder(spark: SparkSession) -> tuple[str, Callable[[], None]]:
+    folder = f"{shared_folder(spark).rstrip('/')}/cytotally-{uuid.uuid4().hex}"
+    return folder, create_temporary_folder(spark, folder)
 
 
 @contextmanager
