@@ -27,7 +27,7 @@ MAX_LANGUAGES = 250
 MIN_SCORE = 0.4
 
 WINDOW_BYTES = 64
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -63,15 +63,15 @@ def fit_language_model(
     max_excerpts: int = MAX_EXCERPTS,
     excerpt_chars: int = EXCERPT_CHARS,
     max_languages: int = MAX_LANGUAGES,
-    units: int = 16,
-    steps: int = 150,
+    units: int | None = None,
+    steps: int = 200,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of some documents. Rows where either is null or has no letter are skipped.
 
     The sample is bounded: at most ``max_excerpts`` distinct excerpts, each of ``excerpt_chars`` characters from a
     random place in its text, shared equally by the ``max_languages`` commonest languages. It depends only on the
-    rows and the seed.
+    rows and the seed. Unless ``units`` says otherwise, each direction has two units per language, from 8 to 64.
     """
     rows = labelled.select(*named(text="string(text)", lang="string(lang)")).where("lang IS NOT NULL")
     counts = dict(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect())
@@ -92,6 +92,7 @@ def fit_language_model(
         return LanguageModel()
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     windows, owners = _windows(sample["excerpt"].combine_chunks())
+    units = units or min(max(2 * len(languages), 8), 64)
     return LanguageModel(tuple(languages), train(windows, labels[owners], units, steps, seed))
 
 
