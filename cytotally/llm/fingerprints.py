@@ -78,13 +78,13 @@ def as_hex(column: str) -> Column:
     return F.expr(f"array_join(transform({column}, hash -> lpad(hex(hash), 16, '0')), '')")
 
 
-def _common_limit(first: str, second: str, k: int) -> str:
+def _common_limit(first: str, second: str, k: int) -> Column:
     """Up to this hash, both sketches hold every shingle of their text."""
-    return f"least(get({first}, {k - 1}), get({second}, {k - 1}), {_LARGEST_HASH})"
+    return F.least(F.get(first, k - 1), F.get(second, k - 1), F.lit(_LARGEST_HASH))
 
 
-def _num_upto(column: str, limit: str) -> Column:
-    return F.expr(f"array_size(filter({column}, hash -> hash <= {limit}))")
+def _num_upto(column: str, limit: Column) -> Column:
+    return F.array_size(F.filter(column, lambda value: value <= limit))
 
 
 def _sketches(texts: pa.Array, k: int, shingle_words: int) -> pa.Array:
