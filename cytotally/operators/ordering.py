@@ -58,7 +58,7 @@ def per_range(ranged: DataFrame, aggregate: str, empty: float) -> list:
 
 def range_entry(values: Iterable[float], sql_type: str) -> Column:
     """The entry of a per-range list that belongs to a row's key range."""
-    return constant_array(values, sql_type)[F.col(KEY_RANGE)]
+    return F.get(constant_array(values, sql_type), KEY_RANGE)
 
 
 def number_rows(ranged: DataFrame, order: Sequence[str]) -> DataFrame:
