@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 
@@ -14,9 +15,17 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def trial_dir():
+def test_data():
+    """The folder of the full-sized data sets. Tests that build their own rows run without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def trial_dir(test_data):
     """The smallest of the full-sized data sets."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return str(test_data / "sf0.001")
 
 
 @pytest.fixture(scope="session")
