@@ -65,6 +65,11 @@ def by_block(rows: DataFrame, number: str, block_size: int) -> GroupedData:
     return rows.select(*named(**columns, block=f"{number} div {block_size}")).groupBy("block")
 
 
+def fresh_share(lists: DataFrame) -> float:
+    """The mean share of a list's edges that haven't been followed yet."""
+    return lists.agg(*named(share="avg(size(array_remove(fresh, false)) / size(fresh))")).first()["share"] or 0.0
+
+
 def block_size(rows: DataFrame, count: int, most: int) -> int:
     """The size of blocks that keep all cores busy with ``count`` numbers, within a bound."""
     return max(1, min(most, -(-count // rows.sparkSession.sparkContext.defaultParallelism)))

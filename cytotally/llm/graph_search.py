@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.expressions import named
-from cytotally.llm.adjacency import LISTS, Edges, block_size, by_block, matrix_of
+from cytotally.llm.adjacency import LISTS, Edges, block_size, by_block, fresh_share, matrix_of
 from cytotally.llm.batches import as_lists, flat, list_sizes, run_bounds
 from cytotally.llm.checkpoints import Checkpoint, checkpointed
 from cytotally.llm.neighbour_graph import NeighbourGraph
-from cytotally.operators.ordering import number_rows, split_points, with_key_range
+from cytotally.llm.prefix_sums import with_total_before
+from cytotally.operators.ordering import split_points, with_key_range
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,9 @@ RECALL_QUERIES = 200
 _REQUESTS = "block long, owner long, query binary, floor double, nodes array<long>"
 _BEAM_ENTRIES_PER_BLOCK, _PAIRS_AT_ONCE = 2**15, 2**10
 
+# A hop costs a pass over the graph, which isn't worth it once less than this share of the beams is new.
+_SETTLED_SHARE = 0.02
+
 
 def nearest_neighbours(
     graph: NeighbourGraph, query_ids: DataFrame, k: int, beam: int = BEAM, min_recall: float = MIN_RECALL
@@ -44,8 +48,8 @@ def nearest_neighbours(
     """
     asking = checkpointed(graph.members.join(query_ids.select("vec_id"), "vec_id", "left_semi"))
     starts = graph.nodes.join(asking, "node", "left_semi")
-    numbered = number_rows(with_key_range(starts, "node", split_points(asking, "node")), ["node"])
-    queries = checkpointed(numbered.selectExpr("row_no - 1 AS owner", "node AS origin", "vector AS query"))
+    numbered = with_total_before(with_key_range(starts, "node", split_points(asking, "node")), "1", "node")
+    queries = checkpointed(numbered.selectExpr("total_before AS owner", "node AS origin", "vector AS query"))
     exact = _brute_force(graph, queries.orderBy(F.xxhash64("origin")).limit(RECALL_QUERIES).toArrow(), k)
 
     beam = max(beam, k + 1)
@@ -67,7 +71,7 @@ def nearest_neighbours(
 
 
 def _search(graph: NeighbourGraph, queries: DataFrame, beam: int) -> DataFrame:
-    """Each query's final beam. It starts from evenly spaced nodes, and ends when all its nodes have been followed."""
+    """Each query's final beam. It starts from evenly spaced nodes, and moves until the beams have settled."""
     size = block_size(queries, queries.count(), _BEAM_ENTRIES_PER_BLOCK // beam)
     entrances = np.linspace(0, graph.num_nodes, min(beam, graph.num_nodes), endpoint=False).astype(np.int64)
     node_block = graph.block_size
@@ -79,16 +83,15 @@ def _search(graph: NeighbourGraph, queries: DataFrame, beam: int) -> DataFrame:
     def keep_best(lists: pa.Table) -> pa.Table:
         return Edges.of(lists).best(beam).to_lists()
 
-    state, reach = Checkpoint(), max(beam // 8, 1)
+    state, reach = Checkpoint(), max(beam // 4, 1)
     scored = _scored(graph, by_block(queries, "owner", size).applyInArrow(enter, _REQUESTS))
     while True:
         beams = state.replace(by_block(scored, "owner", size).applyInArrow(keep_best, LISTS))
-        unfinished = beams.where("array_contains(fresh, true)")
-        if beam >= graph.num_nodes or unfinished.isEmpty():
+        if beam >= graph.num_nodes or fresh_share(beams) < _SETTLED_SHARE:
             return beams
         # Early beams are soon replaced, so at first only their best nodes are followed.
         followed = beams.withColumn("fresh", F.expr(f"transform(fresh, (fresh, i) -> fresh AND i >= {reach})"))
-        scored = followed.unionByName(_scored(graph, _next_hop(graph, queries, unfinished, reach, beam, size)))
+        scored = followed.unionByName(_scored(graph, _next_hop(graph, queries, beams, reach, beam, size)))
         reach = min(2 * reach, beam)
 
 

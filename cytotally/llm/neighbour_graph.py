@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.expressions import named
-from cytotally.llm.adjacency import LISTS, Edges, block_size, by_block, matrix_of
+from cytotally.llm.adjacency import LISTS, Edges, block_size, by_block, fresh_share, matrix_of
 from cytotally.llm.batches import flat, list_sizes, ranges
 from cytotally.llm.checkpoints import Checkpoint, checkpointed
-from cytotally.operators.ordering import number_rows, split_points, with_key_range
+from cytotally.llm.prefix_sums import with_total_before
+from cytotally.operators.ordering import split_points, with_key_range
 
 DEGREE = 32
 
@@ -60,8 +61,8 @@ def build_graph(
     rows = checkpointed(rows.select("vec_id", _as_bytes("embedding", dimensions, dtype).alias("vector")))
 
     distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
-    numbered = number_rows(with_key_range(distinct, "vec_id", split_points(rows, "vec_id")), ["vec_id"])
-    nodes = checkpointed(numbered.selectExpr("row_no - 1 AS node", "vector"))
+    numbered = with_total_before(with_key_range(distinct, "vec_id", split_points(rows, "vec_id")), "1", "vec_id")
+    nodes = checkpointed(numbered.selectExpr("total_before AS node", "vector"))
     members = checkpointed(rows.join(nodes, "vector").drop("vector"))
 
     num_nodes = nodes.count()
@@ -69,8 +70,7 @@ def build_graph(
     state, lists = Checkpoint(), _random_lists(nodes, num_nodes, 2 * degree, seed)
     for _ in range(max_passes):
         lists = state.replace(_descend(lists, nodes, degree, size, dtype))
-        change = lists.agg(F.expr("avg(size(array_remove(fresh, false)) / size(fresh))")).first()[0]
-        if change is None or change < min_change:
+        if fresh_share(lists) < min_change:
             break
     return NeighbourGraph(members, nodes, lists, num_nodes, size, dtype)
 
