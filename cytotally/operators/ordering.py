@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cytotally.functions.arrays import constant_array
 from cytotally.functions.expressions import ALL_ROWS, EARLIER_ROWS, listed, named, over
 from cytotally.operators.keys import join_summary
+from cytotally.sources.scratch import materialize
 
 # The column that holds a row's range. Any number that never falls as the sort key rises will do.
 KEY_RANGE = "key_range"
@@ -41,13 +42,19 @@ def split_points(rows: DataFrame, *keys: str) -> list:
 
 def with_key_range(rows: DataFrame, key: str, points: Sequence) -> DataFrame:
     """Add the number of split points at or below each row's key, found by binary search."""
+    steps, passed = search_steps(key, "_points", len(points))
+    searched = rows.withColumn("_points", constant_array(points, dict(rows.dtypes)[key])).select("*", *steps)
+    return searched.selectExpr(*rows.columns, f"{passed} AS {KEY_RANGE}")
+
+
+def search_steps(key: str, array: str, most_entries: int) -> tuple[list[Column], str]:
+    """A binary search in a sorted array: columns to add, and how many entries they find at or below the key."""
     passed, steps = "0", {}
-    for power in reversed(range(len(points).bit_length())):
+    for power in reversed(range(most_entries.bit_length())):
         stride = 2**power
-        steps[f"_step_{power}"] = f"{passed} + if({key} >= get(_points, {passed} + {stride - 1}), {stride}, 0)"
+        steps[f"_step_{power}"] = f"{passed} + if({key} >= get({array}, {passed} + {stride - 1}), {stride}, 0)"
         passed = f"_step_{power}"
-    searched = rows.withColumn("_points", constant_array(points, dict(rows.dtypes)[key])).select("*", *named(**steps))
-    return searched.selectExpr(*rows.columns, f"{passed} AS {KEY_RANGE}")
+    return named(**steps), passed
 
 
 def per_range(ranged: DataFrame, aggregate: str, empty: float) -> list:
@@ -62,10 +69,14 @@ def range_entry(values: Iterable[float], sql_type: str) -> Column:
 
 
 def number_rows(ranged: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Put ``row_no`` in front of rows that carry their key range: 1, 2, 3 and so on, in an order without ties."""
-    rows_before = range_entry(accumulate(per_range(ranged, "count(*)", 0), initial=0), "bigint")
-    within = F.expr(f"row_number() OVER (PARTITION BY {KEY_RANGE} ORDER BY {listed(order)})")
-    return ranged.select((rows_before + within).alias("row_no"), "*").drop(KEY_RANGE)
+    """Put ``row_no`` in front of rows that carry their key range: 1, 2, 3 and so on, in an order without ties.
+
+    The rows are computed once, as a scratch table, so the result is also cheap to use several times.
+    """
+    within = f"row_number() OVER (PARTITION BY {KEY_RANGE} ORDER BY {listed(order)}) AS _within"
+    numbered = materialize(ranged.selectExpr("*", within))
+    rows_before = range_entry(accumulate(per_range(numbered, "count(*)", 0), initial=0), "bigint")
+    return numbered.select((rows_before + F.col("_within")).alias("row_no"), "*").drop(KEY_RANGE, "_within")
 
 
 def with_running_totals(histogram: DataFrame, groups: Sequence[str], weights: Sequence[str]) -> DataFrame:
