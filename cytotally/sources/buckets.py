@@ -12,16 +12,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cytotally.sources.filesystem import create_marker, names_in, qualified
+from cytotally.sources.scratch import scratch_folder
 
 
-def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Write rows to a new folder, as one sorted Parquet file per bucket."""
+def default_buckets(spark: SparkSession) -> int:
+    """As many buckets as the session has shuffle partitions, if Spark allows so many."""
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    return min(int(spark.conf.get(name)) for name in settings)
+
+
+def into_buckets(rows: DataFrame, key: str, buckets: int = 0) -> DataFrame:
+    """Shuffle rows so that each task holds one bucket."""
+    return rows.repartition(buckets or default_buckets(rows.sparkSession), key)
+
+
+def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int = 0) -> None:
+    """Write rows to a new folder, as sorted Parquet files of one bucket each.
+
+    Every task writes a file for each bucket that it has rows of, so the rows should come from ``into_buckets``
+    or from a table with the same buckets.
+    """
+    buckets = buckets or default_buckets(rows.sparkSession)
     with _external_table(rows.sparkSession) as name:
-        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer = rows.write.bucketBy(buckets, key).sortBy(key)
         writer.saveAsTable(name, format="parquet", path=qualified(rows.sparkSession, path))
     create_marker(rows.sparkSession, f"{path}/_buckets_by_{key}/_{buckets}")
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Compute rows that are in their buckets once, as a scratch table."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    write_bucketed(rows, path, key)
+    return read_bucketed(rows.sparkSession, path, rows.schema.toNullable(), key)
+
+
 def read_bucketed(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
     """Read a Parquet table, making use of its buckets if it was written with buckets on this key."""
     marks = names_in(spark, f"{path}/_buckets_by_{key}")

@@ -5,13 +5,13 @@ A job writes into a new folder and then creates one empty marker file::
     <location>/releases/00000002-5f1c.../counts.parquet
     <location>/_complete/00000002-5f1c...
 
-Readers use the marked release with the greatest number. A rerun therefore replaces what they see in one step,
-and a run that stops early changes nothing. Nothing is overwritten or deleted, so a reader that is still
-busy with an older release can finish.
+Of the marked releases that hold the tables they want, readers use the one with the greatest number. A rerun therefore
+replaces what they see in one step, while another job's release, or a run that stops early, changes nothing. Nothing
+is overwritten or deleted, so a reader that is still busy with an older release can finish.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -57,6 +57,10 @@ class Release:
     def export_path(self, name: str) -> str:
         return f"{self.folder}/{name}.csv"
 
+    def holds(self, tables: Collection[str]) -> bool:
+        """Whether all these tables are part of the release."""
+        return {f"{name}.parquet" for name in tables} <= set(names_in(self.spark, self.folder))
+
     def write(self, **datasets: DataFrame | Csv) -> None:
         """Write datasets under their keywords. They run as concurrent Spark jobs, so small ones don't wait."""
         concurrently(self.spark, *(partial(self._write_one, name, data) for name, data in datasets.items()))
@@ -82,10 +86,9 @@ def complete_releases(spark: SparkSession, location: str) -> list[Release]:
     return [Release(spark, location, name) for name in names_in(spark, f"{location}/{_MARKERS}")]
 
 
-def latest_release(spark: SparkSession, location: str) -> Release | None:
-    """The release that readers should use, or None if no run has finished."""
-    releases = complete_releases(spark, location)
-    return releases[-1] if releases else None
+def latest_release(spark: SparkSession, location: str, holding: Collection[str] = ()) -> Release | None:
+    """The release that readers of some tables should use, or None if no run that writes them has finished."""
+    return next((release for release in reversed(complete_releases(spark, location)) if release.holds(holding)), None)
 
 
 @contextmanager
@@ -101,7 +104,19 @@ def publishing(spark: SparkSession, location: str | None, number: int | None = N
         number = previous.number + 1 if previous else 0
     release = Release(spark, location, f"{number:08d}-{uuid.uuid4().hex}")
     yield release
-    create_marker(spark, f"{location}/{_MARKERS}/{release.name}")
+    _mark_complete(release)
+
+
+@contextmanager
+def supplementing(release: Release) -> Iterator[Release]:
+    """As ``publishing``, for a release that shares another's number and comes directly after it."""
+    supplement = Release(release.spark, release.location, f"{release.name}-{uuid.uuid4().hex}")
+    yield supplement
+    _mark_complete(supplement)
+
+
+def _mark_complete(release: Release) -> None:
+    create_marker(release.spark, f"{release.location}/{_MARKERS}/{release.name}")
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], None]) -> None:

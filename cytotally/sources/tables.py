@@ -4,16 +4,16 @@ A data folder holds one ``<table>.parquet`` file or folder per table. For the fo
 of a load, batch or streaming, is a data folder too.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.schema import KEYS, SHEET_VERSION, TABLES, layout, require_columns
-from cytotally.sources.buckets import read_bucketed
+from cytotally.sources.buckets import read_bucketed, write_bucketed
 from cytotally.sources.journal import Journal, Table
-from cytotally.sources.releases import Release, latest_release
+from cytotally.sources.releases import Release, concurrently, latest_release
 
 # The trial tables as a stream keeps them: rows that can change carry the version of the row that they came from.
 STREAMED_TABLES = {
@@ -37,6 +37,16 @@ def read_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return sheet.to(TABLES["sample_sheet"])
 
 
+def write_by_sample(release: Release, bucketed: Mapping[str, DataFrame], buckets: int = 0, **others: DataFrame) -> None:
+    """Write some tables bucketed by sample, and others plainly, side by side.
+
+    Shuffling the counts is the largest step of nearly every analysis, and buckets spare it.
+    """
+    paths = {release.table_path(name): rows for name, rows in bucketed.items()}
+    writes = (partial(write_bucketed, rows, path, "sample", buckets) for path, rows in paths.items())
+    concurrently(release.spark, *writes, partial(release.write, **others))
+
+
 @dataclass(frozen=True)
 class Store:
     """One consistent set of the four trial tables: projects have subjects, which have samples, which have counts."""
@@ -47,7 +57,7 @@ class Store:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "Store":
         """The tables of a data folder as they are now. Later loads don't affect the result."""
-        if release := latest_release(spark, data_dir):
+        if release := latest_release(spark, data_dir, holding=KEYS):
             return cls.of_release(release)
         journal = Journal.open(spark, data_dir)
         return cls.of_journal(journal) if journal.releases else cls(spark, partial(read_table, spark, data_dir))
