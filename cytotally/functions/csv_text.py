@@ -22,10 +22,34 @@ def without_byte_order_mark(text: str) -> str:
     return f"if(startswith({text}, '{_BYTE_ORDER_MARK}'), substring({text}, 2), {text})"
 
 
+def is_well_quoted(text: str) -> str:
+    """True if every quote in the text opens a field, closes one, or is doubled within one."""
+    return f"""(NOT contains({text}, '"') OR {text} RLIKE r'{_WELL_QUOTED_TEXT}')"""
+
+
+def has_odd_quotes(line: str) -> str:
+    """True if the line has an odd number of quotes, and so can't be a whole record."""
+    return f"""(octet_length({line}) - octet_length(replace({line}, '"', ''))) % 2 = 1"""
+
+
+def opens_quoted_field(line: str) -> str:
+    """True if the line would be a record once its last field were closed."""
+    return is_well_quoted(f"""concat({line}, '"')""")
+
+
+def closes_quoted_field(line: str) -> str:
+    """True if the line can be the end of a record with an open quoted field."""
+    return is_well_quoted(f"""concat('"', {without_carriage_return(line)})""")
+
+
+def without_carriage_return(line: str) -> str:
+    """The line without the first half of a CRLF line end."""
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+
 def split_records(text: str) -> str:
     """The text's records, without blank lines; null if the text is null or its quoting is broken."""
-    well_quoted = f"""NOT contains({text}, '"') OR {text} RLIKE r'{_WELL_QUOTED_TEXT}'"""
-    return f"CASE WHEN {well_quoted} THEN regexp_extract_all({text}, r'{_RECORD}', 0) END"
+    return f"CASE WHEN {is_well_quoted(text)} THEN regexp_extract_all({text}, r'{_RECORD}', 0) END"
 
 
 def split_fields(record: str) -> str:

@@ -58,8 +58,7 @@ def text_records(files: DataFrame, keep: Sequence[str] = ("file_id",), *, incomp
 
     Also gives the ``record`` as written, its ``record_no`` from 1, whether it has ``surplus_fields``, and its
     ``file_fault``. A file that yields no record leaves one row with a null ``record_no``. Files that lack
-    columns yield records only if ``incomplete_files`` is set. Records are spread over all tasks before their
-    fields are read, so one large file doesn't hold up the job.
+    columns yield records only if ``incomplete_files`` is set. A file is parsed where it lies, without a shuffle.
     """
     wanted = "records" if incomplete_files else "if(file_fault IS NULL, records, NULL)"
     positions = f"transform({_REQUIRED}, name -> int(array_position(header, name)) - 1)"
@@ -67,15 +66,19 @@ def text_records(files: DataFrame, keep: Sequence[str] = ("file_id",), *, incomp
         with_header(files)
         .select(*keep, "file_fault", *named(width="size(header)", positions=positions, wanted=wanted))
         .selectExpr("* EXCEPT (wanted)", "posexplode_outer(wanted) AS (position, record)")
-        .repartition(*keep, "position")
     )
+    return trial_fields(records.selectExpr("*", "position + 1 AS record_no"), [*keep, "file_fault", "record_no"])
+
+
+def trial_fields(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Pick the trial columns from each ``record``, given its header's ``width`` and their ``positions`` in it."""
     # Spark can't push a filter through a generator, so the fields are split once rather than once per filter.
     records = records.selectExpr("*", f"explode_outer(array({split_fields('record')})) AS fields")
     # One loop over the columns keeps the generated code short enough for the JVM to compile it.
     values = f"transform(transform(positions, at -> get(fields, at)), field -> {null_if_missing('field')})"
-    about = named(record_no="position + 1", surplus_fields="array_size(fields) > width")
-    columns = named(**{name: f"get(ordered, {index})" for index, name in enumerate(TRIAL_COLUMNS)})
-    return records.selectExpr("*", f"{values} AS ordered").select(*keep, "file_fault", "record", *about, *columns)
+    columns = {name: f"get(ordered, {index})" for index, name in enumerate(TRIAL_COLUMNS)}
+    picked = named(surplus_fields="array_size(fields) > width", **columns)
+    return records.selectExpr("*", f"{values} AS ordered").select(*keep, "record", *picked)
 
 
 def typed_records(records: DataFrame) -> DataFrame:

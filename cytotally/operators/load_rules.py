@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cytotally.functions.expressions import any_of, first_match, listed, named, one_of
-from cytotally.operators.keys import conflicting_keys, flag_keys, join_summary, repeated_keys
+from cytotally.functions.expressions import any_of, first_match, listed, named, one_of, over
+from cytotally.operators.keys import conflicting_keys
 from cytotally.schema import ID_COLUMNS, POPULATIONS, RESPONSES, SUBJECT_ATTRIBUTES
+from cytotally.sources.buckets import into_buckets, materialize_bucketed
 from cytotally.sources.scratch import materialize
 
 NULL_ID = any_of(f"{name} IS NULL" for name in ID_COLUMNS)
@@ -36,6 +38,8 @@ DELIVERY_RULES = (
 LOADED = "loaded"
 OK = "ok"
 
+_HOT_ROWS, _MOST_HOT_SAMPLES = 1000, 1000
+
 
 def split_by_row_rules(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that meet the row rules, and the others with the first rule they break as ``reason``."""
@@ -49,23 +53,27 @@ def with_outcome(rows: DataFrame, first_rules: Mapping[str, str] | None = None)
     Besides the row rules, a sample may be on only one row, counting rejected ones, and a subject's otherwise
     acceptable rows must agree. The loaded rows therefore split into tables with unique keys and no orphans.
     ``first_rules`` are tried ahead of all others.
+
+    The rows are shuffled once, and kept as a scratch table in the buckets of their samples. The result can be used
+    many times, and its loaded rows be written in those buckets, without another shuffle.
     """
-    first_rules = first_rules or {}
-    # With few faults these two lists are short. Knowing that spares Spark two shuffles of the whole input.
-    repeats = materialize(repeated_keys(rows, ["sample"]))
-    sound = rows.where(f"{first_match({**first_rules, **ROW_RULES})} IS NULL")
-    sound = join_summary(sound, repeats, ["sample"], "left_anti")
+    # Rows without a sample, or with one of the most repeated, are refused wherever they lie, so they are scattered.
+    samples = rows.groupBy("sample").count().where(f"sample IS NOT NULL AND count > {_HOT_ROWS}")
+    hot = [row["sample"] for row in samples.orderBy(F.desc("count")).take(_MOST_HOT_SAMPLES)]
+    scattered = F.col("sample").isNull() | F.col("sample").isin(hot)
+    anywhere = F.expr(f"string(monotonically_increasing_id() div {_HOT_ROWS})")
+    spot = F.when(scattered, anywhere).otherwise(F.col("sample"))
+    placed = into_buckets(rows.withColumns({"_scattered": scattered, "_spot": spot}), "_spot")
+
+    repeated = f"_scattered OR count(*) {over(['_spot', '_scattered'])} > 1"
+    rules = {**(first_rules or {}), "null_id": NULL_ID, "repeated_sample": repeated, **ROW_RULES}
+    judged = materialize_bucketed(placed.select(*rows.columns, "_spot", *named(outcome=first_match(rules))), "_spot")
+
+    sound = judged.where("outcome IS NULL")
     conflicts = materialize(conflicting_keys(sound, ["subject"], SUBJECT_ATTRIBUTES))
-
-    flagged = flag_keys(flag_keys(rows, repeats, ["sample"], "_repeated"), conflicts, ["subject"], "_conflicting")
-    rules = {
-        **first_rules,
-        "null_id": NULL_ID,
-        "repeated_sample": "_repeated",
-        **ROW_RULES,
-        "subject_conflict": "_conflicting",
-    }
-    return flagged.select(*rows.columns, *named(outcome=first_match(rules, LOADED)))
+    disputed = materialize(sound.join(conflicts, "subject", "left_semi").selectExpr("_spot", "true AS _disputed"))
+    outcome = f"coalesce(outcome, if(_disputed, 'subject_conflict', {LOADED!r}))"
+    return judged.join(disputed, "_spot", "left").select(*rows.columns, *named(outcome=outcome))
 
 
 def verdicts(rows: DataFrame, delivery: str, first_rules: Mapping[str, str] | None = None) -> DataFrame:

@@ -12,9 +12,10 @@ from cytotally.operators.keys import flag_keys, latest_per_key, upsert
 from cytotally.operators.load_rules import split_by_row_rules
 from cytotally.operators.normalize import JOINED_COLUMNS, join_tables, latest_samples, latest_subjects, trial_tables
 from cytotally.schema import POPULATIONS, READING_VERSION, SHEET_VERSION, SUMMARY, TABLES, layout
+from cytotally.sources.buckets import into_buckets
 from cytotally.sources.releases import publishing
 from cytotally.sources.scratch import cached
-from cytotally.sources.tables import Store, read_sheet, read_table
+from cytotally.sources.tables import Store, read_sheet, read_table, write_by_sample
 
 
 def upsert_deliveries(
@@ -36,9 +37,13 @@ def upsert_deliveries(
         names = samples.selectExpr("sample AS delivered")
         superseded = (stored.counts["sample"] == names["delivered"]) & stored.counts["population"].isin(*POPULATIONS)
         changes = flag_keys(samples.select("sample"), stored.samples, ["sample"], "was_stored")
-        release.write(
-            counts=stored.counts.join(names, superseded, "left_anti").union(new["counts"]),
-            samples=upsert(stored.samples, new["samples"], ["sample"]),
+        bucketed = {
+            "counts": into_buckets(stored.counts.join(names, superseded, "left_anti").union(new["counts"]), "sample"),
+            "samples": into_buckets(upsert(stored.samples, new["samples"], ["sample"]), "sample"),
+        }
+        write_by_sample(
+            release,
+            bucketed,
             subjects=new["subjects"],
             projects=stored.projects.union(accepted.select("project")).distinct(),
             changed_samples=changes.selectExpr("sample", "if(was_stored, 'replaced', 'inserted') AS action"),
@@ -74,20 +79,20 @@ def merge_count_feed(
         .join(stored.samples, "sample")
     )
     with publishing(spark, output_dir) as release, cached(_merge_counts(stored.counts, readings)) as summary:
-        datasets = {"summary": summary, "counts": summary.select(*TABLES["counts"].names), "invalid_readings": invalid}
-        release.write(**datasets, projects=stored.projects, subjects=stored.subjects, samples=stored.samples)
+        bucketed = {"counts": summary.select(stored.counts.columns), "samples": into_buckets(stored.samples, "sample")}
+        unchanged = {"projects": stored.projects, "subjects": stored.subjects}
+        write_by_sample(release, bucketed, **unchanged, summary=summary, invalid_readings=invalid)
     return release.read("summary", layout(*SUMMARY.names, "action"))
 
 
 def _merge_counts(counts: DataFrame, readings: DataFrame) -> DataFrame:
-    """The summary of the merged counts, with ``action``. One shuffle by sample serves the merge and the totals."""
+    """The summary of the merged counts, with ``action``. One shuffle serves the merge, the totals and the buckets."""
     old, new = "max(count) FILTER (WHERE NOT is_new)", "max(count) FILTER (WHERE is_new)"
     actions = {"inserted": "bool_and(is_new)", "updated": f"bool_or(is_new) AND {old} IS DISTINCT FROM {new}"}
     columns = TABLES["counts"].names
+    both = counts.selectExpr(*columns, "false AS is_new").union(readings.selectExpr(*columns, "true"))
     merged = (
-        counts.selectExpr(*columns, "false AS is_new")
-        .union(readings.selectExpr(*columns, "true"))
-        .repartition("sample")
+        into_buckets(both, "sample")
         .groupBy("sample", "population")
         .agg(*named(count=f"if(bool_or(is_new), {new}, {old})", action=first_match(actions, "unchanged")))
     )

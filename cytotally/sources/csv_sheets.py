@@ -1,11 +1,16 @@
 """CSV on disk: sheets from the labs, and exports."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from urllib.parse import unquote, urlsplit
 
-from cytotally.functions.csv_text import null_if_missing, split_fields
-from cytotally.functions.expressions import named
-from cytotally.schema import TRIAL_COLUMNS, require_columns
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
+
+from cytotally.functions.csv_text import is_well_quoted, split_fields, without_carriage_return
+from cytotally.functions.expressions import listed, named
+from cytotally.operators.csv_records import trial_fields
+from cytotally.schema import TRIAL_COLUMNS, InvalidInput, layout, require_columns
+from cytotally.sources.csv_lines import read_lines, rejoin_quoted_lines
+from cytotally.sources.local import small_table
 
 # RFC 4180 with a header. Spaces around a value are part of it.
 _DIALECT = {
@@ -16,8 +21,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_MISFIT = "_misfit_record"
-
 
 def write_export(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder of CSV files, each with the header."""
@@ -29,18 +32,57 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).options(**_DIALECT, lineSep="\n", multiLine=True, mode="FAILFAST").csv(path)
 
 
-def read_text_sheet(spark: SparkSession, path: str, line_breaks_in_fields: bool = True) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header, binding columns by name.
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file, or a folder of them, as the ``csv_files`` table: one row per file, numbered from 1 by path.
+
+    This is for deliveries that are judged file by file. A sheet too large for one task needs ``read_text_sheet``.
+    """
+    files = spark.read.text(path, wholetext=True)
+    # An empty file gives no row, so the names come from the listing that Spark makes to plan the scan.
+    names = sorted(unquote(urlsplit(uri).path) for uri in files.inputFiles())
+    listing = small_table(spark, list(enumerate(names, start=1)), layout("file_id", "file_name"))
+    name = "url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))"
+    return listing.join(files.select(*named(file_name=name, content="value")), "file_name", "left")
+
+
+def read_text_sheet(spark: SparkSession, path: str, line_breaks_in_fields: bool = True) -> tuple[list[str], DataFrame]:
+    """Read a CSV file, or a folder of files with the same header. Large files are split between tasks.
 
-    Gives the trial columns as text, null for missing values, and whether a record has ``surplus_fields``.
-    If no quoted field holds a line break, say so: Spark can then split one large file between tasks.
+    Gives the header's names, and every other ``record`` with the trial columns as text, null for missing values,
+    and whether it has ``broken_quoting`` or ``surplus_fields``. Columns are bound by exact name, and of a repeated
+    name the first counts. Without ``line_breaks_in_fields``, a quote that a line leaves open is broken.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks_in_fields, enforceSchema=False)
-    header = reader.csv(path).schema
-    require_columns(header.names, TRIAL_COLUMNS)
-
-    # Spark notices a record of the wrong length only if it reads all its fields.
-    reader = reader.options(columnPruning=False, columnNameOfCorruptRecord=_MISFIT)
-    records = reader.schema(StructType([*header, StructField(_MISFIT, StringType())])).csv(path)
-    surplus = f"coalesce(array_size({split_fields(_MISFIT)}) > {len(header)}, false)"
-    return records.select(*named(**{name: null_if_missing(name) for name in TRIAL_COLUMNS}, surplus_fields=surplus))
+    records = read_lines(spark, path)
+    first = _first_record(records)
+    if first and first["any_odd"] and line_breaks_in_fields:
+        records = rejoin_quoted_lines(records)
+        first = _first_record(records) if first["odd"] else first
+    header = first["names"] if first and first["readable"] else []
+    require_columns(header, TRIAL_COLUMNS)
+
+    records = _without_line_ends(records)
+    about = named(
+        width=str(len(header)),
+        positions=f"array({listed(str(header.index(name)) for name in TRIAL_COLUMNS)})",
+        broken_quoting=f"NOT {is_well_quoted('record')}",
+    )
+    data = records.where(records["record"] != first["record"]).select("record", *about)
+    return header, trial_fields(data, ["broken_quoting"])
+
+
+def _without_line_ends(records: DataFrame) -> DataFrame:
+    trimmed = records.selectExpr("* EXCEPT (record)", f"{without_carriage_return('record')} AS record")
+    return trimmed.where("record != ''")
+
+
+def _first_record(records: DataFrame) -> Row | None:
+    """The record that all files begin with, its field ``names``, and whether ``any_odd`` line is in the files."""
+    per_file = _without_line_ends(records).groupBy("file")
+    per_file = per_file.agg(*named(first="min(struct(split, line, odd, record))", any_odd="bool_or(odd)"))
+    # A file with bare carriage returns for line ends would pass for a header without rows.
+    readable = rf"""{is_well_quoted("record")} AND NOT contains(regexp_replace(record, '"[^"]*"', ''), '\r')"""
+    firsts = per_file.groupBy("first.record", "first.odd").agg(*named(any_odd="bool_or(any_odd)"))
+    found = firsts.select("*", *named(names=split_fields("record"), readable=readable)).take(2)
+    if len(found) > 1:
+        raise InvalidInput("The files of a sheet must all have the same header.")
+    return found[0] if found else None

@@ -47,6 +47,13 @@ def test_a_load_writes_sound_tables_and_a_rerun_adds_nothing(spark, awkward_dir,
     first = contents(spark, output_dir)
     rebuild_trial_tables(spark, awkward_dir, output_dir)
     assert contents(spark, output_dir) == first
+    assert_rows(latest_release(spark, output_dir).read("load_report"), zip(("projects", "subjects", "samples"), sizes))
+
+
+def test_a_sample_on_most_rows_is_refused_without_harm_to_the_others(spark, tmp_path):
+    rows = [wide_row("calibration")] * 1500 + [wide_row(None)] * 1500 + [wide_row(str(n)) for n in range(4)]
+    outcomes = rebuild_trial_tables(spark, write_tables(tmp_path, sample_sheet=as_sheet(rows))).groupBy("outcome")
+    assert_rows(outcomes.count(), [("repeated_sample", 1500), ("null_id", 1500), ("loaded", 4)])
 
 
 def test_failed_and_stopped_loads_leave_the_last_complete_one(spark, awkward_dir, tmp_path, output_dir):
