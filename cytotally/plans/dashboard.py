@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from cytotally.cohort import STUDY_COHORT, Cohort
 from cytotally.functions.distributions import ALPHA
 from cytotally.functions.expressions import listed
-from cytotally.plans.baseline import BREAKDOWNS, REPORT_SCHEMA, write_baseline
+from cytotally.plans.baseline import BREAKDOWNS, REPORT_SCHEMA, marked_counts, write_baseline
 from cytotally.plans.comparisons import comparison_table
-from cytotally.plans.distributions import OUTLIER_COLUMNS, outliers, response_boxes
-from cytotally.plans.frequencies import overview, size_of, summary_with_numbers
-from cytotally.plans.selection import frequencies, response_histogram
-from cytotally.schema import InvalidInput
+from cytotally.plans.distributions import in_plot_order, outliers, response_boxes
+from cytotally.plans.frequencies import numbered_frequencies, overview, size_of
+from cytotally.plans.selection import response_histogram
+from cytotally.schema import SUMMARY, InvalidInput
 from cytotally.sources.releases import Release, concurrently, latest_release, publishing
-from cytotally.sources.scratch import cached
 from cytotally.sources.tables import Store
 
 POPULATION_DATASETS = ("rank_tests", "boxes", "outliers")
@@ -38,15 +37,15 @@ def dashboard_datasets(
     cohort: Cohort = STUDY_COHORT,
     alpha: float = ALPHA,
 ) -> DataFrame:
-    """Publish the datasets of the three pages, and return their headline figures."""
+    """Publish the datasets of the three pages, from one read of the counts, and return their headline figures."""
     store = Store.open(spark, data_dir)
+    frequencies = numbered_frequencies(store, marked_counts(store, cohort))
     with publishing(spark, output_dir) as release:
         concurrently(
             spark,
-            lambda: release.write(summary=summary_with_numbers(store)),
-            lambda: release.write(overview=overview(store)),
-            lambda: _write_comparison(release, store, cohort, alpha),
-            lambda: write_baseline(release, store, cohort, numbered=True),
+            lambda: _write_comparison(release, frequencies.where("in_cohort"), alpha),
+            lambda: release.write(summary=frequencies.select("row_no", *SUMMARY.names), overview=overview(frequencies)),
+            lambda: write_baseline(release, store, cohort, frequencies.where("in_baseline_mean"), numbered=True),
         )
     return Dashboard(release).headlines()
 
@@ -62,12 +61,11 @@ def dashboard_dataset(
     return dashboard.population(population)[dataset] if population else dashboard.release.read(dataset)
 
 
-def _write_comparison(release: Release, store: Store, cohort: Cohort, alpha: float) -> None:
-    with cached(frequencies(store, cohort).select(*OUTLIER_COLUMNS, "basis_points")) as values:
-        histogram = response_histogram(values)
-        boxes = response_boxes(histogram)
-        release.write(boxes=boxes, rank_tests=comparison_table(histogram, alpha), cohort_size=size_of(values))
-        release.write(outliers=outliers(values, release.read("boxes", boxes.schema)))
+def _write_comparison(release: Release, observed: DataFrame, alpha: float) -> None:
+    histogram = response_histogram(observed)
+    boxes = in_plot_order(response_boxes(histogram))
+    release.write(boxes=boxes, rank_tests=comparison_table(histogram, alpha), cohort_size=size_of(observed))
+    release.write(outliers=outliers(observed, release.read("boxes", boxes.schema)))
 
 
 @dataclass(frozen=True)
@@ -79,7 +77,7 @@ class Dashboard:
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "Dashboard":
         """The datasets last published at a location."""
-        release = latest_release(spark, location)
+        release = latest_release(spark, location, holding=POPULATION_DATASETS)
         if release is None:
             raise InvalidInput(f"No dashboard has been published at {location}")
         return cls(release)

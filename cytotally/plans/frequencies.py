@@ -11,6 +11,7 @@ from cytotally.operators.normalize import join_samples
 from cytotally.operators.ordering import KEY_RANGE, number_rows, split_points, with_key_range
 from cytotally.plans.selection import cohort_counts, cohort_samples, frequencies, known_counts
 from cytotally.schema import DAY, SUMMARY
+from cytotally.sources.releases import publishing
 from cytotally.sources.tables import Store
 
 log = logging.getLogger(__name__)
@@ -40,12 +41,18 @@ def relative_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_samples(with_shares(store.counts), cohort_samples(store)).select(*FREQUENCY_COLUMNS)
 
 
-def cohort_frequencies(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
-    """The frequencies of one cohort at all timepoints. Its numbers of subjects and samples are logged."""
-    store = Store.open(spark, data_dir)
-    if log.isEnabledFor(logging.INFO):
-        log.info("The cohort has %d subjects and %d samples.", *size_of(cohort_counts(store, cohort)).first())
-    return frequencies(store, cohort).select(*FREQUENCY_COLUMNS)
+def cohort_frequencies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cohort: Cohort = STUDY_COHORT
+) -> DataFrame:
+    """The frequencies of one cohort at all timepoints, published with its numbers of subjects and samples."""
+    chosen = frequencies(Store.open(spark, data_dir), cohort).select(*FREQUENCY_COLUMNS)
+    with publishing(spark, output_dir) as release:
+        release.write(frequencies=chosen)
+        written = release.read("frequencies", chosen.schema)
+        release.write(cohort_size=size_of(written))
+    size = release.read("cohort_size", "subjects long, samples long").first()
+    log.info("The cohort has %d subjects and %d samples.", *size)
+    return written
 
 
 def cohort_size(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
@@ -55,7 +62,7 @@ def cohort_size(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY_COHOR
 
 def frequency_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows, samples, subjects and populations the frequencies cover."""
-    return overview(Store.open(spark, data_dir))
+    return overview(cohort_counts(Store.open(spark, data_dir)))
 
 
 def summary_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
@@ -71,7 +78,8 @@ def summary_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataF
 
 def numbered_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole frequency summary, numbered from 1 by sample and population for paging."""
-    return summary_with_numbers(Store.open(spark, data_dir))
+    store = Store.open(spark, data_dir)
+    return numbered_frequencies(store, known_counts(store)).select("row_no", *SUMMARY.names)
 
 
 def summary(store: Store) -> DataFrame:
@@ -79,10 +87,10 @@ def summary(store: Store) -> DataFrame:
     return frequencies(store).select(*SUMMARY.names)
 
 
-def summary_with_numbers(store: Store) -> DataFrame:
-    """The summary with ``row_no``. Ranges are cut between samples, so one sort serves totals and numbers."""
-    ranged = with_key_range(known_counts(store), "sample", split_points(store.samples, "sample"))
-    return number_rows(with_shares(ranged, [KEY_RANGE, "sample"]), SUMMARY_ORDER).select("row_no", *SUMMARY.names)
+def numbered_frequencies(store: Store, counts: DataFrame) -> DataFrame:
+    """Stored counts with their shares and ``row_no``. Ranges are cut between samples, so one sort serves both."""
+    ranged = with_key_range(counts, "sample", split_points(store.samples, "sample"))
+    return number_rows(with_shares(ranged, [KEY_RANGE, "sample"]), SUMMARY_ORDER)
 
 
 def size_of(counts: DataFrame) -> DataFrame:
@@ -91,7 +99,16 @@ def size_of(counts: DataFrame) -> DataFrame:
     return samples.agg(*named(subjects="count(DISTINCT subject)", samples="count(*)"))
 
 
-def overview(store: Store) -> DataFrame:
-    """One row: the frequencies' ``rows`` and their distinct ``samples``, ``subjects`` and ``populations``."""
-    distinct = {f"{name}s": f"count(DISTINCT {name})" for name in ("sample", "subject", "population")}
-    return cohort_counts(store).agg(*named(rows="count(*)", **distinct))
+def overview(counts: DataFrame) -> DataFrame:
+    """One row: the counts' ``rows`` and their distinct ``samples``, ``subjects`` and ``populations``.
+
+    They are reduced to a row per sample and a row per population before anything is counted as distinct.
+    """
+    reduced = counts.groupingSets([["subject", "sample"], ["population"]], "subject", "sample", "population").count()
+    figures = named(
+        rows="coalesce(sum(count) FILTER (WHERE population IS NOT NULL), 0)",
+        samples="count(sample)",
+        subjects="count(DISTINCT subject)",
+        populations="count(population)",
+    )
+    return reduced.agg(*figures)

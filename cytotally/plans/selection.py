@@ -12,6 +12,7 @@ from cytotally.operators.composition import HAS_SHARE, with_shares
 from cytotally.operators.normalize import join_samples
 from cytotally.operators.rank_tests import arm_histogram
 from cytotally.schema import TABLES
+from cytotally.sources.scratch import materialize
 from cytotally.sources.tables import Store
 
 
@@ -34,8 +35,15 @@ def known_counts(store: Store) -> DataFrame:
 
 
 def cohort_counts(store: Store, cohort: Cohort = EVERYONE, samples_where: str = "true") -> DataFrame:
-    """The counts of the cohort's samples that meet a condition, with all attributes."""
-    return join_samples(store.counts, cohort_samples(store, cohort).where(samples_where))
+    """The counts of the cohort's samples that meet a condition, with all attributes.
+
+    A cohort's samples are written down first. If they turn out to be few, Spark sends them to the counts, and the
+    counts of all other samples are never shuffled.
+    """
+    samples = cohort_samples(store, cohort).where(samples_where)
+    if not cohort:
+        return join_samples(store.counts, samples)
+    return store.counts.join(materialize(samples), "sample")
 
 
 def frequencies(store: Store, cohort: Cohort = EVERYONE, samples_where: str = "true") -> DataFrame:

@@ -73,6 +73,24 @@ def test_a_cohort_reports_its_size(spark, small_dir, caplog):
     assert "3 subjects and 4 samples" in caplog.text
 
 
+def test_a_cohort_publishes_its_size_with_logging_off(spark, small_dir, output_dir):
+    cohort_frequencies(spark, small_dir, output_dir)
+    assert rows_of(latest_release(spark, output_dir).read("cohort_size")) == [(3, 4)]
+
+
+def test_an_export_is_not_taken_for_a_load(spark, small_dir, output_dir):
+    summary_export(spark, small_dir, output_dir)
+    assert build_if_missing(spark, small_dir, output_dir).count() == 3
+    summary_export(spark, output_dir, output_dir)
+    assert summary_preview(spark, output_dir).count() == 20
+
+
+def test_the_analysis_publishes_the_outliers(spark, awkward_dir, output_dir):
+    response_analysis(spark, awkward_dir, output_dir)
+    outliers = latest_release(spark, output_dir).read("box_outliers")
+    assert_matches_sql(outliers, distributions_sql.BOX_OUTLIERS, awkward_dir)
+
+
 def test_cohorts_can_use_any_attribute(spark, small_dir):
     assert rows_of(baseline_mean_count(spark, small_dir, {"project": "p2", "age": 60}, "nk_cell")) == [(125.0,)]
     assert rows_of(baseline_mean_count(spark, small_dir, {"project": "it's unknown"})) == [(None,)]
@@ -116,6 +134,7 @@ def test_the_dashboard_is_served_from_what_was_published(spark, awkward_dir, out
     assert_matches_sql(datasets["baseline_samples"], baseline_sql.BASELINE_SAMPLES, awkward_dir)
     assert [row["row_no"] for row in dashboard.summary_rows(21, 40).collect()] == list(range(21, 41))
     chosen = dashboard.population("nk_cell")
+    assert [row["response"] for row in chosen["boxes"].collect()] == ["yes", "no"]
     assert (chosen["rank_tests"].count(), chosen["boxes"].count()) == (1, 2)
     assert_rows(dashboard_dataset(spark, output_dir, "boxes", "nk_cell"), rows_of(chosen["boxes"]))
     with pytest.raises(InvalidInput, match="rank_tests, boxes, outliers"):
