@@ -5,16 +5,21 @@ gets compared, added and grouped, and ``percentage`` is the same number as peopl
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from cytotally.functions.arithmetic import basis_points
-from cytotally.functions.expressions import all_of, named, over
+from cytotally.functions.expressions import all_of, listed, named, over
 from cytotally.operators.reshape import to_long
 from cytotally.schema import POPULATIONS
 
-# The summed counts of a wide row.
-ROW_TOTAL = "(" + " + ".join(f"coalesce({name}, 0)" for name in POPULATIONS) + ")"
+_TERMS = [f"coalesce({name}, 0)" for name in POPULATIONS]
+_DECIMAL_TOTAL = "(" + " + ".join(f"CAST({term} AS DECIMAL(20, 0))" for term in _TERMS) + ")"
+
+# The summed counts of a wide row, which is null beyond 64 bits, and the same as a double, which is never null.
+ROW_TOTAL = reduce("try_add({}, {})".format, _TERMS)
+REAL_ROW_TOTAL = f"coalesce(double({ROW_TOTAL}), double({_DECIMAL_TOTAL}))"
 
 # True for the long rows that have a share.
 HAS_SHARE = "count IS NOT NULL AND total_count != 0"
@@ -31,18 +36,28 @@ def with_shares(counts: DataFrame, sample_key: Sequence[str] = ("sample",)) -> D
     """Add each sample's ``total_count`` and each count's share of it.
 
     A sample has one row per population, so no window is larger than the panel. Filter by population only
-    afterwards, or the totals change.
+    afterwards, or the totals change. A total beyond 64 bits is null, and so are its shares.
     """
-    return with_percentage(counts.selectExpr("*", f"sum(count) {over(sample_key)} AS total_count"))
+    return with_percentage(counts.selectExpr("*", f"try_sum(count) {over(sample_key)} AS total_count"))
+
 
+def row_shares(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The counts of wide rows that have a share, in the long layout, with that ``share`` unrounded and rounded.
 
-def counts_with_row_total(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The counts of wide rows that have a share, in the long layout, with their row's total. Needs no shuffle."""
-    totalled = wide.selectExpr("*", f"{ROW_TOTAL} AS total_count").where("total_count != 0")
-    return to_long(totalled, [*keep, "total_count"]).where("count IS NOT NULL")
+    This needs no shuffle. Decimals, which are slower, are used only for the rows whose total passes 64 bits.
+    """
+    totals = named(total=ROW_TOTAL, large_total=f"if(total IS NULL, {_DECIMAL_TOTAL}, NULL)")
+    totalled = wide.select("*", *totals).where("total IS DISTINCT FROM 0")
+    shares = named(
+        share="count / coalesce(double(total), double(large_total))",
+        basis_points=f"coalesce({basis_points('count', 'total')}, {basis_points('count', 'large_total')})",
+        percentage="basis_points / 100",
+    )
+    return to_long(totalled, [*keep, "total", "large_total"]).where("count IS NOT NULL").select("*", *shares)
 
 
 def compositions(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The wide rows with five counts of 0 or more and a positive sum, each count divided by that sum."""
-    usable = all_of([*(f"{name} >= 0" for name in POPULATIONS), f"{ROW_TOTAL} > 0"])
-    return wide.where(usable).select(*keep, *named(**{name: f"{name} / {ROW_TOTAL}" for name in POPULATIONS}))
+    usable = all_of([*(f"{name} >= 0" for name in POPULATIONS), f"greatest({listed(POPULATIONS)}) > 0"])
+    totalled = wide.where(usable).selectExpr("*", f"{REAL_ROW_TOTAL} AS total")
+    return totalled.select(*keep, *named(**{name: f"{name} / total" for name in POPULATIONS}))

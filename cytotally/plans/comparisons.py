@@ -12,7 +12,7 @@ from cytotally.cohort import IN_AN_ARM, STUDY_COHORT, Cohort, at_baseline
 from cytotally.functions.arithmetic import round_half_even
 from cytotally.functions.distributions import ALPHA
 from cytotally.functions.expressions import named
-from cytotally.operators.composition import ROW_TOTAL, counts_with_row_total
+from cytotally.operators.composition import REAL_ROW_TOTAL, row_shares
 from cytotally.operators.effect_sizes import best_cutoffs, hodges_lehmann
 from cytotally.operators.keys import latest_per_key
 from cytotally.operators.load_rules import NEGATIVE_COUNT
@@ -103,9 +103,9 @@ def rank_test_unrounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sheet = read_sheet(spark, data_dir).select("sample", "response", *POPULATIONS, *SHEET_VERSION)
     latest = latest_per_key(sheet.where("sample IS NOT NULL"), ["sample"], SHEET_VERSION)
-    counts = counts_with_row_total(latest.where(f"{IN_AN_ARM} AND NOT {NEGATIVE_COUNT}"), ["response"])
-    histogram = arm_histogram(counts.selectExpr("*", "count / total_count AS share"), _POPULATION, "share")
-    points = split_points(sheet, *(f"try_divide({name}, {ROW_TOTAL})" for name in POPULATIONS))
+    observed = row_shares(latest.where(f"{IN_AN_ARM} AND NOT {NEGATIVE_COUNT}"), ["response"])
+    histogram = arm_histogram(observed, _POPULATION, "share")
+    points = split_points(sheet, *(f"try_divide({name}, {REAL_ROW_TOTAL})" for name in POPULATIONS))
     ranged = with_key_range(histogram, "value", points)
     return mann_whitney(ranged, _POPULATION).where(_BOTH_ARMS).select("population", *_TEST, *MEDIANS)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.functions.expressions import listed, named
-from cytotally.operators.composition import ROW_TOTAL
+from cytotally.operators.composition import REAL_ROW_TOTAL
 from cytotally.operators.load_rules import NEGATIVE_COUNT
 from cytotally.operators.reshape import to_long
 from cytotally.schema import INTEGER_COLUMNS, POPULATIONS, TRIAL_COLUMNS
@@ -74,8 +74,9 @@ def approx_box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The five populations are sketched side by side and only the results are unpivoted.
     """
-    usable = read_sheet(spark, data_dir).where(f"project IS NOT NULL AND NOT {NEGATIVE_COUNT} AND {ROW_TOTAL} > 0")
-    percentages = usable.select("project", *named(**{name: f"100D * {name} / {ROW_TOTAL}" for name in POPULATIONS}))
+    totalled = read_sheet(spark, data_dir).selectExpr("*", f"{REAL_ROW_TOTAL} AS total")
+    usable = totalled.where(f"project IS NOT NULL AND NOT {NEGATIVE_COUNT} AND total > 0")
+    percentages = usable.select("project", *named(**{name: f"100D * {name} / total" for name in POPULATIONS}))
     boxes = listed(
         f"struct({name!r} AS population, count({name}) AS n, min({name}) AS min_value, max({name}) AS max_value, "
         f"percentile_approx({name}, array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY}) AS quartiles)"

@@ -18,6 +18,9 @@ from cytotally.sources.releases import Release, complete_releases
 # Readers rely on this number too, so it must stay the same for the life of a journal.
 BATCHES_PER_SNAPSHOT = 32
 
+# Up to so many keys are looked up one by one. For more, the table is scanned.
+MOST_LOOKUPS = 2000
+
 
 @dataclass(frozen=True)
 class Table:
@@ -49,18 +52,23 @@ class Journal:
         return self._read(table, self.releases[-1:])
 
     def current(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows of a keyed table, or only those with one of the given keys."""
+        """The current rows of a keyed table, or only those with one of the given values of its first key column.
+
+        A few values go to the scan as a filter. Files are sorted by key, so it skips the pages that can't hold them.
+        """
         start = max((index for index, release in enumerate(self.releases) if _is_snapshot(release)), default=0)
         rows = self._read(table, self.releases[start:])
         if keys is not None:
-            rows = rows.join(keys, list(table.key), "left_semi")
+            some = [row[0] for row in keys.take(MOST_LOOKUPS + 1)]
+            few = len(some) <= MOST_LOOKUPS
+            rows = rows.where(rows[table.key[0]].isin(some)) if few else rows.join(keys, table.key[0], "left_semi")
         return rows if len(self.releases) - start <= 1 else _newest(table, rows)
 
     def upserted(self, table: Table, changes: DataFrame, release: Release) -> DataFrame:
         """What a batch has to write to bring changed rows, one per key, into a keyed table."""
         if self.releases and _is_snapshot(release):
-            return _newest(table, self.current(table).unionByName(changes))
-        return changes
+            changes = _newest(table, self.current(table).unionByName(changes))
+        return changes.sortWithinPartitions(*table.key)
 
     def _read(self, table: Table, releases: Sequence[Release]) -> DataFrame:
         if not releases:

@@ -9,7 +9,7 @@ from cytotally.cohort import IN_AN_ARM, STUDY_COHORT, Cohort, at_baseline, match
 from cytotally.functions.arithmetic import round_half_even
 from cytotally.functions.distributions import ALPHA
 from cytotally.functions.expressions import named
-from cytotally.operators.composition import counts_with_row_total, with_percentage
+from cytotally.operators.composition import row_shares
 from cytotally.operators.keys import latest_per_key
 from cytotally.operators.load_rules import NEGATIVE_COUNT, split_by_row_rules
 from cytotally.operators.normalize import join_tables, latest_samples, latest_subjects, projects_of, trial_tables
@@ -91,9 +91,9 @@ def stream_response_statistics(
 
 def _refresh_statistics(alpha: float, rows: DataFrame, before: Journal, release: Release) -> None:
     def histogram_of(wide: DataFrame) -> DataFrame:
-        return response_histogram(with_percentage(counts_with_row_total(wide.where(IN_AN_ARM), ["response"])))
+        return response_histogram(row_shares(wide.where(IN_AN_ARM), ["response"]))
 
-    held = before.current(LATEST_ROWS, rows.select("sample").distinct())
+    held = before.current(LATEST_ROWS, rows.select("sample"))
     with cached(latest_per_key(rows.unionByName(held), ["sample"], SHEET_VERSION)) as winners:
         histogram = (
             before.last(HISTOGRAM)
@@ -161,7 +161,7 @@ def stream_outlier_alerts(
             fixed.write(limits=boxes.select(*group, "lower_limit", "upper_limit"))
 
     rows = read_stream(spark, data_dir, "sample_sheet", pace)
-    arriving = with_percentage(counts_with_row_total(rows, ["row_id", "sample", "sample_type"]))
+    arriving = row_shares(rows, ["row_id", "sample", "sample_type"])
     alerts = beyond_limits(arriving, fixed.read("limits", _LIMITS), group).select(
         "row_id", "population", "sample", "sample_type", "percentage", "lower_limit", "upper_limit"
     )

@@ -12,7 +12,7 @@ from cytotally.operators.keys import upsert
 from cytotally.operators.reshape import to_long
 from cytotally.schema import POPULATIONS, READING_VERSION, SUMMARY
 from cytotally.sources.journal import Journal, Table
-from cytotally.sources.releases import Release
+from cytotally.sources.releases import Release, supplementing
 from cytotally.sources.scratch import cached
 from cytotally.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
 
@@ -115,7 +115,7 @@ def stream_incomplete_samples(
 
     Time is the latest arrival seen. A sample waits until its day has passed and then gets an alert, which is
     updated when it completes, or withdrawn if readings that were in time turn up. Returns the standing alerts;
-    with ``feed_ended`` nothing more can come, so the samples still waiting are among them.
+    with ``feed_ended`` nothing more can come, so the samples still waiting get theirs too.
     """
     arrivals = {name: f"min(received_at) FILTER (WHERE population = {name!r} AND count >= 0)" for name in POPULATIONS}
     overdue = listed(
@@ -135,8 +135,18 @@ def stream_incomplete_samples(
         .select("sample", "first_received_at", *progress, "now")
     )
     journal = run_stream(samples, _raise_alerts, output_dir, pace)
-    alerts = journal.current(ALERTS).where("size(missing) > 0").drop("batch")
-    return alerts.union(journal.last(WAITING)) if feed_ended else alerts
+    if feed_ended and not journal.last(WAITING).isEmpty():
+        journal = _end_waiting(journal)
+    return journal.current(ALERTS).where("size(missing) > 0").drop("batch")
+
+
+def _end_waiting(journal: Journal) -> Journal:
+    """Add to the last batch an alert for each sample that is still waiting."""
+    waiting = journal.last(WAITING)
+    with supplementing(journal.releases[-1]) as release:
+        alerts = journal.upserted(ALERTS, waiting.selectExpr("*", f"{release.number}L AS batch"), release)
+        release.write(alerts=alerts, waiting=waiting.limit(0), clock=journal.last(CLOCK))
+    return Journal(journal.spark, [*journal.releases, release])
 
 
 def _raise_alerts(samples: DataFrame, before: Journal, release: Release) -> None:
@@ -146,7 +156,8 @@ def _raise_alerts(samples: DataFrame, before: Journal, release: Release) -> None
         due = f"unix_micros(first_received_at) + {SAMPLE_WAIT} < {clock}"
         open_samples = upsert(before.last(WAITING), samples, ["sample"])
         lacking = open_samples.where("size(missing) > 0")
-        withdrawn = samples.drop("now").where("size(missing) = 0").join(before.current(ALERTS), "sample", "left_semi")
+        in_time = samples.drop("now").where("size(missing) = 0")
+        withdrawn = in_time.join(before.current(ALERTS, in_time.select("sample")), "sample", "left_semi")
         changes = lacking.where(due).union(withdrawn).selectExpr("*", f"{release.number}L AS batch")
         release.write(
             alerts=before.upserted(ALERTS, changes, release),

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.functions.expressions import named
 from cytotally.schema import TABLES, InvalidInput
 from cytotally.sources.filesystem import is_file, names_in
 from cytotally.sources.journal import Journal, batches_dir
@@ -24,6 +23,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LANES = 64
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -55,12 +56,10 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace = CATC
 def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it, however late a copy comes.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them before the
-    shuffle, and a row is new if the first and the last batch that saw it have the same start time.
+    Copies are first thinned out in several lanes, so that those of a hot row don't all go to one task.
     """
-    stamped = stream.selectExpr("*", "current_timestamp() AS batch_time")
-    seen = stamped.groupBy(*columns).agg(*named(is_new="min(batch_time) = max(batch_time)"))
-    return seen.where("is_new").drop("is_new")
+    in_lanes = stream.selectExpr(*columns, f"spark_partition_id() % {_LANES} AS _lane")
+    return in_lanes.dropDuplicates([*columns, "_lane"]).dropDuplicates(list(columns)).drop("_lane")
 
 
 def run_stream(stream: DataFrame, step: Step, output_dir: str | None, pace: Pace = CATCH_UP) -> Journal:

@@ -105,6 +105,28 @@ def test_an_alert_is_raised_after_a_day_then_updated_or_withdrawn(spark, tmp_pat
     assert settled == {"late": (["monocyte"], completion["received_at"])}
 
 
+def test_the_end_of_the_feed_stores_alerts_for_the_samples_still_waiting(spark, tmp_path, output_dir):
+    def stored_after(number, names):
+        feed = [reading(10 * number + place, "s1", name, 5) for place, name in enumerate(names)]
+        write_table(tmp_path / "count_feed.parquet" / f"{number}.parquet", "count_feed", feed)
+        readings.stream_incomplete_samples(spark, str(tmp_path), output_dir)
+        return rows_of(Journal.open(spark, output_dir).current(readings.ALERTS).select("sample", "missing"))
+
+    assert stored_after(0, POPULATIONS[:3]) == [("s1", ["monocyte", "nk_cell"])]
+    assert stored_after(1, ["nk_cell"]) == [("s1", ["monocyte"])]
+
+
+def test_a_small_batch_looks_its_keys_up_in_the_stored_state(spark, awkward_dir, output_dir, monkeypatch, capsys):
+    deliveries.stream_response_statistics(spark, awkward_dir, output_dir)
+    state = Journal.open(spark, output_dir)
+    keys = state.current(deliveries.LATEST_ROWS).select("sample").orderBy("sample").limit(3)
+    looked_up = state.current(deliveries.LATEST_ROWS, keys)
+    looked_up.explain()
+    assert "PushedFilters: [In(sample" in capsys.readouterr().out
+    monkeypatch.setattr(journal, "MOST_LOOKUPS", 2)
+    assert_rows(state.current(deliveries.LATEST_ROWS, keys), rows_of(looked_up))
+
+
 def test_a_watching_stream_takes_in_files_that_come_later(spark, tmp_path, output_dir):
     def deliver_and_wait(number):
         write_table(tmp_path / "upload", "count_feed", [reading(number, "s1", "b_cell", 10 * number)])
