@@ -1,7 +1,9 @@
 """K-means clustering that gives the same grouping however the data is partitioned.
 
-All points are first counted into a coarse grid. Many starts are tried on that summary, where they cost next to
-nothing, and the best is refined by Lloyd's passes over the full data, of which a few then suffice.
+The points are summarized by a coreset (Bachem, Lucic and Krause, 2017): a small weighted sample in which a point is
+the likelier the more it could add to the cost, so that neither extreme points nor dense clusters are missed. Many
+starts are tried on that summary, where they cost next to nothing, and the best is refined by Lloyd's passes over
+the full data, of which a few then suffice.
 """
 
 from collections.abc import Sequence
@@ -11,9 +13,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from cytotally.functions.expressions import listed, named
+from cytotally.sources.scratch import cached
 
-_MOST_GRID_CELLS = 2**20
-_STARTS = 12
+_CORESET_SIZE = 8000
+_STARTS = 24
 _MOST_PASSES = 200
 
 # Refinement ends once at most this share of the points is nearer to another cluster's mean than to its own.
@@ -37,10 +40,10 @@ class Clustering:
 
 def fit_kmeans(points: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> Clustering:
     """Find ``k`` clusters, or one per distinct point if there are fewer. The points are read in every pass."""
-    cells, weights = _grid_summary(points, features)
-    if not len(cells):
-        return Clustering(features, cells, cells, [])
-    centres = _best_start(cells, weights, k, np.random.default_rng(seed))
+    with cached(points.groupBy(*features).agg(*named(copies="count(*)"))) as distinct:
+        centres = _start(distinct, features, k, seed)
+    if not len(centres):
+        return Clustering(features, centres, centres, [])
     clustering = None
     for _ in range(_MOST_PASSES):
         centres = _top_up(points, features, centres, k)
@@ -79,24 +82,36 @@ def _nearest(features: Sequence[str], centres: np.ndarray) -> str:
     return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
-def _grid_summary(points: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and number of the points in each occupied cell of a grid of fixed size over their bounding box."""
-    box = points.agg(
-        *named(
-            corner=f"array({listed(f'min({name})' for name in features)})",
-            side=f"array_max(array({listed(f'max({name}) - min({name})' for name in features)}))",
-        )
-    ).first()
-    if box["side"] is None:
-        return np.empty((0, len(features))), np.empty(0)
-    width = (box["side"] or 1.0) / (int(_MOST_GRID_CELLS ** (1 / len(features))) - 1)
-    cell = {f"cell_{name}": f"floor(({name} - {low!r}D) / {width!r}D)" for name, low in zip(features, box["corner"])}
-    cells = sorted(points.groupBy(*named(**cell)).agg(*named(mean=_mean(features), size="count(*)")).collect())
-    return np.array([row["mean"] for row in cells]), np.array([row["size"] for row in cells], dtype=float)
+def _start(distinct: DataFrame, features: Sequence[str], k: int, seed: int) -> np.ndarray:
+    """Good centres for distinct points with their number of ``copies``; none without points.
+
+    A coreset is accurate in proportion to the cost of the centres that it is drawn around. So it is drawn around
+    the mean first, and then around each better set of centres for as long as that halves the cost.
+    """
+    mean = distinct.selectExpr(*(f"round(sum({name} * copies) / sum(copies), 12)" for name in features)).first()
+    if mean[0] is None:
+        return np.empty((0, len(features)))
+    centres, best, least_cost = np.array([mean]), None, np.inf
+    while True:
+        gap = f"array_min({_squared_distances(features, centres)})"
+        placed = distinct.select("*", *named(cluster=_nearest(features, centres), gap=gap))
+        clusters = placed.groupBy("cluster").agg(*named(size="sum(copies)", cost="sum(copies * gap)")).collect()
+        cost = sum(row["cost"] for row in clusters)
+        if not 0 < cost < least_cost / 2:
+            return centres if cost < least_cost else best
+        best, least_cost = centres, cost
+
+        # Half of the draws go by cost, and the other half to the clusters in equal parts.
+        sizes = listed(f"{row['cluster']}, {row['size'] * len(clusters)}D" for row in clusters)
+        chance = f"least(1D, {_CORESET_SIZE // 2} * copies * (gap / {cost!r}D + 1 / map({sizes})[cluster]))"
+        lot = f"shiftrightunsigned(xxhash64({seed}, {listed(features)}), 11) / {2**53}"
+        drawn = placed.where(f"{lot} < {chance}").selectExpr(*features, f"copies / {chance}")
+        coreset = np.array(sorted(drawn.collect()))
+        centres = _best_start(coreset[:, :-1], coreset[:, -1], k, np.random.default_rng(seed))
 
 
 def _best_start(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several weighted k-means++ runs on the grid summary."""
+    """The best of several weighted k-means++ runs on a coreset."""
     if len(cells) <= k:
         return cells
 

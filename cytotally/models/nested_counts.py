@@ -7,8 +7,13 @@ Each population has its own three coefficients, and all share the random terms.
 to their size, far beyond counting noise, and a Poisson model would let one absurd count decide its fit.
 
 The fit is feasible generalized least squares: ordinary least squares first, then the variances by the method of
-moments, and then one weighted solve. Nesting lets the covariance be inverted level by level, so each step
-only adds up sums per subject and per project. The counts themselves are read once.
+moments, and then the weighted equations. Nesting lets the covariance be inverted level by level, so each step only
+adds up sums per subject, per project and per population. The counts themselves are read once.
+
+There may be any number of populations: they stay rows of a table, and the equations are solved by conjugate gradients.
+Their preconditioner is the same model with a fixed number of *slots*, where the most observed populations have one
+each and all others share the last. It also gives the standard errors. Those are exact while no slot is shared, and
+then its solution is exact too, so that no further pass is needed.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,30 +22,33 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from cytotally.functions.arrays import constant_array, sum_arrays
 from cytotally.functions.expressions import listed, named
-from cytotally.schema import InvalidInput
-from cytotally.sources.scratch import materialize
+from cytotally.functions.matrices import dot, inverse, plus, times
+from cytotally.operators.keys import join_summary
+from cytotally.sources.scratch import ScratchTable, materialize
 
 TERMS = ("intercept", "response_effect", "time_effect")
 
-# The equations have a row and a column per coefficient, so the panel must be of a sensible size.
-MOST_POPULATIONS = 500
+_SLOTS = 16
+_MOST_PASSES = 500
+
+# The passes end when the coefficients, all together, are within this many standard errors of the solution.
+_TOLERANCE = 1e-4
 
 # A cell holds one subject's counts of one population. These are its sums of the three terms' regressors.
-_CELL_TERMS = ("n", "n * responder", "t")
+_REGRESSORS = "array(double(n), double(n * responder), t)"
 
 
 @dataclass(frozen=True)
 class CountModel:
-    """Coefficients and standard errors by population and term, NaN where not estimable, and the three variances."""
+    """The three variances, and per population ``n`` and each term's ``coefficients`` and standard ``errors``.
+
+    Both are null for a term that isn't estimable.
+    """
 
-    populations: Sequence[str]
-    observations: Sequence[int]
-    coefficients: np.ndarray
-    standard_errors: np.ndarray
+    estimates: DataFrame
     project_variance: float
     subject_variance: float
     residual_variance: float
@@ -56,77 +64,99 @@ def fit_nested_counts(counts: DataFrame, day: str) -> CountModel | None:
             *named(t="sum(t)", y="sum(y)", tt="sum(t * t)", ty="sum(t * y)", yy="sum(y * y)"),
         )
     )
-    panel = _panel_sums(cells)
-    if not panel:
+    panel = _with_slot(materialize(_ordinary_fits(cells)))
+    totals = named(populations="count(*)", n="sum(n)", squares="sum(squares)")
+    slots = sorted(panel.groupBy("slot").agg(*totals, sum_arrays("products")).collect())
+    if not slots:
         return None
-    populations, observations = [row["population"] for row in panel], [row["n"] for row in panel]
-    estimable = np.array([row["estimable"] for row in panel]).ravel()
-    products = _cross_products(panel)
+    observations, squares = (sum(slot[name] for slot in slots) for name in ("n", "squares"))
 
-    # With the value as the last regressor, a residual is the product of the regressors and this contrast.
-    contrast = np.append(-np.nan_to_num(_solve(products, estimable)[0]), 1)
-    subjects = _subject_sums(cells, populations, contrast)
+    subjects = materialize(_subject_sums(cells, panel, len(slots)))
     within_projects = _scatter(subjects, ["project"])
-    freedom = sum(observations) - within_projects["units"]
-    squares = float(contrast @ products @ contrast)
-    residual_variance = (squares - within_projects["explained"]) / freedom if freedom else squares / sum(observations)
+    freedom = observations - within_projects["units"]
+    residual_variance = (squares - within_projects["explained"]) / freedom if freedom else squares / observations
     residual_variance = max(residual_variance, 1e-9)
-
     subject_variance = _level_variance(within_projects, residual_variance)
     subject_parts, projects = _absorb(subjects, subject_variance / residual_variance, ["project"])
     project_variance = _level_variance(_scatter(projects, []), residual_variance)
     project_parts, _ = _absorb(projects, project_variance / residual_variance, [])
 
-    shared = _gram_matrix(subject_parts.union(project_parts), len(products))
-    coefficients, variances = (values.reshape(-1, len(TERMS)) for values in _solve(products - shared, estimable))
-    errors = np.sqrt(residual_variance * variances)
-    return CountModel(
-        populations, observations, coefficients, errors, project_variance, subject_variance, residual_variance
-    )
+    # The slots' cross products, and what the random terms take from them. The residual is the last regressor.
+    by_slot = np.reshape([slot["products"] for slot in slots], (-1, len(TERMS), len(TERMS)))
+    plain = np.einsum("sij,st->sitj", by_slot, np.eye(len(slots))).reshape(len(slots) * len(TERMS), -1)
+    shared = _gram_matrix(subject_parts.union(project_parts), len(plain) + 1)
+    covariance = _pseudo_inverse(plain - shared[:-1, :-1])
+    coupling = covariance - _pseudo_inverse(plain)
 
+    panel = _with_slot_terms(panel, "shift", -covariance @ shared[:-1, -1])
+    panel = _updated(panel, beta=plus("beta", "shift")).drop("shift")
+    if slots[-1]["populations"] > 1:
+        ratios = subject_variance / residual_variance, project_variance / residual_variance
+        panel = _conjugate_gradients(cells, panel, ratios, coupling, _TOLERANCE**2 * residual_variance)
 
-def _panel_sums(cells: DataFrame) -> list[Row]:
-    """Per population, the cross ``products`` of (1, responder, day, value) and which terms are ``estimable``."""
+    def per_term(value: str) -> str:
+        return f"transform(estimable, (flag, i) -> if(flag = 1, {value}, NULL))"
+
+    error = f"sqrt({residual_variance!r}D * (own_covariance[{len(TERMS) + 1} * i] + added[i]))"
+    estimates = _with_slot_terms(panel, "added", coupling.diagonal())
+    estimates = estimates.select("population", "n", *named(coefficients=per_term("beta[i]"), errors=per_term(error)))
+    return CountModel(estimates, project_variance, subject_variance, residual_variance)
+
+
+def _ordinary_fits(cells: DataFrame) -> DataFrame:
+    """Per population: which terms are ``estimable``, their cross ``products``, and the least-squares ``beta``.
+
+    A term that isn't estimable has zeros throughout, also in ``own_covariance``, the inverse of the products.
+    """
 
     def days_vary(arm: int) -> str:
         return f"min(first_day) FILTER (WHERE responder = {arm}) < max(last_day) FILTER (WHERE responder = {arm})"
 
-    rows = (
-        ("n", "n * responder", "t", "y"),
-        ("n * responder", "n * responder", "t * responder", "y * responder"),
-        ("t", "t * responder", "tt", "ty"),
-        ("y", "y * responder", "ty", "yy"),
-    )
-    sums = named(
-        n="sum(n)",
-        products=f"array({listed(f'sum({product})' for row in rows for product in row)})",
-        estimable=f"array(true, min(responder) < max(responder), coalesce({days_vary(0)} OR {days_vary(1)}, false))",
+    def sums(*terms: str) -> str:
+        return f"array({listed(f'double(sum({term}))' for term in terms)})"
+
+    def masked(matrix: str, otherwise: str = "0D") -> str:
+        return f"transform({matrix}, (x, i) -> if(estimable[int(i div 3)] * estimable[i % 3] = 1, x, {otherwise}))"
+
+    varies = ("true", "min(responder) < max(responder)", f"{days_vary(0)} OR {days_vary(1)}")
+    responding, their_days = "n * responder", "t * responder"
+    products = (*("n", responding, "t"), *(responding, responding, their_days), *("t", their_days, "tt"))
+    fits = cells.groupBy("population").agg(
+        *named(n="sum(n)", squares="sum(yy)", products=sums(*products), moments=sums("y", "y * responder", "ty")),
+        *named(estimable=f"array({listed(f'if({condition}, 1D, 0D)' for condition in varies)})"),
     )
-    panel = cells.groupBy("population").agg(*sums).take(MOST_POPULATIONS + 1)
-    if len(panel) > MOST_POPULATIONS:
-        raise InvalidInput(f"More than {MOST_POPULATIONS} populations can't be modelled jointly.")
-    return sorted(panel)
-
-
-def _cross_products(panel: Sequence[Row]) -> np.ndarray:
-    """The cross products of all populations' regressors, with the value last."""
-    products = np.zeros((len(TERMS) * len(panel) + 1,) * 2)
-    for index, row in enumerate(panel):
-        slots = [*range(len(TERMS) * index, len(TERMS) * (index + 1)), -1]
-        products[np.ix_(slots, slots)] += np.reshape(row["products"], (len(slots), len(slots)))
-    return products
-
-
-def _subject_sums(cells: DataFrame, populations: Sequence[str], contrast: np.ndarray) -> DataFrame:
-    """The lowest level's units: each has a ``weight``, a summed ``residual``, and its regressors' sums ``x_<i>``."""
-    terms = [f"sum(if(slot = {slot}, {term}, 0D))" for slot in range(len(populations)) for term in _CELL_TERMS]
-    sums = {f"x_{index}": term for index, term in enumerate([*terms, "sum(y)"])}
-    fitted = " + ".join(f"contrast[{len(TERMS)} * slot + {index}] * {term}" for index, term in enumerate(_CELL_TERMS))
-    slot = F.array_position(constant_array(populations, "string"), F.col("population")).cast("int") - 1
+    fits = _updated(fits, products=masked("products"), regular=masked("products", "if(i % 4 = 0, 1D, 0D)"))
+    fits = _updated(fits, own_covariance=masked(inverse("regular"))).drop("regular")
+    fits = _updated(fits, beta=times("own_covariance", "moments"))
+    return _updated(fits, squares=f"squares - {dot('beta', 'moments')}")
+
+
+def _with_slot(panel: DataFrame) -> DataFrame:
+    most_observed = panel.orderBy(panel["n"].desc(), "population").select("population").take(_SLOTS - 1)
+    listing = panel.withColumn("names", constant_array((row[0] for row in most_observed), "string"))
+    slot = "int(coalesce(nullif(array_position(names, population), 0) - 1, size(names)))"
+    return _updated(listing, slot=slot).drop("names")
+
+
+def _with_slot_terms(panel: DataFrame, name: str, values: np.ndarray) -> DataFrame:
+    """Give each population the values that its slot has for its estimable terms."""
+    own = f"transform(estimable, (flag, i) -> flag * {name}[{len(TERMS)} * slot + i])"
+    return _updated(panel.withColumn(name, constant_array(values.tolist(), "double")), **{name: own})
+
+
+def _updated(rows: DataFrame, **columns: str) -> DataFrame:
+    return rows.select(*(name for name in rows.columns if name not in columns), *named(**columns))
+
+
+def _subject_sums(cells: DataFrame, panel: DataFrame, num_slots: int) -> DataFrame:
+    """The lowest level's units: each has a ``weight``, a summed ``residual``, and per slot its regressors' sums."""
+    terms = [f"sum(if(slot = {slot}, x[{i}] * estimable[{i}], 0D))" for slot in range(num_slots) for i in range(3)]
+    sums = {f"x_{index}": term for index, term in enumerate(terms)}
     return (
-        cells.withColumns({"slot": slot, "contrast": constant_array(contrast.tolist(), "double")})
+        cells.selectExpr("*", f"{_REGRESSORS} AS x")
+        .join(panel.select("population", "slot", "estimable", "beta"), "population")
         .groupBy("project", "subject")
-        .agg(*named(weight="double(sum(n))", residual=f"sum(y + {fitted})", **sums))
+        .agg(*named(weight="double(sum(n))", residual=f"sum(y - {dot('x', 'beta')})", **sums))
     )
 
 
@@ -156,10 +186,10 @@ def _absorb(units: DataFrame, ratio: float, parent: Sequence[str]) -> tuple[Data
 
     Gives the vectors whose outer products the cross products lose, and the units of the next level up.
     """
-    regressors = [name for name in units.columns if name.startswith("x_")]
+    regressors = [*(name for name in units.columns if name.startswith("x_")), "residual"]
     shrunk = units.selectExpr("*", f"1 / (1 + {ratio!r}D * weight) AS shrink")
     parts = shrunk.selectExpr(f"transform(array({listed(regressors)}), x -> x * sqrt({ratio!r}D * shrink)) AS vector")
-    sums = {name: f"sum(shrink * {name})" for name in ("weight", "residual", *regressors)}
+    sums = {name: f"sum(shrink * {name})" for name in ("weight", *regressors)}
     return parts, shrunk.groupBy(*parent).agg(*named(**sums))
 
 
@@ -177,13 +207,55 @@ def _gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
     return np.reshape(total["gram"], (width, width))
 
 
-def _solve(products: np.ndarray, estimable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Least-squares coefficients, and their variances per unit of residual variance; NaN where not estimable."""
-    equations = products[:-1][estimable]
-    information = equations[:, :-1][:, estimable]
-    scale = np.sqrt(np.outer(information.diagonal(), information.diagonal()))
+def _pseudo_inverse(products: np.ndarray) -> np.ndarray:
+    """The inverse of cross products, with zeros for the terms that have none."""
+    lengths = np.sqrt(np.where(products.diagonal() > 0, products.diagonal(), 1))
+    scale = np.outer(lengths, lengths)
     # Not np.linalg.inv: OpenBLAS's threaded LU can deadlock in a process that has forked, as PySpark's has.
-    inverse = np.linalg.pinv(information / scale, hermitian=True) / scale
-    coefficients, variances = np.full((2, len(estimable)), np.nan)
-    coefficients[estimable], variances[estimable] = inverse @ equations[:, -1], inverse.diagonal()
-    return coefficients, variances
+    return np.linalg.pinv(products / scale, hermitian=True) / scale
+
+
+def _conjugate_gradients(
+    cells: DataFrame, panel: DataFrame, ratios: tuple[float, float], coupling: np.ndarray, tolerance: float
+) -> DataFrame:
+    """Improve each population's ``beta`` until the weighted equations hold. ``slack`` is how far they are off."""
+    state = ScratchTable()
+    panel = _with_absorbed(cells, panel, ratios, "beta", f"y - {dot('x', 'beta')}")
+    slack = plus(plus("moments", times("products", "beta"), -1), "absorbed", -1)
+    panel = state.replace(_updated(panel, slack=slack, direction="array(0D, 0D, 0D)").drop("absorbed"))
+    previous_gap = np.inf
+    for _ in range(_MOST_PASSES):
+        panel = _updated(panel, own_step=times("own_covariance", "slack"))
+        slots = panel.groupBy("slot").agg(sum_arrays("slack"), *named(gap=f"sum({dot('slack', 'own_step')})"))
+        _, slacks, gaps = zip(*sorted(slots.collect()))
+        shared_step = coupling @ np.ravel(slacks)
+        gap = sum(gaps) + np.ravel(slacks) @ shared_step
+        if gap <= tolerance:
+            return panel
+
+        direction = plus(plus("own_step", "shared_step"), "direction", gap / previous_gap)
+        panel = _updated(_with_slot_terms(panel, "shared_step", shared_step), direction=direction)
+        panel = _with_absorbed(cells, panel, ratios, "direction", dot("x", "direction"))
+        panel = _updated(panel, pull=plus(times("products", "direction"), "absorbed", -1))
+        panel = state.replace(panel.drop("absorbed"))
+        length = gap / panel.selectExpr(f"sum({dot('direction', 'pull')})").first()[0]
+        panel = _updated(panel, beta=plus("beta", "direction", length), slack=plus("slack", "pull", -length))
+        previous_gap = gap
+    raise ArithmeticError(f"The count model did not settle in {_MOST_PASSES} passes.")
+
+
+def _with_absorbed(cells: DataFrame, panel: DataFrame, ratios: tuple[float, float], uses: str, value: str) -> DataFrame:
+    """Fit the random terms to a value per cell, and add their cross products with each population's regressors."""
+    of_subject, of_project = (f"{ratio!r}D" for ratio in ratios)
+    cells = cells.selectExpr("*", f"{_REGRESSORS} AS x")
+    subjects = (
+        cells.join(panel.select("population", uses), "population")
+        .groupBy("project", "subject")
+        .agg(*named(weight="sum(n)", total=f"sum({value})", shrink=f"1 / (1 + {of_subject} * weight)"))
+    )
+    project_term = f"{of_project} * sum(shrink * total) / (1 + {of_project} * sum(shrink * weight))"
+    terms = join_summary(subjects, subjects.groupBy("project").agg(*named(term=project_term)), ["project"])
+    terms = terms.selectExpr("project", "subject", f"shrink * ({of_subject} * total + term) AS term")
+    absorbed = named(absorbed=f"array({listed(f'sum(x[{i}] * term)' for i in range(len(TERMS)))})")
+    sums = join_summary(cells, terms, ["project", "subject"]).groupBy("population").agg(*absorbed)
+    return _updated(panel.join(sums, "population"), absorbed="zip_with(absorbed, estimable, (x, flag) -> x * flag)")

@@ -1,7 +1,5 @@
 """Models of response and of sample make-up."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.cohort import IN_AN_ARM, STUDY_COHORT, Cohort, at_baseline
@@ -19,7 +17,7 @@ from cytotally.plans.selection import arm_shares, cohort_counts, shares
 from cytotally.schema import DAY, POPULATIONS, InvalidInput
 from cytotally.sources.local import small_table
 from cytotally.sources.releases import latest_release, publishing
-from cytotally.sources.scratch import cached, materialize
+from cytotally.sources.scratch import materialize
 from cytotally.sources.tables import Store, read_sheet
 
 _LABEL = "int(response = 'yes') AS label"
@@ -39,17 +37,14 @@ def count_mixed_model(spark: SparkSession, data_dir: str, cohort: Cohort = STUDY
     non-responders'. An effect that the data can't identify is null. The three variances are shared by all rows.
     """
     counts = cohort_counts(Store.open(spark, data_dir), cohort, f"{IN_AN_ARM} AND {DAY} IS NOT NULL")
-    rows = []
-    if model := fit_nested_counts(counts.where("count >= 0"), DAY):
-        variances = (model.project_variance, model.subject_variance, model.residual_variance)
-        fits = zip(model.populations, model.observations, model.coefficients, model.standard_errors)
-        rows = [
-            (population, n, *(None if math.isnan(x) else x for x in (*coefficients, *errors[1:])), *variances)
-            for population, n, coefficients, errors in fits
-        ]
     numbers = ("intercept", "response_effect", "time_effect", "response_se", "time_se")
     shared = ("project_variance", "subject_variance", "residual_variance")
-    estimates = small_table(spark, rows, f"population string, n long, {_doubles(*numbers, *shared)}")
+    if model := fit_nested_counts(counts.where("count >= 0"), DAY):
+        own = dict(zip(numbers, ("coefficients[0]", "coefficients[1]", "coefficients[2]", "errors[1]", "errors[2]")))
+        variances = {name: f"{getattr(model, name)!r}D" for name in shared}
+        estimates = model.estimates.select("*", *named(**own, **variances))
+    else:
+        estimates = small_table(spark, [], f"population string, n long, {_doubles(*numbers, *shared)}")
     judgement = named(
         response_ratio="exp(response_effect)",
         response_p_value=normal_two_sided("try_divide(response_effect, response_se)"),
@@ -62,22 +57,25 @@ def response_classifier(
 ) -> DataFrame:
     """Learn a logistic model of response from baseline percentages, publish it, and score every cohort subject.
 
-    If either response is absent there is nothing to learn: nothing is published and all probabilities are null.
+    If either response is absent there is nothing to learn: all probabilities are null, and an empty model is
+    published, so that an older one isn't used by mistake.
     """
     subjects = materialize(_baseline_profiles(Store.open(spark, data_dir), cohort))
     [model] = fit_logistic(subjects.where(IN_AN_ARM).selectExpr("*", _LABEL, "0 AS model"), POPULATIONS)
-    if model:
-        with publishing(spark, output_dir) as release:
-            release.write(model=model.to_table(spark))
+    with publishing(spark, output_dir) as release:
+        release.write(model=model.to_table(spark) if model else small_table(spark, [], _doubles("intercept")))
     return _scored(subjects, model)
 
 
 def score_subjects(spark: SparkSession, data_dir: str, model_dir: str, cohort: Cohort = STUDY_COHORT) -> DataFrame:
     """Score the cohort's subjects with a model that ``response_classifier`` published earlier."""
-    release = latest_release(spark, model_dir)
+    release = latest_release(spark, model_dir, holding=["model"])
     if release is None:
         raise InvalidInput(f"No model has been published at {model_dir}")
-    model = LogisticModel.from_table(release.read("model"))
+    saved = release.read("model")
+    if saved.isEmpty():
+        raise InvalidInput(f"The last training at {model_dir} lacked one of the two responses, and gave no model.")
+    model = LogisticModel.from_table(saved)
     return _scored(_baseline_profiles(Store.open(spark, data_dir), cohort), model)
 
 
@@ -91,12 +89,10 @@ def cross_project_validation(
     examples = materialize(_baseline_profiles(Store.open(spark, data_dir), cohort).where(IN_AN_ARM))
     projects = examples.select("project").distinct()
     numbered = number_rows(with_key_range(projects, "project", split_points(examples, "project")), ["project"])
-    dealt = examples.join(numbered, "project").selectExpr(
-        "project", *POPULATIONS, _LABEL, f"int((row_no - 1) % {folds:d}) AS fold"
-    )
-    with cached(dealt):
-        training = dealt.selectExpr("*", f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS model")
-        models = fit_logistic(training, POPULATIONS, folds)
+    fold = f"int((row_no - 1) % {folds:d}) AS fold"
+    dealt = materialize(examples.join(numbered, "project").selectExpr("project", *POPULATIONS, _LABEL, fold))
+    training = dealt.selectExpr("*", f"explode(array_remove(sequence(0, {folds - 1}), fold)) AS model")
+    models = fit_logistic(training, POPULATIONS, folds)
     log_odds = f"array({listed(model.log_odds if model else 'double(NULL)' for model in models)})[fold]"
     figures = named(
         num_projects="count(DISTINCT project)",
