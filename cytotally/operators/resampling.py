@@ -2,7 +2,8 @@
 
 Rows are not copied once per replicate. Subjects are hashed into blocks; each replicate's draws are shared out
 between the blocks with the exact multinomial or hypergeometric law; and one task runs all replicates of a block.
-Random streams are seeded by group and block, so retries and reruns give the same numbers on any cluster.
+Blocks are sized per group and random streams are seeded by group and block, so a group gets the same numbers
+in retries and reruns, on any cluster, and whatever other groups there are.
 """
 
 import math
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from cytotally.functions.arrays import sum_arrays
 from cytotally.functions.expressions import named
+from cytotally.operators.keys import join_summary
 from cytotally.operators.rank_tests import with_centred_rank
 from cytotally.sources.scratch import materialize
 
@@ -44,7 +46,7 @@ def permutation_test(
     """
     ranked = with_centred_rank(rows.selectExpr("*", "1L AS n"), groups, value, "rank")
     scores = materialize(ranked.groupBy(*groups, "response", "subject").agg(*named(score="sum(rank)")))
-    scores, num_blocks = _with_block(scores, rows_per_block)
+    scores, num_blocks = _with_block(scores, groups, rows_per_block)
     blocks = scores.groupBy(*groups, "block").agg(*named(subjects="count(*)", draws="count_if(response = 'yes')"))
     quotas = _quotas(blocks, groups, num_blocks, split_without_replacement, replicates, seed)
 
@@ -80,11 +82,11 @@ def bootstrap_median_difference(
 
     Gives ``subjects_yes``, ``subjects_no``, that ``difference``, and ``low`` and ``high``, its 95% interval
     from resampling each arm's subjects. To keep the shuffle small, blocks first lump together the values far
-    from their median. Should any resampled median fall among lumped values, the run is repeated without lumping.
+    from their median. Should any resampled median fall among lumped values, the run is repeated with less lumping.
     """
     arms = [*groups, "response"]
     cells = materialize(rows.groupBy(*arms, "subject", *named(value=value)).agg(*named(n="count(*)")))
-    cells, num_blocks = _with_block(cells, rows_per_block)
+    cells, num_blocks = _with_block(cells, arms, rows_per_block)
     blocks = cells.groupBy(*arms, "block").agg(*named(subjects="count(DISTINCT subject)", draws="subjects"))
     quotas = _quotas(blocks, arms, num_blocks, split_with_replacement, replicates, seed)
 
@@ -107,8 +109,10 @@ def bootstrap_median_difference(
             .applyInPandas(summarize, _schema(cells, groups, result))
         )
 
-    intervals = materialize(attempt(_MEDIAN_REACH))
-    return (intervals if intervals.where("NOT exact").isEmpty() else attempt(math.inf)).drop("exact")
+    reach = _MEDIAN_REACH
+    while not (intervals := materialize(attempt(reach))).where("NOT exact").isEmpty():
+        reach *= 4
+    return intervals.drop("exact")
 
 
 def _resampled_histograms(
@@ -174,13 +178,16 @@ def split_without_replacement(random: np.random.Generator, draws: np.ndarray, si
     return taken
 
 
-def _with_block(rows: DataFrame, rows_per_block: int) -> tuple[DataFrame, int]:
-    num_blocks = max(1, math.ceil(rows.count() / rows_per_block))
-    return rows.selectExpr("*", f"pmod(xxhash64(subject), {num_blocks}) AS block"), num_blocks
+def _with_block(rows: DataFrame, groups: Sequence[str], rows_per_block: int) -> tuple[DataFrame, int]:
+    """Add each subject's ``block`` within its group, and say how many blocks the largest group has."""
+    sizes = materialize(rows.groupBy(*groups).agg(*named(num_blocks=f"ceil(count(*) / {rows_per_block})")))
+    most = sizes.agg(*named(most="coalesce(max(num_blocks), 1)")).first()["most"]
+    block = named(block="pmod(xxhash64(subject), num_blocks)")
+    return join_summary(rows, sizes, groups).select(*rows.columns, *block), most
 
 
 def _quotas(
-    blocks: DataFrame, groups: Sequence[str], num_blocks: int, split: Split, replicates: int, seed: int
+    blocks: DataFrame, groups: Sequence[str], num_blocks: int, split: Split, replicates: int, seed: int, level: int = 0
 ) -> DataFrame:
     """Each block's ``quota``: its part of the group's summed ``draws`` in every replicate.
 
@@ -191,13 +198,13 @@ def _quotas(
         bundles = members.groupBy(*groups, *named(block="bundle")).agg(
             *named(subjects="sum(subjects)", draws="sum(draws)")
         )
-        inherited = _quotas(bundles, groups, math.ceil(num_blocks / FAN_OUT), split, replicates, seed)
+        inherited = _quotas(bundles, groups, math.ceil(num_blocks / FAN_OUT), split, replicates, seed, level + 1)
         members = members.join(inherited.withColumnRenamed("block", "bundle"), [*groups, "bundle"])
 
     def share_out(key: tuple, bundle: pd.DataFrame) -> pd.DataFrame:
         draws = bundle["quota"][0] if "quota" in bundle else np.full(replicates, bundle["draws"].sum())
         bundle = bundle.sort_values("block")
-        shares = split(_generator(seed, (num_blocks, *key)), draws, bundle["subjects"].to_numpy())
+        shares = split(_generator(seed, (level, *key)), draws, bundle["subjects"].to_numpy())
         return bundle[[*groups, "block"]].assign(quota=list(shares.T))
 
     schema = _schema(blocks, [*groups, "block"], "quota array<long>")

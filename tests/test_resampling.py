@@ -73,6 +73,15 @@ def test_permutations_do_not_depend_on_partitioning(spark):
     assert rows_of(first) == rows_of(second)
 
 
+@pytest.mark.parametrize("estimate", [permutation_test, bootstrap_median_difference])
+def test_a_group_is_resampled_alike_whatever_other_groups_there_are(spark, monkeypatch, estimate):
+    monkeypatch.setattr(resampling, "FAN_OUT", 3)
+    rows = as_rows(spark, make_subjects(20, 1010, 7), make_subjects(20, 1000, 8))
+    others = as_rows(spark, make_subjects(90, 900, 9), make_subjects(90, 900, 10)).replace("a", "b", "name")
+    alone, together = (estimate(part, ["name"], "x", rows_per_block=30) for part in (rows, rows.union(others)))
+    assert rows_of(alone) == rows_of(together.where("name = 'a'"))
+
+
 def test_draws_without_replacement_are_hypergeometric():
     taken = split_without_replacement(np.random.default_rng(0), np.full(100_000, 6), np.array([4, 1, 5]))
     assert (taken.sum(axis=1) == 6).all()
