@@ -14,8 +14,6 @@ from cytotally.sources.tables import Store
 # The days on which every subject is meant to give one sample.
 PLANNED_DAYS = (0, 7, 14)
 
-_NAME_SLICES = 16
-
 _ARM_SIZES = {
     "num_subjects": "count(*)",
     "responders": "count_if(response = 'yes')",
@@ -80,8 +78,8 @@ def mean_counts_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def population_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each project and each population in use, how many samples have a count, a null count, or no row.
 
-    The counts are first reduced to a row per project and population. To list what a project never measured, each
-    project then looks up the population names slice by slice, so the names are never gathered in one place.
+    The counts are first reduced to a row per project and population. The result also lists what a project never
+    measured, so it is the product of the two lists of names, neither of which grows with the samples.
     """
     store = Store.open(spark, data_dir)
     found = materialize(
@@ -89,13 +87,11 @@ def population_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("project", "population")
         .agg(*named(measured="count(count)", null_counts="count_if(count IS NULL)"))
     )
-    names = found.selectExpr("population", f"pmod(hash(population), {_NAME_SLICES}) AS slice").distinct()
     return (
         cohort_samples(store)
         .groupBy("project")
         .agg(*named(samples="count(*)"))
-        .selectExpr("*", f"explode(sequence(0, {_NAME_SLICES - 1})) AS slice")
-        .join(names, "slice")
+        .crossJoin(found.select("population").distinct())
         .join(found, ["project", "population"], "left")
         .fillna(0, ["measured", "null_counts"])
         .selectExpr("project", "population", "measured", "null_counts", "samples - measured - null_counts AS absent")
