@@ -4,6 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,15 +15,18 @@ from cytotally.plans import (
     baseline,
     cohorts,
     comparisons,
+    csv_faults,
     dashboard,
     distributions,
     exports,
     frequencies,
+    history,
     intake,
     loading,
     merging,
     modelling,
     profiles,
+    repair,
     validation,
 )
 from cytotally.schema import INTEGER_COLUMNS, SAMPLE_ATTRIBUTES, SUBJECT_ATTRIBUTES, InvalidInput
@@ -32,19 +37,32 @@ from cytotally.streaming.runner import Pace
 
 log = logging.getLogger("cytotally")
 
-_MODULES = (
-    *(loading, merging, analysis, dashboard, exports),
-    *(intake, validation, audits, profiles),
-    *(frequencies, baseline, cohorts, distributions, comparisons, modelling),
-    *(files, deliveries, readings),
+
+class Program(NamedTuple):
+    """A command line, and the modules that its commands come from."""
+
+    name: str
+    description: str
+    modules: Sequence[ModuleType]
+
+
+TRIALS = Program(
+    "cytotally",
+    "Load, validate and analyze trial cell counts.",
+    (
+        *(loading, merging, repair, history, analysis, dashboard, exports),
+        *(intake, csv_faults, validation, audits, profiles),
+        *(frequencies, baseline, cohorts, distributions, comparisons, modelling),
+        *(files, deliveries, readings),
+    ),
 )
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(program: Program = TRIALS) -> dict[str, Callable[..., DataFrame]]:
     """The queries and jobs by name: the public functions that take a session first."""
     return {
         name: function
-        for module in _MODULES
+        for module in program.modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -53,9 +71,9 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, program: Program = TRIALS) -> int:
     """Run one command, show or save its result, and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(program).parse_args(arguments))
     name, rows_to_show, result_path = options.pop("command"), options.pop("show"), options.pop("save")
     if "cohort" in options:
         options["cohort"] = dict(options["cohort"])
@@ -65,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        result = commands()[name](build_session(f"cytotally {name}"), **options)
+        result = commands(program)[name](build_session(f"cytotally {name}"), **options)
     except InvalidInput as error:
         log.error("%s", error)
         return 1
@@ -78,10 +96,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cytotally", description="Load, validate and analyze trial cell counts.")
+def build_parser(program: Program = TRIALS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program.name, description=program.description)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in commands(program).items():
         description = inspect.getdoc(function)
         headline = description.splitlines()[0].replace("%", "%%")
         command = subparsers.add_parser(name, help=headline, description=description)
