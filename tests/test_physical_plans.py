@@ -5,20 +5,26 @@ import re
 import pytest
 
 from cytotally.operators.keys import latest_per_key
-from cytotally.operators.load_rules import with_outcome
+from cytotally.plans.analysis import response_analysis
+from cytotally.plans.audits import sheet_store_diff, store_constraint_audit
 from cytotally.plans.baseline import baseline_samples
-from cytotally.plans.comparisons import project_effect_test, rank_test_unrounded, response_statistics
+from cytotally.plans.comparisons import baseline_cutoffs, project_effect_test, rank_test_unrounded, response_statistics
+from cytotally.plans.dashboard import dashboard_datasets
 from cytotally.plans.distributions import change_from_baseline
 from cytotally.plans.frequencies import numbered_summary, relative_frequencies
 from cytotally.plans.frequencies_sql import RELATIVE_FREQUENCIES
 from cytotally.plans.intake import parse_csv_files
-from cytotally.plans.loading import bucket_trial_tables
-from cytotally.plans.validation import subject_conflicts
+from cytotally.plans.loading import bucket_trial_tables, load_csv_files, rebuild_trial_tables
+from cytotally.plans.merging import merge_count_feed, upsert_deliveries
+from cytotally.plans.modelling import cross_project_validation
+from cytotally.plans.repair import repair_trial_tables
+from cytotally.plans.validation import sheet_violation_report, subject_conflicts
 from cytotally.schema import DAY, SHEET_VERSION
 from cytotally.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from cytotally.sources.tables import read_sheet
 from tests.support.compare import assert_matches_sql
-from tests.support.datasets import as_sheet, as_stored, wide_row, write_table
+from tests.support.datasets import as_sheet, as_stored, reading, wide_row, write_table
+from tests.support.event_log import work_of
 
 # Spark's defaults, with sizes scaled down until a few thousand rows count as large.
 AS_IF_LARGE = {
@@ -29,6 +35,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.files.minPartitionNum": "4",
+    "spark.sql.maxMetadataStringLength": "1000",
 }
 
 
@@ -42,13 +49,18 @@ def cluster(spark):
 
 @pytest.fixture(scope="module")
 def hot_dir(tmp_path_factory):
-    """Tables in which one subject, whose age is in dispute, has half of all samples."""
+    """Tables in which one subject, whose age is in dispute, has half of all samples.
+
+    All subjects are in one project, and a calibration sample and the null sample each have a third of the readings.
+    """
     folder = tmp_path_factory.mktemp("hot")
     rows = [
         wide_row(f"s{n}", f"u{n // 6}" if n % 2 else "donor", (n, 500, 600, 700, 800), age=n // 6, **{DAY: n % 3 * 7})
         for n in range(12_000)
     ]
-    for name, table in {**as_stored(rows), "sample_sheet": as_sheet(rows)}.items():
+    feed = [reading(n, (f"s{n}", "s0", None)[n % 3], "b_cell", n, n) for n in range(12_000)]
+    delivered = {"sample_sheet": as_sheet(rows), "count_feed": feed, "populations": [{"population": "b_cell"}]}
+    for name, table in {**as_stored(rows), **delivered}.items():
         size = len(table) // 4 + 1
         for part in range(4):
             write_table(folder / f"{name}.parquet" / f"{part}.parquet", name, table[part * size : (part + 1) * size])
@@ -62,16 +74,64 @@ def executed_plan(result, capsys):
     return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
 
-def load_outcomes(spark, data_dir):
-    return with_outcome(read_sheet(spark, data_dir))
+@pytest.fixture
+def work(cluster, tmp_path):
+    return lambda query, *arguments: work_of(cluster, lambda: query(cluster, *arguments), tmp_path)
+
+
+HOT_KEYS = {
+    **dict.fromkeys((relative_frequencies, numbered_summary, change_from_baseline), "subject"),
+    **dict.fromkeys((subject_conflicts, sheet_violation_report, store_constraint_audit, sheet_store_diff), "subject"),
+    **dict.fromkeys((upsert_deliveries, repair_trial_tables), "subject"),
+    cross_project_validation: "project",
+}
+
+
+def joins_on(key, plans):
+    return re.findall(rf"SortMergeJoin(\S*) \[(?:coalesce\()?{key}#", plans)
+
+
+@pytest.mark.parametrize("query", HOT_KEYS)
+def test_every_join_on_a_hot_key_is_split(work, hot_dir, query):
+    assert set(joins_on(HOT_KEYS[query], work(query, hot_dir).plans)) == {"(skew=true)"}
 
 
-@pytest.mark.parametrize("query", [relative_frequencies, change_from_baseline, subject_conflicts, load_outcomes])
-def test_every_join_on_a_hot_subject_is_split(cluster, hot_dir, capsys, query):
-    joins = re.findall(r"SortMergeJoin(\S*) \[(?:coalesce\()?subject", executed_plan(query(cluster, hot_dir), capsys))
+def test_hot_and_null_samples_of_the_feed_are_split(work, hot_dir):
+    joins = re.findall(r"SortMergeJoin(\S*) \[coalesce\(sample", work(merge_count_feed, hot_dir).plans)
     assert set(joins) == {"(skew=true)"}
 
 
+def test_a_load_splits_a_hot_subject_and_shuffles_its_input_once(work, tmp_path):
+    rows = as_sheet([wide_row(f"s{n}", f"u{n // 6}" if n % 2 else "donor") for n in range(12_000)])
+    write_table(tmp_path / "sample_sheet.parquet", "sample_sheet", [*rows, {**rows[1], "sample": "other", "age": 1}])
+    load = work(rebuild_trial_tables, str(tmp_path))
+    assert (load.scans("sample_sheet"), load.shuffles("sample_sheet"), load.shuffles("counts")) == (2, 1, 0)
+    assert joins_on("subject", load.plans) == ["(skew=true)"] * 2
+
+
+@pytest.mark.parametrize("job", [response_analysis, dashboard_datasets, numbered_summary])
+def test_counts_are_read_once_per_job(work, awkward_dir, job):
+    assert work(job, awkward_dir).scans("counts") == 1
+
+
+@pytest.mark.parametrize("job", [rebuild_trial_tables, load_csv_files, upsert_deliveries, merge_count_feed])
+def test_counts_are_not_shuffled_after_a_load_or_merge(spark, work, awkward_dir, output_dir, job):
+    job(spark, awkward_dir, output_dir)
+    analysis = work(response_statistics, output_dir)
+    assert (analysis.scans("counts"), analysis.shuffles("counts")) == (1, 0)
+
+
+def test_a_small_cohort_goes_to_the_counts(spark, work, trial_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    assert work_of(session, lambda: baseline_cutoffs(session, trial_dir), tmp_path).shuffles("counts") == 0
+    assert work(baseline_cutoffs, trial_dir).shuffles("counts") == 1
+
+
+def test_files_are_parsed_where_they_lie(work, trial_dir):
+    assert work(parse_csv_files, trial_dir).shuffle_bytes == 0
+
+
 def test_latest_rows_are_thinned_before_the_shuffle(cluster, hot_dir, capsys):
     plan = executed_plan(latest_per_key(read_sheet(cluster, hot_dir), ["subject"], SHEET_VERSION), capsys)
     assert re.search(r"WindowGroupLimit .*Partial", plan.partition("Exchange")[2])
@@ -93,9 +153,9 @@ def test_bucketed_counts_are_not_shuffled_at_all(spark, cluster, awkward_dir, tm
 
 
 @pytest.mark.parametrize("query", [numbered_summary, baseline_samples, rank_test_unrounded])
-def test_global_orders_use_no_single_task(cluster, trial_dir, capsys, query):
-    plan = executed_plan(query(cluster, trial_dir), capsys)
-    assert "SinglePartition" not in plan
+def test_global_orders_use_no_single_task(work, trial_dir, query):
+    plan = work(query, trial_dir).plans
+    assert all("partial_count(1)" in feed for feed in re.findall(r"SinglePartition.*\n.*\n(.*)", plan))
     assert re.search(r"Exchange hashpartitioning\([^)]*key_range", plan)
 
 
