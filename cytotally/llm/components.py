@@ -13,15 +13,15 @@ from cytotally.llm.checkpoints import Checkpoint, checkpointed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of some links between whole numbers ``a`` and ``b``, with a ``label`` that names its component.
+    """Each ``node`` of some links between whole numbers ``a`` and ``b``, with one node of its component as ``label``.
 
     Nodes that are linked only to themselves are left out.
     """
     graph, passes = Checkpoint(), []
     links = graph.replace(_simple(links))
     while not links.isEmpty():
-        # Hashing a single long is one-to-one, so the smallest hash can serve as the merged node's name.
-        smallest = f"min(least(xxhash64({len(passes)}, a), xxhash64({len(passes)}, b)))"
+        of_a, of_b = (f"xxhash64({len(passes)}, {end})" for end in ("a", "b"))
+        smallest = f"min_by(if({of_a} < {of_b}, a, b), least({of_a}, {of_b}))"
         ends = links.selectExpr("a", "b", "explode(array(a, b)) AS node")
         passes.append(checkpointed(ends.groupBy("node").agg(*named(label=smallest))))
         for end in ("a", "b"):
