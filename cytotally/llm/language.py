@@ -28,6 +28,7 @@ MIN_SCORE = 0.4
 
 WINDOW_BYTES = 64
 _WINDOWS_AT_ONCE = 512
+_LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class LanguageModel:
         """Each text's likeliest ``lang`` and its probability as ``score``."""
         choices, scores = np.zeros(len(texts), int), np.zeros(len(texts))
         if self.languages:
-            has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+            has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
             probabilities = self.probabilities(texts)
             choices, scores = (probabilities.argmax(axis=1) + 1) * has_letter, probabilities.max(axis=1) * has_letter
         names = pa.array([UNDETERMINED, *self.languages])
@@ -82,7 +83,7 @@ def fit_language_model(
         rows.selectExpr("*", f"shiftrightunsigned(xxhash64({seed}, text), 11) / {2**53} AS lot")
         .where(F.col("lot") < share)
         .selectExpr("lot", "lang", f"substring(text, {start} + 1, {excerpt_chars}) AS excerpt")
-        .where(r"excerpt RLIKE r'\p{L}'")
+        .where(F.col("excerpt").rlike(_LETTER))
         .distinct()
         .orderBy(F.col("lot") / share, "lang")
         .limit(max_excerpts)
@@ -107,8 +108,12 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``with_language`` whose language is determined, with a score of at least ``min_score``."""
-    return with_language(docs, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    """The rows of ``with_language`` whose language is determined, with a score of at least ``min_score``.
+
+    A model that learned nothing has no grounds to doubt a text, and rejects only those without a letter.
+    """
+    identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    return with_language(docs, model).where(identified if model.languages else F.col("text").rlike(_LETTER))
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

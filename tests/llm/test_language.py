@@ -68,6 +68,7 @@ def test_odd_rows(spark, model):
 def test_nothing_to_learn_from_or_to_label(spark, model):
     blank = fit_language_model(documents(spark, []))
     assert with_language(documents(spark, numbered(["a"])), blank).select("lang_pred", "score").first() == ("und", 0)
+    assert keep_identified(documents(spark, numbered(["a", "1", None])), blank).select("doc_id").collect() == [(0,)]
     assert with_language(documents(spark, []), model).collect() == []
 
 
