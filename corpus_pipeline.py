@@ -21,7 +21,7 @@ from cytotally.llm.tokenizing import Vocabulary
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop those whose language stays unclear.
 
-    That includes texts that are null or have no letter, and all texts if none is labelled. A null ``lang`` is filled
+    Texts that are null or have no letter always go, and without any labels only they do. A null ``lang`` is filled
     with the prediction. Repeated rows fare alike.
     """
     docs = conformed(docs, DOCUMENTS)
