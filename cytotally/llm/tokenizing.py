@@ -37,22 +37,29 @@ class Vocabulary:
 
     def __init__(self, spark: SparkSession, path: str | None = None, end_id: int = END_OF_DOCUMENT) -> None:
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-        largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self.bits = max(1, largest_id.bit_length())
         self.end_id = end_id
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
+    @property
+    def _encoder(self) -> "PieceEncoder":
+        # A worker keeps a broadcast value from task to task, and with it the pieces that it has already encoded.
+        shared = self._shared.value
+        if "encoder" not in shared:
+            shared["encoder"] = PieceEncoder(Tokenizer.from_str(shared["definition"]))
+        return shared["encoder"]
+
+    @property
+    def bits(self) -> int:
+        """The fewest bits that hold every id."""
+        return max(1, self.end_id, self._encoder.largest_id).bit_length()
+
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one slice of the texts after another: their ids end to end, and how many each text has.
 
         Every text is encoded whole, null as empty, and is followed by the end id.
         """
-        # A worker keeps a broadcast value from task to task, and with it the pieces that it has already encoded.
-        shared = self._shared.value
-        if "encoder" not in shared:
-            shared["encoder"] = PieceEncoder(Tokenizer.from_str(shared["definition"]))
         for some in text_slices(texts, _SLICE_BYTES):
-            ids, sizes = shared["encoder"].encode(some)
+            ids, sizes = self._encoder.encode(some)
             yield np.insert(ids, np.cumsum(sizes), self.end_id), sizes + 1
 
     def token_ids(self, text: str) -> Column:
@@ -81,7 +88,7 @@ class PieceEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
+        self._tokenizer, self.largest_id = tokenizer, max(tokenizer.get_vocab().values())
         self._pieces, self._ids, self._sizes = pa.array([], pa.large_string()), np.zeros(0, "i4"), np.zeros(0, "i4")
         probe = pa.array([_PROBE + " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())])
         self.piecewise = np.array_equal(self._by_piece(probe)[0], self._whole(probe)[0])
