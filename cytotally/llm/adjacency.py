@@ -14,6 +14,10 @@ from cytotally.llm.batches import as_lists, flat, list_sizes, ranges, run_bounds
 
 LISTS = "owner long, nodes array<long>, scores array<double>, fresh array<boolean>"
 
+# Edges on their way from one block to another travel together, however many owners they have.
+PARCELS = "block long, owners array<long>, nodes array<long>, scores array<double>, fresh array<boolean>"
+_PARCEL_EDGES = 2**13
+
 
 class Edges(NamedTuple):
     """Edge ``i`` leads from ``owners[i]`` to ``nodes[i]``. It is ``fresh`` until it has been followed."""
@@ -34,6 +38,17 @@ class Edges(NamedTuple):
         lists = {name: as_lists(getattr(self, name), bounds) for name in self._fields[1:]}
         return pa.table({"owner": self.owners[bounds[:-1]], **lists})
 
+    @classmethod
+    def of_parcels(cls, parcels: pa.Table) -> "Edges":
+        return cls(*(flat(parcels[name]) for name in cls._fields))
+
+    def to_parcels(self, block_size: int) -> pa.Table:
+        """Edges that are sorted by owner, addressed to their owners' blocks."""
+        blocks = self.owners // block_size
+        bounds = np.union1d(run_bounds(blocks), np.arange(0, len(blocks), _PARCEL_EDGES))
+        lists = {name: as_lists(column, bounds) for name, column in zip(self._fields, self)}
+        return pa.table({"block": blocks[bounds[:-1]], **lists})
+
     def pick(self, which: np.ndarray) -> "Edges":
         return Edges(*(column[which] for column in self))
 

@@ -70,7 +70,7 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [len(values) > 0]]))
 
 
-def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """An Arrow list column from flat values and the offsets that bound each list."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.expressions import named
-from cytotally.llm.adjacency import LISTS, Edges, block_size, by_block, fresh_share, matrix_of
-from cytotally.llm.batches import flat, list_sizes, ranges
+from cytotally.llm.adjacency import LISTS, PARCELS, Edges, block_size, by_block, fresh_share, matrix_of
+from cytotally.llm.batches import as_lists, flat, list_sizes, offsets_of, ranges
 from cytotally.llm.checkpoints import Checkpoint, checkpointed
 from cytotally.llm.prefix_sums import with_total_before
 from cytotally.operators.ordering import split_points, with_key_range
@@ -103,24 +104,38 @@ def _descend(lists: DataFrame, nodes: DataFrame, degree: int, size: int, dtype:
         known = Edges.of(own)
         known = known.pick(~np.isnan(known.scores) & (ranges(0, list_sizes(own["nodes"])) < degree))
         followed = known._replace(fresh=np.zeros_like(known.fresh))
-        return pa.concat_tables([followed.to_lists(), _meet(own, vectors.sort_by("node"), degree, dtype).to_lists()])
+        return pa.concat_tables([followed.to_parcels(size), _meet(own, vectors, degree, dtype).to_parcels(size)])
 
     def choose(offers: pa.Table) -> pa.Table:
-        chosen = Edges.of(offers).best(degree)
-        return pa.concat_tables([chosen.to_lists(), chosen.reversed().best(2 * degree).to_lists()])
+        chosen = Edges.of_parcels(offers).best(degree)
+        return pa.concat_tables([chosen.to_parcels(size), chosen.reversed().best(2 * degree).to_parcels(size)])
 
     def unite(both_ways: pa.Table) -> pa.Table:
-        return Edges.of(both_ways).best(2 * degree).to_lists()
+        return Edges.of_parcels(both_ways).best(2 * degree).to_lists()
 
-    needed = lists.selectExpr(f"owner div {size} AS block", "explode(array_append(nodes, owner)) AS node").distinct()
-    offers = by_block(lists, "owner", size).cogroup(needed.join(nodes, "node").groupBy("block"))
-    chosen = by_block(offers.applyInArrow(introduce, LISTS), "owner", size).applyInArrow(choose, LISTS)
-    return by_block(chosen, "owner", size).applyInArrow(unite, LISTS)
+    with_vectors = by_block(lists, "owner", size).cogroup(_member_vectors(lists, nodes, size).groupBy("block"))
+    chosen = with_vectors.applyInArrow(introduce, PARCELS).groupBy("block").applyInArrow(choose, PARCELS)
+    return chosen.groupBy("block").applyInArrow(unite, LISTS)
+
+
+def _member_vectors(lists: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """Join each block's lists to their members' vectors, with one row for all that come from the same block."""
+
+    def send(own: pa.Table, orders: pa.Table) -> pa.Table:
+        wanted, bounds = flat(orders["nodes"]), offsets_of(list_sizes(orders["nodes"]))
+        vectors = as_lists(own.sort_by("node")["vector"].take(wanted % size).combine_chunks(), bounds)
+        return pa.table({"block": orders["block"], "nodes": as_lists(wanted, bounds), "vectors": vectors})
+
+    members = lists.selectExpr(f"owner div {size} AS block", "explode(array_append(nodes, owner)) AS node")
+    orders = members.groupBy("block", *named(home=f"node div {size}")).agg(*named(nodes="collect_set(node)"))
+    homes = by_block(nodes, "node", size).cogroup(orders.groupBy("home"))
+    return homes.applyInArrow(send, "block long, nodes array<long>, vectors array<binary>")
 
 
 def _meet(lists: pa.Table, vectors: pa.Table, degree: int, dtype: str) -> Edges:
     """For each node in a block's lists, the best others that it shares a list with. Old members don't meet again."""
-    numbers, matrix = vectors["node"].to_numpy(), matrix_of(vectors["vector"], dtype)
+    numbers, order = np.unique(flat(vectors["nodes"]), return_index=True)
+    matrix = matrix_of(pc.list_flatten(vectors["vectors"]), dtype)[order]
     # Scaling by a power of two is exact, and keeps the products within single precision.
     exponent = int(np.frexp(np.abs(matrix).max())[1])
     matrix = np.ldexp(matrix, -exponent).astype(np.float32)
