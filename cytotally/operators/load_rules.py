@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.expressions import any_of, first_match, listed, named, one_of, over
-from cytotally.operators.keys import conflicting_keys
 from cytotally.schema import ID_COLUMNS, POPULATIONS, RESPONSES, SUBJECT_ATTRIBUTES
 from cytotally.sources.buckets import into_buckets, materialize_bucketed
 from cytotally.sources.scratch import materialize
@@ -47,12 +46,12 @@ def split_by_row_rules(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
 
 
-def with_outcome(rows: DataFrame, first_rules: Mapping[str, str] | None = None) -> DataFrame:
-    """Add each row's ``outcome`` in a full load: the first rule that it breaks, or else ``loaded``.
+def judge_load(rows: DataFrame, first_rules: Mapping[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``outcome`` in a full load, and the distinct subjects of those that are ``loaded``.
 
-    Besides the row rules, a sample may be on only one row, counting rejected ones, and a subject's otherwise
-    acceptable rows must agree. The loaded rows therefore split into tables with unique keys and no orphans.
-    ``first_rules`` are tried ahead of all others.
+    Any other outcome is the first rule that the row breaks. Besides the row rules, a sample may be on only one row,
+    counting rejected ones, and a subject's otherwise acceptable rows must agree. The loaded rows therefore split into
+    tables with unique keys and no orphans. ``first_rules`` are tried ahead of all others.
 
     The rows are shuffled once, and kept as a scratch table in the buckets of their samples. The result can be used
     many times, and its loaded rows be written in those buckets, without another shuffle.
@@ -70,10 +69,14 @@ def with_outcome(rows: DataFrame, first_rules: Mapping[str, str] | None = None)
     judged = materialize_bucketed(placed.select(*rows.columns, "_spot", *named(outcome=first_match(rules))), "_spot")
 
     sound = judged.where("outcome IS NULL")
-    conflicts = materialize(conflicting_keys(sound, ["subject"], SUBJECT_ATTRIBUTES))
+    attributes = f"struct({listed(SUBJECT_ATTRIBUTES)})"
+    agreement = named(attributes=f"min({attributes})", agreed=f"min({attributes}) = max({attributes})")
+    subjects = materialize(sound.groupBy("subject").agg(*agreement))
+    conflicts = subjects.where("NOT agreed")
     disputed = materialize(sound.join(conflicts, "subject", "left_semi").selectExpr("_spot", "true AS _disputed"))
     outcome = f"coalesce(outcome, if(_disputed, 'subject_conflict', {LOADED!r}))"
-    return judged.join(disputed, "_spot", "left").select(*rows.columns, *named(outcome=outcome))
+    outcomes = judged.join(disputed, "_spot", "left").select(*rows.columns, *named(outcome=outcome))
+    return outcomes, subjects.where("agreed").select("subject", "attributes.*")
 
 
 def verdicts(rows: DataFrame, delivery: str, first_rules: Mapping[str, str] | None = None) -> DataFrame:

@@ -121,7 +121,7 @@ def _mark_complete(release: Release) -> None:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], None]) -> None:
     """Run independent Spark actions side by side. All of them end before the first error is raised."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()

@@ -109,6 +109,13 @@ def test_a_load_splits_a_hot_subject_and_shuffles_its_input_once(work, tmp_path)
     assert joins_on("subject", load.plans) == ["(skew=true)"] * 2
 
 
+def test_a_load_shuffles_few_bytes_per_row_even_without_broadcasts(spark, test_data, tmp_path):
+    session, data_dir = spark.newSession(), str(test_data / "sf0.1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    load = work_of(session, lambda: rebuild_trial_tables(session, data_dir), tmp_path)
+    assert load.shuffle_bytes / read_sheet(session, data_dir).count() < 180
+
+
 @pytest.mark.parametrize("job", [response_analysis, dashboard_datasets, numbered_summary])
 def test_counts_are_read_once_per_job(work, awkward_dir, job):
     assert work(job, awkward_dir).scans("counts") == 1
