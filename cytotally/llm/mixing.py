@@ -15,7 +15,7 @@ from cytotally.llm.checkpoints import checkpointed
 from cytotally.llm.corpus import WORD, boxed, unboxed
 from cytotally.llm.prefix_sums import with_total_before
 from cytotally.operators.keys import join_summary
-from cytotally.operators.ordering import split_points, with_key_range
+from cytotally.operators.ordering import KEY_RANGE, split_points, with_key_range
 
 # Takes a table with one row per ``source``, and returns those sources with their ``weight``.
 SourceWeights = Callable[[DataFrame], DataFrame]
@@ -23,6 +23,8 @@ SourceWeights = Callable[[DataFrame], DataFrame]
 # A source as text that is never null and sorts by code point, null last.
 _SOURCE_KEY = "coalesce('0' || string(source), '1')"
 
+_FEWEST_RANGES_PER_UNIT, _SIZE_PER_RANGE = 128, 10_000_000
+
 
 def measured(docs: DataFrame) -> DataFrame:
     """Add each text's ``size`` in words and a simple ``quality`` weight, replacing columns of those names.
@@ -76,7 +78,10 @@ def plan_mix(
     drawn = checkpointed(boxed(docs, source_key=_SOURCE_KEY, size=size, key=f"ln(-ln({uniform})) - ln({quality})"))
     targets = _targets(drawn, weights, budget_share, max_epochs)
 
-    ranged = with_key_range(drawn, "key", split_points(drawn, "key"))
+    # Whatever the weights, a unit of these keys holds at most 1/e of a source in expectation.
+    largest_source = targets.agg(F.max("source_size")).first()[0] or 0
+    ranges_per_unit = max(_FEWEST_RANGES_PER_UNIT, largest_source // _SIZE_PER_RANGE)
+    ranged = drawn.selectExpr("*", f"floor(key * {ranges_per_unit}) AS {KEY_RANGE}")
     summed = with_total_before(ranged, "size", "key, row.doc_id", "source_key", per_group=targets)
     epochs = "coalesce(floor(try_divide(target, source_size)), 0)"
     copies = f"int({epochs}) + int(total_before + size / 2 < target - {epochs} * source_size)"
