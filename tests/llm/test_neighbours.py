@@ -23,9 +23,9 @@ def brute_force(vectors, queries, k):
 
 def test_search_reaches_its_recall_by_widening_a_narrow_beam(spark, caplog):
     random = np.random.default_rng(0)
-    matrix = random.normal(size=(4500, 16)) * random.uniform(0.7, 1.3, (4500, 1))
+    matrix = random.normal(size=(4500, 24)) * random.uniform(0.9, 1.1, (4500, 1))
     matrix[:1500] = matrix[0]
-    matrix[1500:1700] = matrix[1500] + random.normal(0, 0.01, (200, 16))
+    matrix[1500:1700] = matrix[1500] + random.normal(0, 0.01, (200, 24))
     vectors = dict(zip(random.permutation(4500).tolist(), matrix.tolist()))
     table = small_table(spark, list(vectors.items()), EMBEDDINGS)
     graph = build_graph(table, degree=10)
