@@ -27,14 +27,14 @@ _PROBES_PER_RANGE = 8
 _RANGES_PER_CORE = 16
 
 
-def split_points(rows: DataFrame, *keys: str) -> list:
-    """Values that cut a key, or several pooled, into ranges of similar size.
+def split_points(rows: DataFrame, *keys: str, rows_per_range: int = 0) -> list:
+    """Values that cut a key, or several pooled, into ranges of similar size. Wide rows call for fewer per range.
 
     They come from a random probe of bounded size. Its luck decides how evenly work is spread, but never a result.
     """
     num_rows = rows.count()
     fewest = _RANGES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    num_ranges = min(max(fewest, math.ceil(num_rows / ROWS_PER_RANGE)), _MOST_RANGES)
+    num_ranges = min(max(fewest, math.ceil(num_rows / (rows_per_range or ROWS_PER_RANGE))), _MOST_RANGES)
     probe = rows.sample(min(1.0, num_ranges * _PROBES_PER_RANGE / max(num_rows * len(keys), 1)), seed=0)
     values = sorted(value for row in probe.selectExpr(*keys).collect() for value in row if value is not None)
     return sorted(set(values[_PROBES_PER_RANGE::_PROBES_PER_RANGE]))
