@@ -8,6 +8,7 @@ the loop early. Every sequence ends in a mark of its own that is below all symbo
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cytotally.functions.expressions import ALL_ROWS, named, over
 from cytotally.llm.checkpoints import checkpointed
@@ -17,7 +18,10 @@ from cytotally.operators.ordering import KEY_RANGE
 # A task works through distinct whole numbers in ranges of 2 to this power.
 RANGE_BITS = 12
 
-_SUFFIX = ("sequence", "offset", "preceded_by", "rank", "parted_at", "alone")
+# A class of suffixes is hot if it has more members than this, and more than a task's fair share of all.
+_SMALL_CLASS = 256
+
+_SUFFIX = ("sequence", "offset", "preceded_by")
 
 
 def suffix_array(sequences: DataFrame) -> DataFrame:
@@ -31,35 +35,43 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
 
 def _ranked_suffixes(sequences: DataFrame) -> DataFrame:
     """Each suffix's rank, and the prefix length, ``parted_at``, that first told it from the one before it."""
-    suffixes = sequences.selectExpr("sequence", "symbols", "posexplode(symbols) AS (offset, next_rank)").select(
-        "sequence",
-        "offset",
-        "next_rank",
-        *named(preceded_by="get(symbols, offset - 1)", rank="0L", parted_at="1", alone="false"),
-    )
-    finished, compared = [], 1
-    while True:
-        ahead = f"lead(rank, {compared}) OVER (PARTITION BY sequence ORDER BY offset)"
-        progress = named(
-            next_rank=f"coalesce({ahead}, -1 - sequence)",
-            sorted=f"bool_and(alone) {over(['sequence'], 'offset', ALL_ROWS)}",
-        )
-        state = checkpointed(_refined(suffixes, compared).select("*", *progress))
-        finished.append(state.where("sorted").select(*_SUFFIX))
-        suffixes = state.where("NOT sorted")
-        if suffixes.isEmpty():
-            return reduce(DataFrame.union, finished)
-        compared *= 2
-
-
-def _refined(suffixes: DataFrame, compared: int) -> DataFrame:
-    """Split each class of equal ranks by ``next_rank``. Suffixes are counted first, so a hot class stays small."""
-    tied = suffixes.where("NOT alone")
-    classes = tied.groupBy("rank", "next_rank").count().selectExpr("*", f"next_rank >> {RANGE_BITS} AS {KEY_RANGE}")
-    split = tied.join(with_total_before(classes, "count", "next_rank", group="rank"), ["rank", "next_rank"])
+    largest = sequences.agg(F.sum(F.size("symbols"))).first()[0] or 1
+    hot_above = max(_SMALL_CLASS, largest // int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    one_class = named(preceded_by="get(symbols, offset - 1)", rank="0L", parted_at="1", class_size=f"{largest}L")
+    suffixes = sequences.selectExpr("sequence", "symbols", "posexplode(symbols) AS (offset, next_rank)")
+    suffixes = suffixes.select("sequence", "offset", "next_rank", *one_class)
+    states, compared = [], 1
+    while largest:
+        split = _split_small_classes(suffixes.where(f"class_size <= {hot_above}"))
+        if largest > hot_above:
+            split = split.unionByName(_split_hot_classes(suffixes.where(f"class_size > {hot_above}")))
+        states.append(checkpointed(_advanced(split, compared)))
+        suffixes, compared = states[-1].where("NOT sorted"), 2 * compared
+        largest = suffixes.agg(F.max("class_size")).first()[0]
+    return checkpointed(reduce(DataFrame.union, states).where("sorted").select(*_SUFFIX, "rank", "parted_at"))
+
+
+def _split_small_classes(suffixes: DataFrame) -> DataFrame:
+    """Add how many of a suffix's class have a smaller ``next_rank`` (``total_before``) and the same (``count``)."""
+    within = "PARTITION BY rank ORDER BY next_rank"
+    equal = f"count(*) OVER ({within} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
+    return suffixes.select("*", *named(total_before=f"rank() OVER ({within}) - 1L", count=equal))
+
+
+def _split_hot_classes(suffixes: DataFrame) -> DataFrame:
+    """The same for classes that no single task should sort: their parts are counted, and summed range by range."""
+    parts = suffixes.groupBy("rank", "next_rank").count().selectExpr("*", f"next_rank >> {RANGE_BITS} AS {KEY_RANGE}")
+    parts = with_total_before(parts, "count", "next_rank", group="rank").drop(KEY_RANGE)
+    return suffixes.join(parts, ["rank", "next_rank"])
+
+
+def _advanced(split: DataFrame, compared: int) -> DataFrame:
+    """Give split classes their ranks, look up the ranks of the next stretch, and mark the ``sorted`` sequences."""
     parted_at = f"if(total_before > 0, {compared}, parted_at)"
-    moved = named(rank="rank + total_before", parted_at=parted_at, alone="count = 1")
-    return split.select(*_SUFFIX[:3], *moved).union(suffixes.where("alone").select(*_SUFFIX))
+    ranked = split.select(*_SUFFIX, *named(rank="rank + total_before", parted_at=parted_at, class_size="count"))
+    ahead = f"lead(rank, {compared}) OVER (PARTITION BY sequence ORDER BY offset)"
+    done = f"max(class_size) {over(['sequence'], 'offset', ALL_ROWS)} = 1"
+    return ranked.select("*", *named(next_rank=f"coalesce({ahead}, -1 - sequence)", sorted=done))
 
 
 def _with_common_prefixes(ranked: DataFrame, sequences: DataFrame) -> DataFrame:
