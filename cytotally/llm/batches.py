@@ -26,9 +26,23 @@ def over_texts(kernel: Callable[[pa.Array], pa.Array], text: str, result_type: s
 
 
 def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of whole texts, with null as empty. A longer text makes a slice of its own."""
+    """Consecutive slices of whole texts, with null as empty. A longer text makes a slice of its own.
+
+    What the work on one slice has freed goes back to the system before the next.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return (texts[part].fill_null("") for part in slices_of_weight(sizes + 1, most_bytes))
+    for part in slices_of_weight(sizes + 1, most_bytes):
+        yield texts[part].fill_null("")
+        release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Make Arrow's allocator and the C library's give up the pages that they keep for reuse.
+
+    Neither can use the other's, and a worker outlives its tasks, so it would otherwise stay at the sum of their peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def slices_of_weight(weights: np.ndarray, most: int) -> Iterator[slice]:

@@ -76,7 +76,7 @@ class Vocabulary:
 
         @F.arrow_udf("bigint")
         def token_count(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([sizes for _, sizes in self.encode(texts)]))
+            return pa.array(np.concatenate(list(map(self._encoder.count, text_slices(texts, _SLICE_BYTES)))) + 1)
 
         return token_count.asNondeterministic()(F.expr(f"string({text})"))
 
@@ -97,15 +97,22 @@ class PieceEncoder:
         """The ids of texts without nulls, end to end, and how many each text has."""
         return self._by_piece(texts) if self.piecewise else self._whole(texts)
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """How many ids each text has, without laying them out."""
+        if not self.piecewise:
+            return self._whole(texts)[1]
+        pieces, text_bounds = _cut(texts)
+        _, _, sizes = self._look_up(pieces.dictionary)
+        return np.diff(offsets_of(sizes[pieces.indices.to_numpy()])[text_bounds])
+
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(lists), np.int32), np.fromiter(map(len, lists), np.int64)
 
     def _by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pieces, text_bounds = _cut(texts)
-        coded = pieces.dictionary_encode()
-        ids, starts, sizes = self._look_up(coded.dictionary)
-        which = coded.indices.to_numpy()
+        ids, starts, sizes = self._look_up(pieces.dictionary)
+        which = pieces.indices.to_numpy()
         sizes = sizes[which]
         return ids[ranges(starts[which], sizes)], np.diff(offsets_of(sizes)[text_bounds])
 
@@ -129,7 +136,7 @@ class PieceEncoder:
         return ids, offsets_of(sizes)[entries], sizes[entries]
 
 
-def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts' pieces, and the offsets that bound each text's pieces.
 
     A piece starts where white space starts, and at a comma or full stop that follows a letter.
@@ -146,4 +153,4 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_bound[cuts] = is_bound[text_bounds] = True
     bounds = np.flatnonzero(is_bound)
     pieces = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-    return pieces, np.searchsorted(bounds, text_bounds)
+    return pieces.dictionary_encode(), np.searchsorted(bounds, text_bounds)

@@ -50,6 +50,7 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(name):
         ids, sizes = encoder.encode(pa.array(texts))
         found = [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
         assert found == [plain_ids(tokenizer, text) for text in texts]
+        assert encoder.count(pa.array(texts)).tolist() == list(map(len, found))
 
     assert encoder.piecewise
     check()
@@ -58,6 +59,7 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(name):
 def test_a_tokenizer_whose_tokens_span_spaces_gets_whole_texts():
     encoder = PieceEncoder(Tokenizer(models.BPE({"a": 0, " ": 1, "a ": 2}, [("a", " ")])))
     assert not encoder.piecewise
+    assert encoder.count(pa.array(["a a", ""])).tolist() == [2, 0]
     assert encoder.encode(pa.array(["a a"]))[0].tolist() == [2, 0]
 
 
