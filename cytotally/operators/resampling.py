@@ -118,7 +118,10 @@ def bootstrap_median_difference(
 def _resampled_histograms(
     random: np.random.Generator, block: pd.DataFrame, quota: np.ndarray, reach: float
 ) -> pd.DataFrame:
-    """One row per value of a block, whose ``weights`` are its observed count and then its count in each resample."""
+    """One row per value of a block, whose ``weights`` are its observed count and then its count in each resample.
+
+    Lumping moves no median between ``exact_from`` and ``exact_to``. That range is open where nothing was lumped.
+    """
     block = block.sort_values("value")
     subject, names = pd.factorize(block["subject"], sort=True)
     value, n = block["value"].to_numpy(), block["n"].to_numpy(dtype=float)
@@ -137,8 +140,8 @@ def _resampled_histograms(
             "value": values,
             "weights": list(np.column_stack(weights)),
             "subjects": np.where(values == exact_from, len(names), 0),
-            "exact_from": exact_from,
-            "exact_to": exact_to,
+            "exact_from": exact_from if exact_from > value[0] else np.iinfo(np.int64).min,
+            "exact_to": exact_to if exact_to < value[-1] else np.iinfo(np.int64).max,
         }
     )
 

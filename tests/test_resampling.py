@@ -67,6 +67,13 @@ def test_lumping_far_values_does_not_change_the_interval(spark, monkeypatch, hot
     assert lumped == rows_of(bootstrap_median_difference(rows.repartition(7), ["name"], "x", rows_per_block=5000))
 
 
+def test_bootstrap_ends_when_blocks_share_no_values(spark):
+    yes, no = [[1000 * n] for n in range(1, 6)], [[0]]
+    [row] = rows_of(bootstrap_median_difference(as_rows(spark, yes, no), ["name"], "x", rows_per_block=1))
+    # Three of five draws hit the same end in 5.8% of all resamples, so the interval spans all values.
+    assert row == ("a", 5, 1, 3000, 1000, 5000)
+
+
 def test_permutations_do_not_depend_on_partitioning(spark):
     rows = as_rows(spark, make_subjects(60, 1010, 7), make_subjects(50, 1000, 8))
     first, second = (permutation_test(part, ["name"], "x", rows_per_block=30) for part in (rows, rows.repartition(7)))
