@@ -4,13 +4,16 @@ A neighbour's neighbour is likely a neighbour. Starting from random lists, each
 vectors, scores the members of each list against each other, and sends every member the best of whom it met.
 Tasks work on blocks of lists, and a vector goes once to each block that needs it. No list has more than twice
 the degree, so a hub costs no more than any other node.
+
+Those vectors are most of a pass's shuffle, so they travel at one byte per component. The scores on the lists are
+therefore approximate. They only choose edges: a search scores the original vectors.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ DEGREE = 32
 # The vectors that one block gathers take at most this many bytes.
 _BLOCK_BYTES = 64 * 2**20
 _LISTS_AT_ONCE, _PROPOSALS_PER_MEETING = 64, 3
+_LARGEST_CODE = 127
 
 
 @dataclass(frozen=True)
@@ -76,6 +80,17 @@ def build_graph(
     return NeighbourGraph(members, nodes, lists, num_nodes, size, dtype)
 
 
+def quantized(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors, none of them zero, as signed bytes, and the ``peak`` that the largest code of each stands for."""
+    peaks = np.abs(matrix).max(axis=1).astype(float)
+    return np.rint(matrix / peaks[:, None] * _LARGEST_CODE).astype(np.int8), peaks
+
+
+def restored(codes: np.ndarray, peaks: np.ndarray) -> np.ndarray:
+    """Quantized vectors in single precision. A component is off by at most 0.4% of its vector's peak."""
+    return codes * (peaks / _LARGEST_CODE).astype(np.float32)[:, None]
+
+
 def _as_bytes(column: str, dimensions: int, dtype: str) -> Column:
     @F.arrow_udf("binary")
     def as_bytes(vectors: pa.Array) -> pa.Array:
@@ -104,7 +119,7 @@ def _descend(lists: DataFrame, nodes: DataFrame, degree: int, size: int, dtype:
         known = Edges.of(own)
         known = known.pick(~np.isnan(known.scores) & (ranges(0, list_sizes(own["nodes"])) < degree))
         followed = known._replace(fresh=np.zeros_like(known.fresh))
-        return pa.concat_tables([followed.to_parcels(size), _meet(own, vectors, degree, dtype).to_parcels(size)])
+        return pa.concat_tables([followed.to_parcels(size), _meet(own, vectors, degree).to_parcels(size)])
 
     def choose(offers: pa.Table) -> pa.Table:
         chosen = Edges.of_parcels(offers).best(degree)
@@ -113,32 +128,40 @@ def _descend(lists: DataFrame, nodes: DataFrame, degree: int, size: int, dtype:
     def unite(both_ways: pa.Table) -> pa.Table:
         return Edges.of_parcels(both_ways).best(2 * degree).to_lists()
 
-    with_vectors = by_block(lists, "owner", size).cogroup(_member_vectors(lists, nodes, size).groupBy("block"))
+    with_vectors = by_block(lists, "owner", size).cogroup(_member_vectors(lists, nodes, size, dtype).groupBy("block"))
     chosen = with_vectors.applyInArrow(introduce, PARCELS).groupBy("block").applyInArrow(choose, PARCELS)
     return chosen.groupBy("block").applyInArrow(unite, LISTS)
 
 
-def _member_vectors(lists: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+def _member_vectors(lists: DataFrame, nodes: DataFrame, size: int, dtype: str) -> DataFrame:
     """Join each block's lists to their members' vectors, with one row for all that come from the same block."""
 
     def send(own: pa.Table, orders: pa.Table) -> pa.Table:
         wanted, bounds = flat(orders["nodes"]), offsets_of(list_sizes(orders["nodes"]))
-        vectors = as_lists(own.sort_by("node")["vector"].take(wanted % size).combine_chunks(), bounds)
-        return pa.table({"block": orders["block"], "nodes": as_lists(wanted, bounds), "vectors": vectors})
+        (codes, peaks), places = quantized(matrix_of(own.sort_by("node")["vector"], dtype)), wanted % size
+        return pa.table(
+            {
+                "block": orders["block"],
+                "nodes": as_lists(wanted, bounds),
+                "peaks": as_lists(peaks[places], bounds),
+                "codes": pa.array((codes[places[start:end]].tobytes() for start, end in pairwise(bounds)), pa.binary()),
+            }
+        )
 
     members = lists.selectExpr(f"owner div {size} AS block", "explode(array_append(nodes, owner)) AS node")
     orders = members.groupBy("block", *named(home=f"node div {size}")).agg(*named(nodes="collect_set(node)"))
     homes = by_block(nodes, "node", size).cogroup(orders.groupBy("home"))
-    return homes.applyInArrow(send, "block long, nodes array<long>, vectors array<binary>")
+    return homes.applyInArrow(send, "block long, nodes array<long>, peaks array<double>, codes binary")
 
 
-def _meet(lists: pa.Table, vectors: pa.Table, degree: int, dtype: str) -> Edges:
+def _meet(lists: pa.Table, vectors: pa.Table, degree: int) -> Edges:
     """For each node in a block's lists, the best others that it shares a list with. Old members don't meet again."""
     numbers, order = np.unique(flat(vectors["nodes"]), return_index=True)
-    matrix = matrix_of(pc.list_flatten(vectors["vectors"]), dtype)[order]
+    peaks = flat(vectors["peaks"])
+    codes = np.frombuffer(b"".join(vectors["codes"].to_pylist()), np.int8).reshape(len(peaks), -1)
     # Scaling by a power of two is exact, and keeps the products within single precision.
-    exponent = int(np.frexp(np.abs(matrix).max())[1])
-    matrix = np.ldexp(matrix, -exponent).astype(np.float32)
+    exponent = int(np.frexp(peaks.max())[1])
+    matrix = restored(codes[order], np.ldexp(peaks[order], -exponent))
 
     edges, sizes = Edges.of(lists), list_sizes(lists["nodes"])
     listed = np.arange(sizes.max() + 1) < sizes[:, None]

@@ -5,7 +5,7 @@ import pytest
 
 from cytotally.llm.adjacency import Edges
 from cytotally.llm.graph_search import nearest_neighbours
-from cytotally.llm.neighbour_graph import build_graph
+from cytotally.llm.neighbour_graph import build_graph, quantized, restored
 from cytotally.sources.local import small_table
 from tests.llm.support import with_clashing_columns
 from tests.support.compare import assert_rows
@@ -60,3 +60,10 @@ def test_best_edges_are_distinct_and_remember_being_followed():
     edges = [(7, 3, 0.5, True), (7, 3, 0.5, False), (7, 1, 0.5, True), (7, 9, 0.1, True), (2, 4, -1.0, True)]
     best = Edges(*map(np.array, zip(*edges))).best(2)
     assert list(zip(*best)) == [(2, 4, -1.0, True), (7, 1, 0.5, True), (7, 3, 0.5, False)]
+
+
+def test_quantized_vectors_stay_close_whatever_their_length():
+    matrix = np.random.default_rng(0).normal(size=(7, 50)) * 10.0 ** np.arange(-30, 31, 10)[:, None]
+    codes, peaks = quantized(matrix)
+    assert codes.nbytes == matrix.size
+    assert (np.abs(restored(codes, peaks) - matrix).max(axis=1) <= 0.004 * peaks).all()
