@@ -29,6 +29,9 @@ FAN_OUT = 1024
 # How many standard errors around its median a block keeps values apart in the first bootstrap attempt.
 _MEDIAN_REACH = 10
 
+# The medians of a group's bootstrap replicates are found by several tasks, so many replicates each.
+_REPLICATES_PER_LANE = 64
+
 
 def permutation_test(
     rows: DataFrame,
@@ -96,23 +99,26 @@ def bootstrap_median_difference(
             return histograms.assign(**dict(zip(arms, key)))
 
         def summarize(key: tuple, histograms: pd.DataFrame) -> pd.DataFrame:
-            return _median_interval(histograms).assign(**dict(zip(groups, key)))
+            return _median_differences(histograms).assign(**dict(zip([*groups, "lane"], key)))
 
         added = "value long, weights array<double>, subjects long, exact_from long, exact_to long"
         merged = named(subjects="sum(subjects)", exact_from="max(exact_from)", exact_to="min(exact_to)")
-        result = "subjects_yes long, subjects_no long, difference double, low double, high double, exact boolean"
+        starts = f"sequence(1, size(weights), {_REPLICATES_PER_LANE})"
+        lanes = f"transform({starts}, start -> slice(weights, start, {_REPLICATES_PER_LANE}))"
+        result = "lane int, subjects_yes long, subjects_no long, differences array<double>, exact boolean"
         return (
             _per_block(cells, quotas, arms, resample, added)
             .groupBy(*arms, "value")
             .agg(sum_arrays("weights"), *merged)
-            .groupBy(*groups)
+            .selectExpr("* EXCEPT (weights)", f"posexplode({lanes}) AS (lane, weights)")
+            .groupBy(*groups, "lane")
             .applyInPandas(summarize, _schema(cells, groups, result))
         )
 
     reach = _MEDIAN_REACH
-    while not (intervals := materialize(attempt(reach))).where("NOT exact").isEmpty():
+    while not (differences := materialize(attempt(reach))).where("NOT exact").isEmpty():
         reach *= 4
-    return intervals.drop("exact")
+    return _percentile_interval(differences, groups, replicates)
 
 
 def _resampled_histograms(
@@ -146,20 +152,25 @@ def _resampled_histograms(
     )
 
 
-def _median_interval(histograms: pd.DataFrame) -> pd.DataFrame:
-    """One row for a group with both arms, and none otherwise."""
+def _median_differences(histograms: pd.DataFrame) -> pd.DataFrame:
+    """For a group with both arms, one row with the difference under each of the ``weights``. Otherwise no row."""
     medians, subjects, exact = {}, {}, True
     for response, arm in histograms.sort_values("value").groupby("response"):
         upto = np.stack(arm["weights"].to_list()).cumsum(axis=0)
         middles = arm["value"].to_numpy()[[(2 * upto < upto[-1]).sum(axis=0), (2 * upto <= upto[-1]).sum(axis=0)]]
         exact &= arm["exact_from"].max() <= middles.min() and middles.max() <= arm["exact_to"].min()
         medians[response], subjects[response] = middles.mean(axis=0), arm["subjects"].sum()
-    rows = []
-    if len(medians) == 2:
-        observed, *resampled = medians["yes"] - medians["no"]
-        low, high = np.quantile(resampled, [0.025, 0.975], method="inverted_cdf")
-        rows.append((subjects["yes"], subjects["no"], observed, low, high, exact))
-    return pd.DataFrame(rows, columns=["subjects_yes", "subjects_no", "difference", "low", "high", "exact"])
+    rows = [(subjects["yes"], subjects["no"], medians["yes"] - medians["no"], exact)] if len(medians) == 2 else []
+    return pd.DataFrame(rows, columns=["subjects_yes", "subjects_no", "differences", "exact"])
+
+
+def _percentile_interval(lanes: DataFrame, groups: Sequence[str], replicates: int) -> DataFrame:
+    """Join a group's lanes. Its first difference is the observed one, and the others give the 95% interval."""
+    kept = [*groups, "subjects_yes", "subjects_no"]
+    joined = named(differences="flatten(sort_array(collect_list(struct(lane, differences))).differences)")
+    resampled = f"sort_array(slice(differences, 2, {replicates}))"
+    low, high = (f"element_at({resampled}, {math.ceil(replicates * per_mille / 1000)})" for per_mille in (25, 975))
+    return lanes.groupBy(*kept).agg(*joined).select(*kept, *named(difference="differences[0]", low=low, high=high))
 
 
 def split_with_replacement(random: np.random.Generator, draws: np.ndarray, sizes: np.ndarray) -> np.ndarray:

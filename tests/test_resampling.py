@@ -74,6 +74,13 @@ def test_bootstrap_ends_when_blocks_share_no_values(spark):
     assert row == ("a", 5, 1, 3000, 1000, 5000)
 
 
+def test_splitting_replicates_over_tasks_does_not_change_the_interval(spark, monkeypatch):
+    rows = as_rows(spark, make_subjects(60, 1100, 5), make_subjects(50, 1000, 6))
+    split = rows_of(bootstrap_median_difference(rows, ["name"], "x"))
+    monkeypatch.setattr(resampling, "_REPLICATES_PER_LANE", 10**6)
+    assert split == rows_of(bootstrap_median_difference(rows, ["name"], "x"))
+
+
 def test_permutations_do_not_depend_on_partitioning(spark):
     rows = as_rows(spark, make_subjects(60, 1010, 7), make_subjects(50, 1000, 8))
     first, second = (permutation_test(part, ["name"], "x", rows_per_block=30) for part in (rows, rows.repartition(7)))
