@@ -40,6 +40,18 @@ def test_search_reaches_its_recall_by_widening_a_narrow_beam(spark, caplog):
     assert 1 < len(caplog.records) <= 4
 
 
+def test_near_copies_are_told_apart_without_a_wider_beam(spark):
+    random = np.random.default_rng(0)
+    matrix = random.normal(size=(3000, 32))
+    matrix[:1000] = matrix[0] + random.normal(0, 0.003, (1000, 32))
+    vectors = dict(enumerate((matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).tolist()))
+    table = small_table(spark, list(vectors.items()), EMBEDDINGS)
+    near_copies = table.where("vec_id < 1000 AND vec_id % 20 = 0")
+    found = nearest_neighbours(build_graph(table), near_copies, 10, beam=64, min_recall=0).collect()
+    exact = {(query, vec_id) for query, _, vec_id, _ in brute_force(vectors, range(0, 1000, 20), 10)}
+    assert sum((query, vec_id) in exact for query, _, vec_id, _ in found) >= 0.95 * len(exact)
+
+
 def test_odd_vectors_and_ties(spark):
     vectors = {1: [1, 0], 2: [1, 0], 3: [1, 5], 4: [1, -5], 5: [-2, 0], 6: [3e38, 3e38], -7: [1e-40, 0], 8: [1, 0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
