@@ -14,10 +14,6 @@ from cytotally.llm.batches import as_lists, flat, list_sizes, ranges, run_bounds
 
 LISTS = "owner long, nodes array<long>, scores array<double>, fresh array<boolean>"
 
-# Edges on their way from one block to another travel together, however many owners they have.
-PARCELS = "block long, owners array<long>, nodes array<long>, scores array<double>, fresh array<boolean>"
-_PARCEL_EDGES = 2**13
-
 
 class Edges(NamedTuple):
     """Edge ``i`` leads from ``owners[i]`` to ``nodes[i]``. It is ``fresh`` until it has been followed."""
@@ -38,16 +34,8 @@ class Edges(NamedTuple):
         lists = {name: as_lists(getattr(self, name), bounds) for name in self._fields[1:]}
         return pa.table({"owner": self.owners[bounds[:-1]], **lists})
 
-    @classmethod
-    def of_parcels(cls, parcels: pa.Table) -> "Edges":
-        return cls(*(flat(parcels[name]) for name in cls._fields))
-
-    def to_parcels(self, block_size: int) -> pa.Table:
-        """Edges that are sorted by owner, addressed to their owners' blocks."""
-        blocks = self.owners // block_size
-        bounds = np.union1d(run_bounds(blocks), np.arange(0, len(blocks), _PARCEL_EDGES))
-        lists = {name: as_lists(column, bounds) for name, column in zip(self._fields, self)}
-        return pa.table({"block": blocks[bounds[:-1]], **lists})
+    def plus(self, others: "Edges") -> "Edges":
+        return Edges(*map(np.concatenate, zip(self, others)))
 
     def pick(self, which: np.ndarray) -> "Edges":
         return Edges(*(column[which] for column in self))
@@ -55,6 +43,12 @@ class Edges(NamedTuple):
     def reversed(self) -> "Edges":
         return self._replace(owners=self.nodes, nodes=self.owners)
 
+    def floors(self, num_owners: int, count: int) -> np.ndarray:
+        """Of edges that are the ``best(count)``, the score that it takes to enter each owner's list."""
+        sizes, floors = np.bincount(self.owners, minlength=num_owners), np.full(num_owners, -np.inf)
+        floors[sizes == count] = self.scores[np.cumsum(sizes)[sizes == count] - 1]
+        return floors
+
     def best(self, count: int) -> "Edges":
         """Each owner's best distinct nodes in order, ties to the smaller. An edge that was followed stays so.
 
@@ -75,14 +69,12 @@ class Edges(NamedTuple):
 
 def by_block(rows: DataFrame, number: str, block_size: int) -> GroupedData:
     """Group rows by the block that a number falls in."""
-    # The aliases let Spark tell the columns apart when two tables that derive from each other are cogrouped.
-    columns = {name: name for name in rows.columns}
-    return rows.select(*named(**columns, block=f"{number} div {block_size}")).groupBy("block")
+    return rows.select("*", *named(block=f"{number} div {block_size}")).groupBy("block")
 
 
-def fresh_share(lists: DataFrame) -> float:
-    """The mean share of a list's edges that haven't been followed yet."""
-    return lists.agg(*named(share="avg(size(array_remove(fresh, false)) / size(fresh))")).first()["share"] or 0.0
+def a_task_each(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group rows by a number below ``count``, so that no two of these costly groups wait for the same task."""
+    return rows.repartitionById(max(count, 1), number).groupBy(number)
 
 
 def block_size(rows: DataFrame, count: int, most: int) -> int:

@@ -1,11 +1,13 @@
 """Nearest neighbours by greedy search in a neighbour graph, for any number of queries at once.
 
-Each query keeps a beam of the best nodes that it has seen. In a hop, the beam's new nodes are joined to their lists,
-the nodes on those lists are scored by the blocks that hold their vectors, and the better ones enter the beam.
+In each segment of the graph, a query keeps a beam of the best nodes that it has seen. In a hop, the neighbours of the
+beam's new nodes are scored, and the better ones enter the beam. A task pairs one segment with a bounded lane of the
+queries, so a hop needs no shuffle, and only each segment's best nodes are then merged per query.
 Neither the graph nor the queries have to fit one machine.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.expressions import named
-from cytotally.llm.adjacency import LISTS, Edges, block_size, by_block, fresh_share, matrix_of
-from cytotally.llm.batches import as_lists, flat, list_sizes, run_bounds
-from cytotally.llm.checkpoints import Checkpoint, checkpointed
+from cytotally.llm.adjacency import LISTS, Edges, a_task_each, block_size, by_block, matrix_of
+from cytotally.llm.batches import flat, list_sizes, ranges, run_bounds
+from cytotally.llm.checkpoints import checkpointed
 from cytotally.llm.neighbour_graph import NeighbourGraph
 from cytotally.llm.prefix_sums import with_total_before
 from cytotally.operators.ordering import split_points, with_key_range
@@ -27,11 +29,10 @@ BEAM = 192
 MIN_RECALL = 0.93
 RECALL_QUERIES = 200
 
-_REQUESTS = "block long, owner long, query binary, floor double, nodes array<long>"
-_BEAM_ENTRIES_PER_BLOCK, _PAIRS_AT_ONCE = 2**15, 2**10
+_QUERIES_PER_LANE, _QUERIES_AT_ONCE, _MERGED_AT_ONCE = 2**13, 2**7, 2**19
 
-# A hop costs a pass over the graph, which isn't worth it once less than this share of the beams is new.
-_SETTLED_SHARE = 0.02
+# Early beams are soon replaced, so a hop follows only the best new nodes: at most this share of the beam.
+_FOLLOWED_SHARE = 1 / 8
 
 
 def nearest_neighbours(
@@ -43,23 +44,26 @@ def nearest_neighbours(
     vectors as given. Ties go to the smaller id, and with fewer than ``k`` other rows all are returned. Repeated
     queries count once, and ids that aren't indexed get no rows.
 
-    Recall is measured by brute force for a sample of the queries. While it is below ``min_recall``, the search is
-    run again with twice the beam.
+    Recall is measured by brute force for a sample of the queries. While it is below ``min_recall``, the sample is
+    searched again with twice the beam. Only then are all queries searched, once.
     """
     asking = checkpointed(graph.members.join(query_ids.select("vec_id"), "vec_id", "left_semi"))
     starts = graph.nodes.join(asking, "node", "left_semi")
     numbered = with_total_before(with_key_range(starts, "node", split_points(asking, "node")), "1", "node")
     queries = checkpointed(numbered.selectExpr("total_before AS owner", "node AS origin", "vector AS query"))
-    exact = _brute_force(graph, queries.orderBy(F.xxhash64("origin")).limit(RECALL_QUERIES).toArrow(), k)
+    sample = checkpointed(queries.orderBy(F.xxhash64("origin")).limit(RECALL_QUERIES))
+    exact = _brute_force(graph, sample.toArrow(), k)
 
     beam = max(beam, k + 1)
     while True:
-        found = checkpointed(_best_rows(graph, _search(graph, queries, beam), k))
+        found = checkpointed(_best_rows(graph, _search(graph, sample, beam, k + 1), k))
         recall = _recall(found, exact)
         log.info("A beam of %d finds %.1f%% of the nearest neighbours.", beam, 100 * recall)
         if recall >= min_recall or beam >= graph.num_nodes:
             break
         beam *= 2
+    if queries.count() > RECALL_QUERIES:
+        found = _best_rows(graph, _search(graph, queries, beam, k + 1), k)
 
     others = f"slice(filter(best, row -> row.vec_id != query_id), 1, {k})"
     return (
@@ -70,84 +74,64 @@ def nearest_neighbours(
     )
 
 
-def _search(graph: NeighbourGraph, queries: DataFrame, beam: int) -> DataFrame:
-    """Each query's final beam. It starts from evenly spaced nodes, and moves until the beams have settled."""
-    size = block_size(queries, queries.count(), _BEAM_ENTRIES_PER_BLOCK // beam)
-    entrances = np.linspace(0, graph.num_nodes, min(beam, graph.num_nodes), endpoint=False).astype(np.int64)
-    node_block = graph.block_size
-
-    def enter(own: pa.Table) -> pa.Table:
-        rows = np.repeat(np.arange(len(own)), len(entrances))
-        return _requests(own, np.full(len(own), -np.inf), rows, np.tile(entrances, len(own)), node_block)
+def _search(graph: NeighbourGraph, queries: DataFrame, beam: int, count: int) -> DataFrame:
+    """Each query's best ``count`` nodes in all segments."""
+    num_queries, segments, dtype = queries.count(), max(graph.num_segments, 1), graph.dtype
+    lanes = max(-(-num_queries // _QUERIES_PER_LANE), 1)
+    # The more segments there are, the fewer of a query's neighbours each holds, and the narrower its beam can be.
+    width = max(math.ceil(beam / math.sqrt(segments)), count)
+
+    def search_tile(segment: pa.Table, asking: pa.Table) -> pa.Table:
+        found = [Edges(*(np.empty(0, kind) for kind in (np.int64, np.int64, float, bool))).to_lists()]
+        segment = segment.sort_by("owner")
+        numbers, vectors = segment["owner"].to_numpy(), matrix_of(segment["vector"], dtype).astype(float)
+        sizes = list_sizes(segment["places"])
+        links = np.repeat(np.arange(len(segment), dtype=np.int32)[:, None], sizes.max(), axis=1)
+        links[np.arange(sizes.max()) < sizes[:, None]] = flat(segment["places"])
+        for some in asking.to_batches(_QUERIES_AT_ONCE):
+            best = _walk(links, vectors, matrix_of(some["query"], dtype).astype(float), width).best(count)
+            owners = some["owner"].to_numpy()
+            found.append(best._replace(owners=owners[best.owners], nodes=numbers[best.nodes]).to_lists())
+        return pa.concat_tables(found)
 
     def keep_best(lists: pa.Table) -> pa.Table:
-        return Edges.of(lists).best(beam).to_lists()
-
-    state, reach = Checkpoint(), max(beam // 4, 1)
-    scored = _scored(graph, by_block(queries, "owner", size).applyInArrow(enter, _REQUESTS))
-    while True:
-        beams = state.replace(by_block(scored, "owner", size).applyInArrow(keep_best, LISTS))
-        if beam >= graph.num_nodes or fresh_share(beams) < _SETTLED_SHARE:
-            return beams
-        # Early beams are soon replaced, so at first only their best nodes are followed.
-        followed = beams.withColumn("fresh", F.expr(f"transform(fresh, (fresh, i) -> fresh AND i >= {reach})"))
-        scored = followed.unionByName(_scored(graph, _next_hop(graph, queries, beams, reach, beam, size)))
-        reach = min(2 * reach, beam)
-
-
-def _next_hop(
-    graph: NeighbourGraph, queries: DataFrame, beams: DataFrame, reach: int, beam: int, size: int
-) -> DataFrame:
-    """Requests to score the neighbours of the fresh nodes in the first ``reach`` places of the beams."""
-    num_nodes, node_block = graph.num_nodes, graph.block_size
-
-    def ask(own: pa.Table, reached: pa.Table) -> pa.Table:
-        own = own.sort_by("owner")
-
-        def pairs(lists: pa.Table) -> np.ndarray:
-            rows = np.searchsorted(own["owner"].to_numpy(), lists["owner"].to_numpy())
-            return np.repeat(rows * num_nodes, list_sizes(lists["nodes"])) + flat(lists["nodes"])
-
-        # A pair that is in the beam sorts ahead of its repeats, so those that lead with an odd number are new.
-        marked = np.sort(np.concatenate([2 * pairs(own), 2 * pairs(reached) + 1]))
-        leading = marked[run_bounds(marked >> 1)[:-1]]
-        rows, nodes = np.divmod(leading[leading & 1 == 1] >> 1, num_nodes)
-        return _requests(own, own["floor"].to_numpy(), rows, nodes, node_block)
-
-    frontier = beams.selectExpr("owner", f"explode(filter(nodes, (node, i) -> i < {reach} AND fresh[i])) AS node")
-    reached = frontier.join(graph.lists.selectExpr("owner AS node", "nodes"), "node").drop("node")
-    own = beams.selectExpr("owner", "nodes", f"coalesce(get(scores, {beam - 1}), double('-inf')) AS floor")
-    blocks = by_block(own.join(queries, "owner"), "owner", size).cogroup(by_block(reached, "owner", size))
-    return blocks.applyInArrow(ask, _REQUESTS)
-
-
-def _requests(queries: pa.Table, floors: np.ndarray, rows: np.ndarray, nodes: np.ndarray, node_block: int) -> pa.Table:
-    """Bundle sorted pairs of a query's row and a node, so that a query's vector goes once to each block."""
-    blocks = nodes // node_block
-    bounds = run_bounds(blocks * len(queries) + rows)
-    first = rows[bounds[:-1]]
-    columns = [blocks[bounds[:-1]], queries["owner"].take(first), queries["query"].take(first), floors[first]]
-    return pa.table([*columns, as_lists(nodes, bounds)], ["block", "owner", "query", "floor", "nodes"])
-
-
-def _scored(graph: NeighbourGraph, requests: DataFrame) -> DataFrame:
-    """Answer requests with the nodes that score well enough to enter the beam."""
-    dtype = graph.dtype
-
-    def score(block: pa.Table, asked: pa.Table) -> pa.Table:
-        rows, nodes = np.repeat(np.arange(len(asked)), list_sizes(asked["nodes"])), flat(asked["nodes"])
-        scores = np.empty(len(rows))
-        if len(asked):
-            block = block.sort_by("node")
-            vectors, places = matrix_of(block["vector"], dtype).astype(float), nodes - block["node"][0].as_py()
-            queries = matrix_of(asked["query"], dtype).astype(float)
-            for start in range(0, len(rows), _PAIRS_AT_ONCE):
-                part = slice(start, start + _PAIRS_AT_ONCE)
-                scores[part] = np.einsum("ij,ij->i", queries.take(rows[part], 0), vectors.take(places[part], 0))
-        good = scores >= asked["floor"].to_numpy()[rows]
-        return Edges(asked["owner"].to_numpy()[rows[good]], nodes[good], scores[good], good[good]).to_lists()
-
-    return by_block(graph.nodes, "node", graph.block_size).cogroup(requests.groupBy("block")).applyInArrow(score, LISTS)
+        return Edges.of(lists).best(count).to_lists()
+
+    tiles = segments * lanes
+    of_segment = f"explode(sequence(segment * {lanes}, (segment + 1) * {lanes} - 1)) AS tile"
+    of_lane = f"explode(sequence(int(owner % {lanes}), {tiles - 1}, {lanes})) AS tile"
+    indexed = a_task_each(graph.lists.selectExpr("owner", "vector", "places", of_segment), "tile", tiles)
+    asked = a_task_each(queries.selectExpr("owner", "query", of_lane), "tile", tiles)
+    per_segment = indexed.cogroup(asked).applyInArrow(search_tile, LISTS)
+    size = block_size(queries, num_queries, _MERGED_AT_ONCE // (segments * count))
+    return by_block(per_segment, "owner", size).applyInArrow(keep_best, LISTS)
+
+
+def _walk(links: np.ndarray, vectors: np.ndarray, queries: np.ndarray, width: int) -> Edges:
+    """Some queries' final beams in a segment. They start from evenly spaced nodes, and no node is scored twice."""
+    size, reach = len(vectors), math.ceil(width * _FOLLOWED_SHARE)
+    seen = np.zeros(len(queries) * size, bool)
+
+    def visit(rows: np.ndarray, reached: np.ndarray) -> Edges:
+        pairs = (rows.astype(np.int32)[:, None] * size + reached).ravel()
+        pairs = np.sort(pairs[~seen.take(pairs)])
+        pairs = pairs[run_bounds(pairs)[:-1]].astype(np.int64)
+        seen[pairs] = True
+        rows = pairs // size
+        nodes, scores, bounds = pairs - rows * size, np.empty(len(pairs)), run_bounds(rows).tolist()
+        for start, stop in zip(bounds, bounds[1:]):
+            scores[start:stop] = np.einsum("ij,j->i", vectors.take(nodes[start:stop], 0), queries[rows[start]])
+        return Edges(rows, nodes, scores, np.ones(len(rows), bool))
+
+    entrances = np.arange(min(width, size)) * size // min(width, size)
+    beams = visit(np.arange(len(queries)), entrances).best(width)
+    while len(waiting := np.flatnonzero(beams.fresh)):
+        bounds = run_bounds(beams.owners[waiting])
+        followed = waiting[ranges(bounds[:-1], np.minimum(np.diff(bounds), reach))]
+        beams.fresh[followed] = False
+        met = visit(beams.owners[followed], links[beams.nodes[followed]])
+        beams = beams.plus(met.pick(met.scores >= beams.floors(len(queries), width)[met.owners])).best(width)
+    return beams
 
 
 def _best_rows(graph: NeighbourGraph, beams: DataFrame, k: int) -> DataFrame:

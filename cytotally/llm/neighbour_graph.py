@@ -1,31 +1,32 @@
 """A graph of each vector's neighbours by inner product, built by NN-descent (Dong, Charikar and Li, 2011).
 
-A neighbour's neighbour is likely a neighbour. Starting from random lists, each pass joins the lists to their members'
-vectors, scores the members of each list against each other, and sends every member the best of whom it met.
-Tasks work on blocks of lists, and a vector goes once to each block that needs it. No list has more than twice
-the degree, so a hub costs no more than any other node.
+A neighbour's neighbour is likely a neighbour. Starting from random lists, each pass scores the members of each list
+against each other, and gives every member the best of whom it met. The nodes are dealt into segments of bounded size,
+each with a graph of its own, so a vector is shuffled once however many passes it takes part in. No list has more than
+twice the degree, so a hub costs no more than any other node.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.expressions import named
-from cytotally.llm.adjacency import LISTS, PARCELS, Edges, block_size, by_block, fresh_share, matrix_of
-from cytotally.llm.batches import as_lists, flat, list_sizes, offsets_of, ranges
-from cytotally.llm.checkpoints import Checkpoint, checkpointed
+from cytotally.llm.adjacency import Edges, a_task_each, block_size, matrix_of
+from cytotally.llm.batches import as_lists, flat, list_sizes, offsets_of, release_freed_memory
+from cytotally.llm.checkpoints import checkpointed
 from cytotally.llm.prefix_sums import with_total_before
 from cytotally.operators.ordering import split_points, with_key_range
 
 DEGREE = 32
 
-# The vectors that one block gathers take at most this many bytes.
-_BLOCK_BYTES = 64 * 2**20
-_LISTS_AT_ONCE, _PROPOSALS_PER_MEETING = 64, 3
+# A segment's nodes and vectors are bounded, and a small graph isn't split just to keep cores busy.
+_MOST_SEGMENT_NODES, _SEGMENT_BYTES, _SMALL_GRAPH = 2**15, 64 * 2**20, 2**12
+_LISTS_PER_MERGE, _LISTS_AT_ONCE, _PROPOSALS_PER_MEETING = 2**12, 64, 3
+
+_SEGMENT_LISTS = "segment int, owner long, vector binary, places array<int>"
 
 
 @dataclass(frozen=True)
@@ -33,14 +34,15 @@ class NeighbourGraph:
     """An index over all usable rows of an embeddings table. Equal vectors share a node.
 
     ``members`` has each ``vec_id`` with its ``node``, and ``nodes`` each node's ``vector``, as bytes of ``dtype``.
-    ``lists`` has each node, as ``owner``, with its neighbours. Nodes are numbered in the order of their smallest id.
+    Nodes are numbered in the order of their smallest id, and dealt to the segments in turn. ``lists`` has each node,
+    as ``owner``, with its ``segment``, its ``vector`` and its neighbours' ``places`` among the segment's nodes.
     """
 
     members: DataFrame
     nodes: DataFrame
     lists: DataFrame
     num_nodes: int
-    block_size: int
+    num_segments: int
     dtype: str
 
 
@@ -67,13 +69,19 @@ def build_graph(
     members = checkpointed(rows.join(nodes, "vector").drop("vector"))
 
     num_nodes = nodes.count()
-    size = block_size(nodes, num_nodes, _BLOCK_BYTES // (2 * degree * max(dimensions, 64) * np.dtype(dtype).itemsize))
-    state, lists = Checkpoint(), _random_lists(nodes, num_nodes, 2 * degree, seed)
-    for _ in range(max_passes):
-        lists = state.replace(_descend(lists, nodes, degree, size, dtype))
-        if fresh_share(lists) < min_change:
-            break
-    return NeighbourGraph(members, nodes, lists, num_nodes, size, dtype)
+    size = max(block_size(nodes, num_nodes, _MOST_SEGMENT_NODES), _SMALL_GRAPH)
+    num_segments = -(-num_nodes // min(size, max(_SEGMENT_BYTES // (8 * dimensions), 1)))
+
+    def link(segment: pa.Table) -> pa.Table:
+        segment = segment.sort_by("owner")
+        edges = _descend(matrix_of(segment["vector"], dtype), degree, min_change, max_passes, seed)
+        bounds = offsets_of(np.bincount(edges.owners, minlength=len(segment)))
+        release_freed_memory()
+        return segment.append_column("places", as_lists(edges.nodes.astype(np.int32), bounds))
+
+    dealt = nodes.select(*named(segment=f"int(node % {max(num_segments, 1)})", owner="node", vector="vector"))
+    lists = checkpointed(a_task_each(dealt, "segment", num_segments).applyInArrow(link, _SEGMENT_LISTS))
+    return NeighbourGraph(members, nodes, lists, num_nodes, num_segments, dtype)
 
 
 def _as_bytes(column: str, dimensions: int, dtype: str) -> Column:
@@ -86,66 +94,39 @@ def _as_bytes(column: str, dimensions: int, dtype: str) -> Column:
     return as_bytes(column)
 
 
-def _random_lists(nodes: DataFrame, num_nodes: int, length: int, seed: int) -> DataFrame:
-    return nodes.select(
-        *named(
-            owner="node",
-            nodes=f"transform(sequence(1, {length}), i -> pmod(xxhash64({seed}, node, i), {num_nodes}))",
-            scores=f"array_repeat(double('nan'), {length})",
-            fresh=f"array_repeat(true, {length})",
-        )
-    )
-
-
-def _descend(lists: DataFrame, nodes: DataFrame, degree: int, size: int, dtype: str) -> DataFrame:
-    """One pass. A list holds its owner's best neighbours, and the best of the nodes that chose the owner."""
-
-    def introduce(own: pa.Table, vectors: pa.Table) -> pa.Table:
-        known = Edges.of(own)
-        known = known.pick(~np.isnan(known.scores) & (ranges(0, list_sizes(own["nodes"])) < degree))
-        followed = known._replace(fresh=np.zeros_like(known.fresh))
-        return pa.concat_tables([followed.to_parcels(size), _meet(own, vectors, degree, dtype).to_parcels(size)])
-
-    def choose(offers: pa.Table) -> pa.Table:
-        chosen = Edges.of_parcels(offers).best(degree)
-        return pa.concat_tables([chosen.to_parcels(size), chosen.reversed().best(2 * degree).to_parcels(size)])
-
-    def unite(both_ways: pa.Table) -> pa.Table:
-        return Edges.of_parcels(both_ways).best(2 * degree).to_lists()
-
-    with_vectors = by_block(lists, "owner", size).cogroup(_member_vectors(lists, nodes, size).groupBy("block"))
-    chosen = with_vectors.applyInArrow(introduce, PARCELS).groupBy("block").applyInArrow(choose, PARCELS)
-    return chosen.groupBy("block").applyInArrow(unite, LISTS)
-
-
-def _member_vectors(lists: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """Join each block's lists to their members' vectors, with one row for all that come from the same block."""
-
-    def send(own: pa.Table, orders: pa.Table) -> pa.Table:
-        wanted, bounds = flat(orders["nodes"]), offsets_of(list_sizes(orders["nodes"]))
-        vectors = as_lists(own.sort_by("node")["vector"].take(wanted % size).combine_chunks(), bounds)
-        return pa.table({"block": orders["block"], "nodes": as_lists(wanted, bounds), "vectors": vectors})
-
-    members = lists.selectExpr(f"owner div {size} AS block", "explode(array_append(nodes, owner)) AS node")
-    orders = members.groupBy("block", *named(home=f"node div {size}")).agg(*named(nodes="collect_set(node)"))
-    homes = by_block(nodes, "node", size).cogroup(orders.groupBy("home"))
-    return homes.applyInArrow(send, "block long, nodes array<long>, vectors array<binary>")
-
-
-def _meet(lists: pa.Table, vectors: pa.Table, degree: int, dtype: str) -> Edges:
-    """For each node in a block's lists, the best others that it shares a list with. Old members don't meet again."""
-    numbers, order = np.unique(flat(vectors["nodes"]), return_index=True)
-    matrix = matrix_of(pc.list_flatten(vectors["vectors"]), dtype)[order]
+def _descend(vectors: np.ndarray, degree: int, min_change: float, max_passes: int, seed: int) -> Edges:
+    """A segment's lists. A list holds its owner's best neighbours, and the best of the nodes that chose the owner."""
     # Scaling by a power of two is exact, and keeps the products within single precision.
-    exponent = int(np.frexp(np.abs(matrix).max())[1])
-    matrix = np.ldexp(matrix, -exponent).astype(np.float32)
+    matrix = np.ldexp(vectors, -int(np.frexp(np.abs(vectors).max())[1])).astype(np.float32)
+    owners = np.repeat(np.arange(len(matrix)), 2 * degree)
+    strangers = np.random.default_rng(seed % 2**64).integers(len(matrix), size=len(owners))
+    lists = Edges(owners, strangers, np.zeros(len(owners), np.float32), np.ones(len(owners), bool))
+    chosen = lists.pick(~lists.fresh)
+    for _ in range(max_passes):
+        chosen = chosen._replace(fresh=np.zeros_like(chosen.fresh))
+        seats, old = _seating(lists, len(matrix))
+        for start in range(0, len(matrix), _LISTS_PER_MERGE):
+            part = slice(start, start + _LISTS_PER_MERGE)
+            offers = _meet(seats[part], old[part], matrix)
+            good = offers.scores >= chosen.floors(len(matrix), degree)[offers.owners]
+            chosen = chosen.plus(offers.pick(good)).best(degree)
+        lists = chosen.plus(chosen.reversed()).best(2 * degree)
+        if lists.fresh.sum() < min_change * max(len(lists.fresh), 1):
+            break
+    return lists
 
-    edges, sizes = Edges.of(lists), list_sizes(lists["nodes"])
+
+def _seating(lists: Edges, num_owners: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each list as a row that is filled up with its owner, and which of these members are old."""
+    sizes = np.bincount(lists.owners, minlength=num_owners)
     listed = np.arange(sizes.max() + 1) < sizes[:, None]
-    seats = np.repeat(np.searchsorted(numbers, lists["owner"].to_numpy())[:, None], listed.shape[1], axis=1)
-    old = np.ones_like(listed)
-    seats[listed], old[listed] = np.searchsorted(numbers, edges.nodes), ~edges.fresh
+    seats, old = np.repeat(np.arange(num_owners)[:, None], listed.shape[1], axis=1), np.ones_like(listed)
+    seats[listed], old[listed] = lists.nodes, ~lists.fresh
+    return seats, old
+
 
+def _meet(seats: np.ndarray, old: np.ndarray, matrix: np.ndarray) -> Edges:
+    """For each member of some lists, the best others that it shares a list with. Old members don't meet again."""
     shape = (*seats.shape, _PROPOSALS_PER_MEETING)
     partners, scores = np.empty(shape, np.int64), np.empty(shape, np.float32)
     for start in range(0, len(seats), _LISTS_AT_ONCE):
@@ -160,6 +141,4 @@ def _meet(lists: pa.Table, vectors: pa.Table, degree: int, dtype: str) -> Edges:
             np.put_along_axis(products, best, -np.inf, axis=2)
 
     met = scores > -np.inf
-    found = Edges(np.broadcast_to(seats[..., None], shape)[met], partners[met], scores[met], met[met]).best(degree)
-    unscaled = np.ldexp(found.scores.astype(float), 2 * exponent)
-    return Edges(numbers[found.owners], numbers[found.nodes], unscaled, found.fresh)
+    return Edges(np.broadcast_to(seats[..., None], shape)[met], partners[met], scores[met], met[met])

@@ -3,12 +3,14 @@ import logging
 import numpy as np
 import pytest
 
+from cytotally.llm import graph_search, neighbour_graph
 from cytotally.llm.adjacency import Edges
 from cytotally.llm.graph_search import nearest_neighbours
 from cytotally.llm.neighbour_graph import build_graph
 from cytotally.sources.local import small_table
 from tests.llm.support import with_clashing_columns
 from tests.support.compare import assert_rows
+from tests.support.event_log import work_of
 
 EMBEDDINGS = "vec_id long, embedding array<float>"
 
@@ -52,6 +54,25 @@ def test_near_copies_are_told_apart_without_a_wider_beam(spark):
     assert sum((query, vec_id) in exact for query, _, vec_id, _ in found) >= 0.95 * len(exact)
 
 
+def test_vectors_are_not_shuffled_again_for_every_pass_and_hop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "_SEGMENT_BYTES", 2000 * 16 * 8)
+    monkeypatch.setattr(graph_search, "_QUERIES_PER_LANE", 150)
+    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(6000, 16)).tolist()))
+    table, found = small_table(spark, list(vectors.items()), EMBEDDINGS), []
+
+    def search():
+        graph = build_graph(table)
+        assert (graph.num_segments, graph.lists.count()) == (3, 6000)
+        found.extend(nearest_neighbours(graph, table.where("vec_id % 20 = 0"), 10).collect())
+        return graph.lists
+
+    assert work_of(spark, search, tmp_path).shuffle_bytes / len(vectors) < 3000
+    exact = {(query, vec_id): score for query, _, vec_id, score in brute_force(vectors, range(0, 6000, 20), 10)}
+    hits = {(query, vec_id): score for query, _, vec_id, score in found if (query, vec_id) in exact}
+    assert len(found) == len(exact) and len(hits) >= 0.97 * len(exact)
+    assert hits == pytest.approx({pair: exact[pair] for pair in hits}, rel=1e-12)
+
+
 def test_odd_vectors_and_ties(spark):
     vectors = {1: [1, 0], 2: [1, 0], 3: [1, 5], 4: [1, -5], 5: [-2, 0], 6: [3e38, 3e38], -7: [1e-40, 0], 8: [1, 0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
