@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Work:
-    """The nodes of all final plans, and the bytes that all tasks wrote to shuffles."""
+    """The nodes of all final plans, and the bytes and rows that all tasks wrote to shuffles."""
 
     nodes: list[dict]
     shuffle_bytes: int
+    shuffle_rows: int
 
     @property
     def plans(self) -> str:
@@ -51,7 +52,8 @@ def work_of(spark: SparkSession, job: Callable[[], DataFrame], scratch: Path) ->
     plans = {event["executionId"]: event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event}
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     nodes = [node for plan in plans.values() for node in _walk(plan, ("ReusedExchange",))]
-    return Work(nodes, sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks))
+    written = [task["Shuffle Write Metrics"] for task in tasks]
+    return Work(nodes, *(sum(each[f"Shuffle {unit} Written"] for each in written) for unit in ("Bytes", "Records")))
 
 
 def _walk(node: dict, stop_at: tuple[str, ...]) -> Iterator[dict]:
