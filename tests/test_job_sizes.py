@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cytotally.plans import analysis
 from cytotally.plans.analysis import build_if_missing
 from cytotally.sources import sizing
 from tests.support.datasets import as_sheet, as_stored, wide_row, write_tables
@@ -58,3 +59,10 @@ def test_task_sizes_are_put_back_after_a_failure(session):
         assert [session.conf.get(key) for key in keys] == ["10", str(16 * 2**20)]
         raise ZeroDivisionError
     assert [session.conf.get(key) for key in keys] == before
+
+
+def test_the_analysis_spreads_with_its_input_and_stores_no_shares_as_scratch(work, tables):
+    done = work(analysis.response_analysis, tables)
+    (totalled,) = re.findall(r"InsertIntoHadoopFsRelationCommand \S*/rows, .*total_count.*", done.plans)
+    assert "percentage" not in totalled and "basis_points" not in totalled
+    assert fewest_partitions(done, "sample") > 2
