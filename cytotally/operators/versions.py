@@ -3,20 +3,52 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cytotally.functions.expressions import listed, named
 from cytotally.operators.keys import latest_per_key
 from cytotally.sources.scratch import materialize
 
+# A key is hot if so many of its rows turn up in a probe of this share of all rows.
+_PROBE_SHARE, _HOT_IN_PROBE, _MOST_HOT_KEYS = 0.01, 20, 1000
+
 
 def versions(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """One row per ``version`` of a key, from 1, with its fields, its period, and the fields that ``changed``.
 
     Of a key's rows with one ``exported_at``, the greatest ``row_id`` counts. It opens a version if it differs from
-    the row before it, null being a value. A key's rows are worked through day by day, and only a summary of each
-    day meets the others, so a control donor that is in every delivery is shared out between tasks.
+    the row before it, null being a value. Rows without a key or a time take no part.
+
+    Most keys have few rows, which are shuffled once. Those of a hot key, such as a control donor that is in every
+    delivery, are shared out between tasks. A random probe tells the two apart, which decides the cost, not the result.
     """
     stamped = rows.select(key, "exported_at", "row_id", *named(fields=f"struct({listed(fields)})"))
+    stamped = stamped.dropna(subset=[key, "exported_at"])
+    probe = stamped.select(key).sample(_PROBE_SHARE, seed=0).groupBy(key).count().where(f"count >= {_HOT_IN_PROBE}")
+    hot = [row[key] for row in probe.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+    opened = _openings(stamped.where(~F.col(key).isin(hot)), key)
+    if hot:
+        opened = opened.union(_openings_by_day(stamped.where(F.col(key).isin(hot)), key).select(opened.columns))
+
+    differing = listed(f"if(previous.{name} <=> fields.{name}, NULL, {name!r})" for name in sorted(fields))
+    changed = f"if(previous IS NULL, array(), array_compact(array({differing}))) AS changed"
+    return opened.selectExpr(key, "version", "row_id", "exported_at AS valid_from", "valid_to", changed, "fields.*")
+
+
+def _openings(stamped: DataFrame, key: str) -> DataFrame:
+    """The rows that open a ``version``, with the ``previous`` fields and ``valid_to``. One sort serves all steps."""
+    along = f"OVER (PARTITION BY {key} ORDER BY exported_at, row_id DESC)"
+    return (
+        stamped.selectExpr("*", f"exported_at <=> lag(exported_at) {along} AS superseded")
+        .where("NOT superseded")
+        .selectExpr(*stamped.columns, f"lag(fields) {along} AS previous")
+        .where("previous IS DISTINCT FROM fields")
+        .select("*", *named(version=f"bigint(row_number() {along})", valid_to=f"lead(exported_at) {along}"))
+    )
+
+
+def _openings_by_day(stamped: DataFrame, key: str) -> DataFrame:
+    """As ``_openings``, working through a key's rows day by day. Only a summary of each day meets the others."""
     counting = latest_per_key(stamped, [key, "exported_at"], ["row_id"])
     in_day = f"OVER (PARTITION BY {key}, day ORDER BY exported_at)"
     candidates = materialize(
@@ -24,19 +56,15 @@ def versions(rows: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
         .selectExpr("*", f"lag(fields) {in_day} AS previous")
         .where("previous IS DISTINCT FROM fields")
     )
-    differing = listed(f"if(previous.{name} <=> fields.{name}, NULL, {name!r})" for name in sorted(fields))
     period = named(
         version=f"versions_before + row_number() {in_day}",
-        row_id="row_id",
-        valid_from="exported_at",
         valid_to=f"coalesce(lead(exported_at) {in_day}, next_opening)",
-        changed=f"if(previous IS NULL, array(), array_compact(array({differing})))",
     )
     return (
         candidates.join(_days(candidates, key), [key, "day"])
         .selectExpr("* EXCEPT (previous)", "coalesce(previous, carried_over) AS previous")
         .where("previous IS DISTINCT FROM fields")
-        .select(key, *period, "fields.*")
+        .select("*", *period)
     )
 
 

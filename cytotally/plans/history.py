@@ -12,6 +12,7 @@ from cytotally.plans.loading import stored_per_project, write_load
 from cytotally.schema import POPULATIONS, SAMPLE_ATTRIBUTES, SUBJECT_ATTRIBUTES, InvalidInput
 from cytotally.sources.buckets import into_buckets
 from cytotally.sources.releases import concurrently, latest_release, publishing
+from cytotally.sources.sizing import tasks_sized_for
 from cytotally.sources.tables import Store, read_sheet
 
 _PERIOD = ("version", "row_id", "valid_from", "valid_to", "changed")
@@ -23,7 +24,7 @@ def trial_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Versions follow the time of export, however late a row arrived. Rows that break a row rule go to ``rejected_rows``.
     """
     accepted, rejected = split_by_row_rules(read_sheet(spark, data_dir))
-    with publishing(spark, output_dir) as release:
+    with tasks_sized_for(accepted), publishing(spark, output_dir) as release:
         concurrently(
             spark,
             lambda: release.write(subject_history=versions(accepted, "subject", SUBJECT_ATTRIBUTES)),

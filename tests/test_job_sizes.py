@@ -6,8 +6,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cytotally.operators import versions
 from cytotally.plans import analysis
 from cytotally.plans.analysis import build_if_missing
+from cytotally.plans.history import trial_history
 from cytotally.sources import sizing
 from tests.support.datasets import as_sheet, as_stored, wide_row, write_tables
 from tests.support.event_log import work_of
@@ -66,3 +68,15 @@ def test_the_analysis_spreads_with_its_input_and_stores_no_shares_as_scratch(wor
     (totalled,) = re.findall(r"InsertIntoHadoopFsRelationCommand \S*/rows, .*total_count.*", done.plans)
     assert "percentage" not in totalled and "basis_points" not in totalled
     assert fewest_partitions(done, "sample") > 2
+
+
+def test_a_history_shuffles_a_sample_once(work, tables):
+    assert work(trial_history, tables).shuffle_rows < 2.1 * len(ROWS)
+
+
+@pytest.mark.parametrize("hot_from", [1, 3])
+def test_hot_keys_get_the_same_versions_as_others(spark, awkward_dir, monkeypatch, hot_from):
+    expected = sorted(trial_history(spark, awkward_dir).collect())
+    monkeypatch.setattr(versions, "_PROBE_SHARE", 1.0)
+    monkeypatch.setattr(versions, "_HOT_IN_PROBE", hot_from)
+    assert sorted(trial_history(spark, awkward_dir).collect()) == expected
