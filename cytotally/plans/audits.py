@@ -8,6 +8,7 @@ from cytotally.functions.expressions import listed, named
 from cytotally.operators.constraints import key_health, negative_values, orphans, unknown_values
 from cytotally.operators.keys import join_summary, latest_per_key
 from cytotally.operators.reshape import to_wide
+from cytotally.operators.screening import possibly_listed
 from cytotally.schema import KEYS, POPULATIONS, REQUIRED, RESPONSES, SHEET_VERSION, TRIAL_COLUMNS
 from cytotally.sources.tables import Store, read_sheet, read_table
 
@@ -87,8 +88,9 @@ def sheet_store_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field by field, what the latest delivered row of each stored sample would change."""
     store = Store.open(spark, data_dir)
     fields = [name for name in TRIAL_COLUMNS if name != "sample"]
-    # Most delivered samples are new, so they are set aside before versions are compared.
-    redelivered = join_summary(read_sheet(spark, data_dir), store.samples, ["sample"], "left_semi")
+    # Most delivered samples are new, so they are set aside before anything is shuffled or versions are compared.
+    screened = possibly_listed(read_sheet(spark, data_dir), store.samples, "sample")
+    redelivered = join_summary(screened, store.samples.select("sample"), ["sample"])
     delivered = latest_per_key(redelivered, ["sample"], SHEET_VERSION)
     stored = store.samples.join(store.subjects, "subject", "left").join(to_wide(store.counts), "sample", "left")
     pairs = listed(f"{name!r}, string(stored.{name}), string(delivered.{name})" for name in fields)

@@ -9,6 +9,7 @@ import pytest
 from cytotally.operators import versions
 from cytotally.plans import analysis
 from cytotally.plans.analysis import build_if_missing
+from cytotally.plans.audits import sheet_store_diff
 from cytotally.plans.history import trial_history
 from cytotally.sources import sizing
 from tests.support.datasets import as_sheet, as_stored, wide_row, write_tables
@@ -80,3 +81,11 @@ def test_hot_keys_get_the_same_versions_as_others(spark, awkward_dir, monkeypatc
     monkeypatch.setattr(versions, "_PROBE_SHARE", 1.0)
     monkeypatch.setattr(versions, "_HOT_IN_PROBE", hot_from)
     assert sorted(trial_history(spark, awkward_dir).collect()) == expected
+
+
+def test_new_samples_are_not_shuffled_for_a_diff(session, work, tmp_path):
+    stored = [{**row, "b_cell": -1} for row in ROWS[:20]]
+    folder = write_tables(tmp_path, sample_sheet=as_sheet(ROWS), **as_stored(stored))
+    assert work(sheet_store_diff, folder).shuffle_rows < len(ROWS) / 10
+    changes = sheet_store_diff(session, folder).select("sample", "field").collect()
+    assert sorted(changes) == sorted((row["sample"], "b_cell") for row in stored)
