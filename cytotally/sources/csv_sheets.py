@@ -22,9 +22,9 @@ _DIALECT = {
 }
 
 
-def write_export(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder of CSV files, each with the header."""
-    rows.write.options(**_DIALECT, lineSep="\n").csv(path)
+def write_export(rows: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write rows to a new folder of CSV files, each with the header. They are plain text by default."""
+    rows.write.options(**_DIALECT, lineSep="\n").csv(path, compression=compression)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

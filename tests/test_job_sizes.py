@@ -11,7 +11,11 @@ from cytotally.plans import analysis
 from cytotally.plans.analysis import build_if_missing
 from cytotally.plans.audits import sheet_store_diff
 from cytotally.plans.history import trial_history
+from cytotally.plans.loading import load_csv_sheet
+from cytotally.schema import TRIAL_COLUMNS
 from cytotally.sources import sizing
+from cytotally.sources.csv_sheets import write_export
+from cytotally.sources.tables import read_sheet
 from tests.support.datasets import as_sheet, as_stored, wide_row, write_tables
 from tests.support.event_log import work_of
 
@@ -89,3 +93,10 @@ def test_new_samples_are_not_shuffled_for_a_diff(session, work, tmp_path):
     assert work(sheet_store_diff, folder).shuffle_rows < len(ROWS) / 10
     changes = sheet_store_diff(session, folder).select("sample", "field").collect()
     assert sorted(changes) == sorted((row["sample"], "b_cell") for row in stored)
+
+
+def test_a_sheet_can_be_exported_and_loaded_gzipped(session, tables, output_dir):
+    write_export(read_sheet(session, tables).select(*TRIAL_COLUMNS), output_dir, compression="gzip")
+    assert {file.suffix for file in Path(output_dir).glob("part-*")} == {".gz"}
+    (stored,) = load_csv_sheet(session, output_dir).collect()
+    assert stored[1:] == (10, len(ROWS), 5 * len(ROWS), 15 * sum(range(len(ROWS))))
