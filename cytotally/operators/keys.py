@@ -45,12 +45,20 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def flag_keys(rows: DataFrame, listing: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add a column that says whether a row's key is in ``listing``, which must have no key twice."""
+def flag_keys(rows: DataFrame, listing: DataFrame, keys: Sequence[str], flag: str, bucketed: bool = False) -> DataFrame:
+    """Add a column that says whether a row's key is in ``listing``, which must have no key twice.
+
+    Rows that are ``bucketed`` by keys that are neither null nor hot stay in their buckets.
+    """
     marked = listing.selectExpr(*keys, "true AS _listed")
-    return join_summary(rows, marked, keys, "left").selectExpr(*rows.columns, f"_listed IS NOT NULL AS {flag}")
+    joined = rows.join(marked, list(keys), "left") if bucketed else join_summary(rows, marked, keys, "left")
+    return joined.selectExpr(*rows.columns, f"_listed IS NOT NULL AS {flag}")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows after incoming rows, one per key, have replaced or joined them."""
-    return stored.join(incoming.select(*keys), list(keys), "left_anti").unionByName(incoming.select(*stored.columns))
+def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], bucketed: bool = False) -> DataFrame:
+    """The stored rows after incoming rows, one per key, have replaced or joined them.
+
+    Keys that are ``bucketed`` are matched where they lie, and never broadcast.
+    """
+    replaced = incoming.select(*keys).hint("merge") if bucketed else incoming.select(*keys)
+    return stored.join(replaced, list(keys), "left_anti").unionByName(incoming.select(*stored.columns))

@@ -45,5 +45,8 @@ def join_samples(counts: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def join_tables(counts: DataFrame, samples: DataFrame, subjects: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per sample and population, with the attributes of the sample and its subject."""
-    return join_samples(counts, samples.join(subjects, "subject")).select(*JOINED_COLUMNS, *keep)
+    """One row per sample and population, with the attributes of the sample and its subject.
+
+    Subjects compress so well that Spark would broadcast millions of them, which a merge join rules out.
+    """
+    return join_samples(counts, samples.join(subjects.hint("merge"), "subject")).select(*JOINED_COLUMNS, *keep)

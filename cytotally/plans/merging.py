@@ -12,9 +12,10 @@ from cytotally.operators.keys import flag_keys, latest_per_key, upsert
 from cytotally.operators.load_rules import split_by_row_rules
 from cytotally.operators.normalize import JOINED_COLUMNS, join_tables, latest_samples, latest_subjects, trial_tables
 from cytotally.schema import POPULATIONS, READING_VERSION, SHEET_VERSION, SUMMARY, TABLES, layout
-from cytotally.sources.buckets import into_buckets
+from cytotally.sources.buckets import into_buckets, read_bucketed
 from cytotally.sources.releases import publishing
 from cytotally.sources.scratch import cached
+from cytotally.sources.sizing import tasks_sized_for
 from cytotally.sources.tables import Store, read_sheet, read_table, write_by_sample
 
 
@@ -32,26 +33,31 @@ def upsert_deliveries(
     # Stored subjects have no version, which makes them older than any delivered row.
     subjects = latest_subjects(accepted.unionByName(stored.subjects, allowMissingColumns=True), SHEET_VERSION)
     delivered = latest_samples(accepted, SHEET_VERSION).drop(*SHEET_VERSION)
-    with publishing(spark, output_dir) as release, cached(delivered) as samples:
+    # The delivered rows are shuffled once, while they are wide, and all that derives from them stays in place.
+    with (
+        tasks_sized_for(accepted, stored.counts),
+        publishing(spark, output_dir) as release,
+        cached(into_buckets(delivered, "sample")) as samples,
+    ):
         new = trial_tables(subjects, samples)
-        names = samples.selectExpr("sample AS delivered")
+        names = samples.selectExpr("sample AS delivered").hint("merge")
         superseded = (stored.counts["sample"] == names["delivered"]) & stored.counts["population"].isin(*POPULATIONS)
-        changes = flag_keys(samples.select("sample"), stored.samples, ["sample"], "was_stored")
+        changes = flag_keys(samples.select("sample"), stored.samples, ["sample"], "was_stored", bucketed=True)
         bucketed = {
-            "counts": into_buckets(stored.counts.join(names, superseded, "left_anti").union(new["counts"]), "sample"),
-            "samples": into_buckets(upsert(stored.samples, new["samples"], ["sample"]), "sample"),
+            "counts": into_buckets(stored.counts.join(names, superseded, "left_anti"), "sample").union(new["counts"]),
+            "samples": upsert(into_buckets(stored.samples, "sample"), new["samples"], ["sample"], bucketed=True),
+            "changed_samples": changes.selectExpr("sample", "if(was_stored, 'replaced', 'inserted') AS action"),
         }
         write_by_sample(
             release,
             bucketed,
             subjects=new["subjects"],
             projects=stored.projects.union(accepted.select("project")).distinct(),
-            changed_samples=changes.selectExpr("sample", "if(was_stored, 'replaced', 'inserted') AS action"),
             rejected_rows=rejected,
         )
     merged = Store.of_release(release)
-    samples = merged.samples.join(release.read("changed_samples", layout("sample", "action")), "sample", "left")
-    joined = join_tables(merged.counts, samples, merged.subjects, keep=["action"])
+    actions = read_bucketed(spark, release.table_path("changed_samples"), layout("sample", "action"), "sample")
+    joined = join_tables(merged.counts, merged.samples, merged.subjects).join(actions.hint("merge"), "sample", "left")
     return joined.selectExpr(*JOINED_COLUMNS, "coalesce(action, 'kept') AS action")
 
 

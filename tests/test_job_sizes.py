@@ -12,6 +12,7 @@ from cytotally.plans.analysis import build_if_missing
 from cytotally.plans.audits import sheet_store_diff
 from cytotally.plans.history import trial_history
 from cytotally.plans.loading import load_csv_sheet
+from cytotally.plans.merging import upsert_deliveries
 from cytotally.schema import TRIAL_COLUMNS
 from cytotally.sources import sizing
 from cytotally.sources.csv_sheets import write_export
@@ -100,3 +101,8 @@ def test_a_sheet_can_be_exported_and_loaded_gzipped(session, tables, output_dir)
     assert {file.suffix for file in Path(output_dir).glob("part-*")} == {".gz"}
     (stored,) = load_csv_sheet(session, output_dir).collect()
     assert stored[1:] == (10, len(ROWS), 5 * len(ROWS), 15 * sum(range(len(ROWS))))
+
+
+def test_delivered_counts_are_shuffled_only_as_wide_rows(work, tmp_path):
+    folder = write_tables(tmp_path, sample_sheet=as_sheet(ROWS), **as_stored(ROWS[:20]))
+    assert work(upsert_deliveries, folder).shuffle_rows < 3.5 * len(ROWS)
