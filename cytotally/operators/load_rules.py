@@ -37,7 +37,7 @@ DELIVERY_RULES = (
 LOADED = "loaded"
 OK = "ok"
 
-_HOT_ROWS, _MOST_HOT_SAMPLES = 1000, 1000
+_HOT_ROWS, _MOST_HOT_SAMPLES, _PROBE_SHARE = 1000, 1000, 0.1
 
 
 def split_by_row_rules(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,12 +57,14 @@ def judge_load(rows: DataFrame, first_rules: Mapping[str, str] | None = None) ->
     many times, and its loaded rows be written in those buckets, without another shuffle.
     """
     # Rows without a sample, or with one of the most repeated, are refused wherever they lie, so they are scattered.
-    samples = rows.groupBy("sample").count().where(f"sample IS NOT NULL AND count > {_HOT_ROWS}")
+    probe = rows.select("sample").sample(_PROBE_SHARE, seed=0).groupBy("sample").count()
+    samples = probe.where(f"sample IS NOT NULL AND count > {max(_HOT_ROWS * _PROBE_SHARE, 1)}")
     hot = [row["sample"] for row in samples.orderBy(F.desc("count")).take(_MOST_HOT_SAMPLES)]
     scattered = F.col("sample").isNull() | F.col("sample").isin(hot)
     anywhere = F.expr(f"string(monotonically_increasing_id() div {_HOT_ROWS})")
-    spot = F.when(scattered, anywhere).otherwise(F.col("sample"))
-    placed = into_buckets(rows.withColumns({"_scattered": scattered, "_spot": spot}), "_spot")
+    spot = F.coalesce("_elsewhere", "sample")
+    placed = into_buckets(rows.withColumn("_elsewhere", F.when(scattered, anywhere)), spot)
+    placed = placed.withColumns({"_scattered": F.col("_elsewhere").isNotNull(), "_spot": spot})
 
     repeated = f"_scattered OR count(*) {over(['_spot', '_scattered'])} > 1"
     rules = {**(first_rules or {}), "null_id": NULL_ID, "repeated_sample": repeated, **ROW_RULES}
@@ -72,7 +74,8 @@ def judge_load(rows: DataFrame, first_rules: Mapping[str, str] | None = None) ->
     attributes = f"struct({listed(SUBJECT_ATTRIBUTES)})"
     agreement = named(attributes=f"min({attributes})", agreed=f"min({attributes}) = max({attributes})")
     subjects = materialize(sound.groupBy("subject").agg(*agreement))
-    conflicts = subjects.where("NOT agreed")
+    # Once the conflicts are written down, Spark knows if they are few, and then sends them to the rows.
+    conflicts = materialize(subjects.where("NOT agreed").select("subject").hint("rebalance"))
     disputed = materialize(sound.join(conflicts, "subject", "left_semi").selectExpr("_spot", "true AS _disputed"))
     outcome = f"coalesce(outcome, if(_disputed, 'subject_conflict', {LOADED!r}))"
     outcomes = judged.join(disputed, "_spot", "left").select(*rows.columns, *named(outcome=outcome))

@@ -11,7 +11,7 @@ from cytotally.plans import analysis
 from cytotally.plans.analysis import build_if_missing
 from cytotally.plans.audits import sheet_store_diff
 from cytotally.plans.history import trial_history
-from cytotally.plans.loading import load_csv_sheet
+from cytotally.plans.loading import load_csv_sheet, load_sheet
 from cytotally.plans.merging import upsert_deliveries
 from cytotally.schema import TRIAL_COLUMNS
 from cytotally.sources import sizing
@@ -106,3 +106,15 @@ def test_a_sheet_can_be_exported_and_loaded_gzipped(session, tables, output_dir)
 def test_delivered_counts_are_shuffled_only_as_wide_rows(work, tmp_path):
     folder = write_tables(tmp_path, sample_sheet=as_sheet(ROWS), **as_stored(ROWS[:20]))
     assert work(upsert_deliveries, folder).shuffle_rows < 3.5 * len(ROWS)
+
+
+def test_a_load_shuffles_only_the_rows_of_disputed_subjects_again(session, work, tmp_path):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    rows = [{**row, "subject": f"u{n * 7919 % 3001}", "age": n**3 % 10**9} for n, row in enumerate(ROWS)]
+    disputed = [wide_row("first", "disputed", age=1), wide_row("second", "disputed", age=2)]
+    sheet = read_sheet(session, write_tables(tmp_path, sample_sheet=as_sheet([*rows, *disputed])))
+    location = tmp_path / "store"
+    done = work(lambda _: load_sheet(sheet, str(location)).read("quarantine"))
+    assert done.shuffle_rows - len({row["subject"] for row in rows}) < 1.3 * len(rows)
+    (quarantine,) = location.glob("releases/*/quarantine.parquet")
+    assert pq.read_table(quarantine)["outcome"].to_pylist() == ["subject_conflict"] * 2
