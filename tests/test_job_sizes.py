@@ -10,6 +10,7 @@ from cytotally.operators import versions
 from cytotally.plans import analysis
 from cytotally.plans.analysis import build_if_missing
 from cytotally.plans.audits import sheet_store_diff
+from cytotally.plans.distributions import arm_time_course
 from cytotally.plans.history import trial_history
 from cytotally.plans.loading import load_csv_sheet, load_sheet
 from cytotally.plans.merging import upsert_deliveries
@@ -118,3 +119,7 @@ def test_a_load_shuffles_only_the_rows_of_disputed_subjects_again(session, work,
     assert done.shuffle_rows - len({row["subject"] for row in rows}) < 1.3 * len(rows)
     (quarantine,) = location.glob("releases/*/quarantine.parquet")
     assert pq.read_table(quarantine)["outcome"].to_pylist() == ["subject_conflict"] * 2
+
+
+def test_the_time_course_spreads_with_its_input(work, tables):
+    assert fewest_partitions(work(arm_time_course, tables), "(?:sample|condition)") > 2
