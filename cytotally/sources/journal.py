@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cytotally.operators.keys import latest_per_key
+from cytotally.sources.buckets import read_bucketed
 from cytotally.sources.local import small_table
 from cytotally.sources.releases import Release, complete_releases
 
@@ -73,6 +74,8 @@ class Journal:
     def _read(self, table: Table, releases: Sequence[Release]) -> DataFrame:
         if not releases:
             return small_table(self.spark, [], table.schema)
+        if len(releases) == 1 and table.key and isinstance(table.schema, StructType):
+            return read_bucketed(self.spark, releases[0].table_path(table.name), table.schema, table.key[0])
         return self.spark.read.schema(table.schema).parquet(*(release.table_path(table.name) for release in releases))
 
 

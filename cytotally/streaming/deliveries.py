@@ -18,10 +18,12 @@ from cytotally.operators.rank_tests import mann_whitney
 from cytotally.plans.comparisons import MEDIANS
 from cytotally.plans.selection import response_histogram, shares
 from cytotally.schema import POPULATIONS, SHEET_VERSION, TABLES, layout
+from cytotally.sources.buckets import into_buckets
 from cytotally.sources.journal import Journal, Table
 from cytotally.sources.releases import Release, latest_release, publishing
 from cytotally.sources.scratch import cached, scratch_folder
-from cytotally.sources.tables import STREAMED_TABLES, Store
+from cytotally.sources.sizing import tasks_sized_for
+from cytotally.sources.tables import STREAMED_TABLES, Store, write_by_sample
 from cytotally.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_stream
 
 QUARANTINE = Table("quarantine", layout(*TABLES["sample_sheet"].names, "reason"))
@@ -61,11 +63,15 @@ def stream_sheet_load(
 
 def _upsert_tables(rows: DataFrame, before: Journal, release: Release) -> None:
     accepted, rejected = split_by_row_rules(rows)
-    with cached(latest_samples(accepted, SHEET_VERSION)) as samples:
+    latest = latest_samples(accepted, SHEET_VERSION)
+    # The first batch brings the whole backlog, so it is stored like a load: in buckets that spare readers a shuffle.
+    in_buckets = () if before.releases else ("counts", "samples")
+    with tasks_sized_for(rows), cached(into_buckets(latest, "sample") if in_buckets else latest) as samples:
         changes = trial_tables(latest_subjects(accepted, SHEET_VERSION), samples, keep=SHEET_VERSION)
         changes["projects"] = projects_of(accepted)
-        tables = {name: before.upserted(table, changes[name], release) for name, table in STREAMED_TABLES.items()}
-        release.write(**tables, quarantine=rejected)
+        bucketed = {name: changes.pop(name) for name in in_buckets}
+        tables = {name: before.upserted(STREAMED_TABLES[name], changed, release) for name, changed in changes.items()}
+        write_by_sample(release, bucketed, **tables, quarantine=rejected)
 
 
 def stream_response_statistics(

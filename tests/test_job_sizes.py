@@ -18,6 +18,7 @@ from cytotally.schema import TRIAL_COLUMNS
 from cytotally.sources import sizing
 from cytotally.sources.csv_sheets import write_export
 from cytotally.sources.tables import read_sheet
+from cytotally.streaming.deliveries import stream_sheet_load
 from tests.support.datasets import as_sheet, as_stored, wide_row, write_tables
 from tests.support.event_log import work_of
 
@@ -123,3 +124,9 @@ def test_a_load_shuffles_only_the_rows_of_disputed_subjects_again(session, work,
 
 def test_the_time_course_spreads_with_its_input(work, tables):
     assert fewest_partitions(work(arm_time_course, tables), "(?:sample|condition)") > 2
+
+
+def test_a_streamed_backlog_is_joined_without_shuffling_its_counts(work, tables):
+    done = work(stream_sheet_load, tables)
+    assert (done.scans("counts"), done.shuffles("counts")) == (1, 0)
+    assert fewest_partitions(done, "sample") > 2
