@@ -7,6 +7,8 @@ from cytotally.operators.composition import REAL_ROW_TOTAL
 from cytotally.operators.load_rules import NEGATIVE_COUNT
 from cytotally.operators.reshape import to_long
 from cytotally.schema import INTEGER_COLUMNS, POPULATIONS, TRIAL_COLUMNS
+from cytotally.sources.scratch import materialize
+from cytotally.sources.sizing import tasks_sized_for
 from cytotally.sources.tables import read_sheet
 
 # A theta sketch of 2**14 hashes is exact up to that many values, and has a standard error of 0.8% beyond.
@@ -52,7 +54,8 @@ def sheet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         f"explode(array({listed(map(repr, TRIAL_COLUMNS))})) AS column_name"
     )
     profile = columns.join(numbers.unionByName(texts, allowMissingColumns=True), "column_name", "left")
-    return profile.fillna(0, ["num_rows", "num_nulls", "num_distinct"])
+    with tasks_sized_for(sheet):
+        return materialize(profile.fillna(0, ["num_rows", "num_nulls", "num_distinct"]))
 
 
 def approx_overview(spark: SparkSession, data_dir: str) -> DataFrame:

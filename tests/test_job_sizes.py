@@ -14,6 +14,7 @@ from cytotally.plans.distributions import arm_time_course
 from cytotally.plans.history import trial_history
 from cytotally.plans.loading import load_csv_sheet, load_sheet
 from cytotally.plans.merging import upsert_deliveries
+from cytotally.plans.profiles import sheet_profile
 from cytotally.schema import TRIAL_COLUMNS
 from cytotally.sources import sizing
 from cytotally.sources.csv_sheets import write_export
@@ -130,3 +131,7 @@ def test_a_streamed_backlog_is_joined_without_shuffling_its_counts(work, tables)
     done = work(stream_sheet_load, tables)
     assert (done.scans("counts"), done.shuffles("counts")) == (1, 0)
     assert fewest_partitions(done, "sample") > 2
+
+
+def test_the_profile_spreads_with_its_input(work, tables):
+    assert fewest_partitions(work(sheet_profile, tables), "column_name") > 2
