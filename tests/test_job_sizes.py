@@ -10,6 +10,7 @@ from cytotally.operators import versions
 from cytotally.plans import analysis
 from cytotally.plans.analysis import build_if_missing
 from cytotally.plans.audits import sheet_store_diff
+from cytotally.plans.dashboard import dashboard_datasets
 from cytotally.plans.distributions import arm_time_course
 from cytotally.plans.history import trial_history
 from cytotally.plans.loading import load_csv_sheet, load_sheet
@@ -135,3 +136,7 @@ def test_a_streamed_backlog_is_joined_without_shuffling_its_counts(work, tables)
 
 def test_the_profile_spreads_with_its_input(work, tables):
     assert fewest_partitions(work(sheet_profile, tables), "column_name") > 2
+
+
+def test_the_dashboard_spreads_with_its_input(work, tables):
+    assert fewest_partitions(work(dashboard_datasets, tables), "(?:sample|subject|key_range)") > 2
