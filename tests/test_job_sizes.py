@@ -12,6 +12,7 @@ from cytotally.plans.analysis import build_if_missing
 from cytotally.plans.audits import sheet_store_diff
 from cytotally.plans.dashboard import dashboard_datasets
 from cytotally.plans.distributions import arm_time_course
+from cytotally.plans.frequencies import numbered_summary
 from cytotally.plans.history import trial_history
 from cytotally.plans.loading import load_csv_sheet, load_sheet
 from cytotally.plans.merging import upsert_deliveries
@@ -140,3 +141,7 @@ def test_the_profile_spreads_with_its_input(work, tables):
 
 def test_the_dashboard_spreads_with_its_input(work, tables):
     assert fewest_partitions(work(dashboard_datasets, tables), "(?:sample|subject|key_range)") > 2
+
+
+def test_numbering_spreads_with_its_input(work, tables):
+    assert fewest_partitions(work(numbered_summary, tables), "(?:sample|key_range)") > 2
